@@ -27,7 +27,7 @@ from tessera.operators.split import single_split
 from tessera.session import output_dir, work_dir
 from tessera.sources.annotation import protein_coding_genes
 from tessera.sources.bed import write_tiles_bed
-from tessera.sources.tables import read_table, write_table
+from tessera.sources.tables import read_table, write_table, written
 
 log = logging.getLogger(__name__)
 
@@ -239,10 +239,6 @@ def _write_splits(rows: DataFrame, folder: str) -> None:
     write_table(rows, folder, ["split"])
 
 
-def _written(folder: str) -> bool:
-    return os.path.exists(os.path.join(folder, "_SUCCESS"))
-
-
 def tss_model_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full interval data stage: gene-start tiles, features and targets per region, split by contig.
 
@@ -251,7 +247,7 @@ def tss_model_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     params = {"window": 2000, "step": 250, "tile": 1000, "target": TARGET_MARK, "eval": EVAL_CONTIG,
               "test": TEST_CONTIG}
     folder = _cache_folder(spark, "tss_model_splits", data_dir, params)
-    if not _written(folder):
+    if not written(spark, folder):
         # selection first: fails early when no sample matches the assay list
         _, targets = selected_sample_list(spark, data_dir)
         raw, targets = _selected_rpkm(spark, data_dir, os.path.join(folder, "stage"))

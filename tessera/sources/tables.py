@@ -21,3 +21,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the (possibly distributed) file system."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath))
+
+
+def written(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to ``folder`` completed (its success marker exists)."""
+    return path_exists(spark, os.path.join(folder, "_SUCCESS"))
