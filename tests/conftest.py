@@ -66,9 +66,10 @@ def rows_of(df, columns):
 def assert_same_rows(actual, expected, digits=9, rel=1e-9):
     """Compare two lists of tuples as multisets, floats to a relative tolerance."""
     assert len(actual) == len(expected), (len(actual), len(expected))
-    key = lambda r: tuple((x is None, str(_norm(x, 6)) if not isinstance(x, float) else "") for x in r)
-    a = sorted(actual, key=lambda r: tuple("" if isinstance(x, float) else str(x) for x in r))
-    e = sorted(expected, key=lambda r: tuple("" if isinstance(x, float) else str(x) for x in r))
+    def key(r):
+        return tuple((x is None, "" if x is None else (f"{x:.6e}" if isinstance(x, float) else str(x))) for x in r)
+    a = sorted(actual, key=key)
+    e = sorted(expected, key=key)
     for ra, re_ in zip(a, e):
         assert len(ra) == len(re_)
         for x, y in zip(ra, re_):
