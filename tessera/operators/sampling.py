@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tessera.functions.draws import index_below, uniform
 from tessera.functions.guards import collect_bounded
 from tessera.operators.rank import ordinals
+from tessera.session import ship_package
 
 MAX_CLASSES = 10_000
 
@@ -223,6 +224,7 @@ def _neighbour_table(numbered: DataFrame, seeds: DataFrame, label_col: str, k: i
          .withColumn("_cb", F.floor((F.col("_ord") - 1) / block_rows).cast("int"))
          .withColumn("_sb", F.explode(F.sequence(F.lit(0), F.col("_nbk") - 1))))
     keys = [label_col, "_sb", "_cb"]
+    ship_package(numbered.sparkSession)
     local = (s.select(*keys, F.col("_ord").alias("_so"), F.col("_f").alias("_sf")).groupBy(*keys)
              .cogroup(c.select(*keys, F.col("_ord").alias("_co"), F.col("_f").alias("_cf")).groupBy(*keys))
              .applyInPandas(_knn_block_keyed(k, label_col), f"{label_col} string, _ord long, _nb long, _d double"))

@@ -70,3 +70,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tessera`` importable in Python workers before a pandas function runs.
+
+    Local sessions point the workers at the package folder; on a cluster the
+    package is zipped into the shared work folder and added with ``addPyFile``.
+    Runs once per application.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    if _is_local(spark):
+        current = sc.environment.get("PYTHONPATH", "")
+        if parent not in current.split(os.pathsep):
+            sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in (parent, current) if p)
+    else:
+        import shutil
+        base = os.path.join(work_dir(spark), f"tessera-package-{uuid.uuid4().hex[:8]}")
+        archive = shutil.make_archive(base, "zip", root_dir=parent, base_dir="tessera")
+        sc.addPyFile(archive)
+    _SHIPPED.add(app)
