@@ -131,17 +131,23 @@ def roc_macro_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.macro_curve(_ovr_points(labelled(spark, data_dir)))
 
 
-def auc_table(df: DataFrame) -> DataFrame:
-    """Per-class AUC rows (only the positive class when there are two) plus 'micro' and 'macro'."""
-    pts = _ovr_points(df)
+def auc_table(df: DataFrame, true_col: str = "state_true", prob_cols: dict[str, str] | None = None) -> DataFrame:
+    """Per-class AUC rows (only the positive class when there are two) plus 'micro' and 'macro'.
+
+    ``prob_cols`` maps each class to its probability column (default: the
+    state classes of the scored-region table).
+    """
+    prob_cols = prob_cols or PROB_COLS
+    pts = roc.roc_points(roc.one_vs_rest_long(df, true_col, prob_cols), "positive", "score", ["class"])
     per_class = roc.auc(pts, ["class"])
     n_valid = per_class.count()
     if n_valid == 2:
         positive = sorted(r[0] for r in per_class.select("class").collect())[1]
         return per_class.where(F.col("class") == positive)
-    pooled = roc.one_vs_rest_long(df, "state_true", PROB_COLS)
+    pooled = roc.one_vs_rest_long(df, true_col, prob_cols)
     micro = roc.auc(roc.roc_points(pooled, "positive", "score")).select(F.lit("micro").alias("class"), "auc")
-    macro = roc.macro_curve(pts).select(F.lit("macro").alias("class"), "auc").limit(1)
+    # every point of the macro curve carries the same area; keep it once
+    macro = roc.macro_curve(pts).agg(F.max("auc").alias("auc")).select(F.lit("macro").alias("class"), "auc")
     return per_class.unionByName(micro).unionByName(macro)
 
 

@@ -7,9 +7,9 @@ for early stopping) and the test split chr9. Features are the region table's
 
 from __future__ import annotations
 
-import json
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml.feature import PCA, StandardScaler
@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 
 from tessera.functions.draws import uniform
 from tessera.functions.guards import collect_bounded
+from tessera.operators import attribution as attr
 from tessera.operators import metrics, model, tables, treeshap
 from tessera.operators.split import grouped_fold_table
+from tessera.plans import evaluation
+from tessera.plans.attribution import TILE_SIZE, TOP_K
 from tessera.plans.evaluation import nest_metrics, write_json_document
 from tessera.plans.tables import TARGET, distinct_regions
 from tessera.session import output_dir, work_dir
-from tessera.sources.tables import write_table
+from tessera.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -113,64 +116,81 @@ def draw_settings(trial: int, seed: int = SEED) -> model.TreeSettings:
         column_share=float(rng.choice(SPACE["column_share"])), seed=seed)
 
 
-def search(rows: DataFrame, folds: DataFrame, classes: list[str], n_trials: int, seed: int = SEED) -> list[dict]:
-    """Mean held-out-fold macro F1 per trial. Within the training folds a seeded 20 % share
-    is set aside for early stopping, so the scored fold is never seen by the fit."""
-    results = []
+SETTING_NAMES = ("max_depth", "learning_rate", "n_trees", "min_leaf_rows", "row_share", "column_share")
+TRIAL_SCHEMA = ("trial int, max_depth int, learning_rate double, n_trees int, min_leaf_rows int, row_share double, "
+                "column_share double, score double, best boolean")
+
+
+def _fold_score(keyed: DataFrame, classes: list[str], s: model.TreeSettings, t: int, f: int, seed: int) -> float:
+    """Macro F1 on fold ``f`` of a model fitted on the other folds. A seeded 20 % share of the
+    training folds is set aside for early stopping, so the scored fold is never seen by the fit."""
+    train = keyed.where(F.col("fold") != f).withColumn("_stop", uniform(seed, "region", salt=f"stop{t}:{f}") < 0.2)
+    test = keyed.where(F.col("fold") == f)
+    clf = model.fit_classifier(train, LABEL, classes, s, "_stop")
+    conf = metrics.confusion_counts(clf.probabilities(test), LABEL, "prediction")
+    macro = metrics.classification_scores(conf, classes).where(F.col("metric") == "macro_f1").first()
+    return macro.value if macro else 0.0
+
+
+def search(rows: DataFrame, folds: DataFrame, classes: list[str], n_trials: int, seed: int = SEED,
+           parallelism: int = 3) -> list[dict]:
+    """Mean held-out-fold macro F1 per trial; the (trial, fold) fits run as concurrent Spark jobs."""
     fold_ids = sorted({r.fold for r in folds.select("fold").distinct().collect()})
     keyed = rows.join(F.broadcast(folds.select("contig", "fold")), "contig")
-    for t in range(n_trials):
-        s = draw_settings(t, seed)
-        scores = []
-        for f in fold_ids:
-            train = keyed.where(F.col("fold") != f).withColumn(
-                "_stop", uniform(seed, "region", salt=f"stop{t}:{f}") < 0.2)
-            test = keyed.where(F.col("fold") == f)
-            clf = model.fit_classifier(train, LABEL, classes, s, "_stop")
-            scored = clf.probabilities(test)
-            conf = metrics.confusion_counts(scored, LABEL, "prediction")
-            macro = metrics.classification_scores(conf, classes).where(F.col("metric") == "macro_f1").first()
-            scores.append(macro.value if macro else 0.0)
-        results.append({"trial": t, **{k: getattr(s, k) for k in
-                                       ("max_depth", "learning_rate", "n_trees", "min_leaf_rows", "row_share",
-                                        "column_share")},
-                        "score": float(np.mean(scores)) if scores else 0.0})
+    drawn = [draw_settings(t, seed) for t in range(n_trials)]
+    jobs = [(t, f) for t in range(n_trials) for f in fold_ids]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        scores = list(pool.map(lambda tf: _fold_score(keyed, classes, drawn[tf[0]], tf[0], tf[1], seed), jobs))
+    results = []
+    for t, s in enumerate(drawn):
+        mine = [sc for (tt, _), sc in zip(jobs, scores) if tt == t]
+        results.append({"trial": t, **{k: getattr(s, k) for k in SETTING_NAMES},
+                        "score": float(np.mean(mine)) if mine else 0.0})
     return results
 
 
-def hyperparameter_search_job(spark: SparkSession, data_dir: str, n_trials: int = 2) -> DataFrame:
-    """Seeded two-trial search with contig-grouped folds; writes the trial table and best settings."""
-    frame, _ = model_frame(spark, data_dir)
-    rows = frame.where((F.col("split") == "train") & F.col(LABEL).isNotNull())
+def search_trials(rows: DataFrame, n_trials: int = 2, seed: int = SEED) -> list[dict]:
+    """Trial dicts with ``best`` set; falls back to the default settings when rows or classes are too few."""
     sizes = collect_bounded(rows.groupBy(LABEL).count(), 10_000, "classes")
     n_rows = sum(r["count"] for r in sizes)
     folds = grouped_fold_table(rows, "contig", 3)
-    n_folds = folds.select("fold").distinct().count()
+    n_folds = min(3, folds.count())  # the fold table has one row per contig
     too_few = (n_trials <= 0 or len(sizes) < 2 or min(r["count"] for r in sizes) < 2
                or n_rows < max(10, 4 * n_folds) or n_folds < 2)
     if too_few:
-        d = DEFAULT
-        trials = [{"trial": 0, "max_depth": d.max_depth, "learning_rate": d.learning_rate, "n_trees": d.n_trees,
-                   "min_leaf_rows": d.min_leaf_rows, "row_share": d.row_share, "column_share": d.column_share,
-                   "score": 0.0}]
+        log.warning("search skipped (too few rows, classes or contigs); using default settings")
+        trials = [{"trial": 0, **{k: getattr(DEFAULT, k) for k in SETTING_NAMES}, "score": 0.0}]
     else:
         classes = sorted(r[LABEL] for r in sizes)
-        trials = search(rows, folds, classes, n_trials)
+        trials = search(rows, folds, classes, n_trials, seed)
     best = max(trials, key=lambda r: (r["score"], -r["trial"]))
     for r in trials:
         r["best"] = r is best
-    schema = ("trial int, max_depth int, learning_rate double, n_trees int, min_leaf_rows int, row_share double, "
-              "column_share double, score double, best boolean")
-    table = spark.createDataFrame([tuple(r[c] for c in ["trial", "max_depth", "learning_rate", "n_trees",
-                                                        "min_leaf_rows", "row_share", "column_share", "score",
-                                                        "best"]) for r in trials], schema)
-    out = output_dir(spark, "hyperparameter_search")
+    return trials
+
+
+def best_settings(trials: list[dict], seed: int = SEED) -> model.TreeSettings:
+    best = next(r for r in trials if r["best"])
+    return model.TreeSettings(**{k: best[k] for k in SETTING_NAMES}, seed=seed)
+
+
+def write_trials(spark: SparkSession, trials: list[dict], out: str) -> DataFrame:
+    """Trial table (CSV) and best settings (JSON) under ``out``; returns the trial table."""
+    table = spark.createDataFrame([tuple(r[c.split()[0]] for c in TRIAL_SCHEMA.split(", ")) for r in trials],
+                                  TRIAL_SCHEMA)
     table.coalesce(1).write.mode("overwrite").option("header", True).csv(os.path.join(out, "trials"))
-    write_json_document(spark, {k: v for k, v in best.items() if k not in ("trial", "best", "score")},
-                        os.path.join(out, "best_hyperparameters.json"))
+    best = next(r for r in trials if r["best"])
+    write_json_document(spark, {k: best[k] for k in SETTING_NAMES}, os.path.join(out, "best_hyperparameters.json"))
     return table
 
 
+def hyperparameter_search_job(spark: SparkSession, data_dir: str, n_trials: int = 2) -> DataFrame:
+    """Seeded two-trial search with contig-grouped folds; writes the trial table and best settings."""
+    frame, _ = model_frame(spark, data_dir)
+    rows = frame.where((F.col("split") == "train") & F.col(LABEL).isNotNull())
+    return write_trials(spark, search_trials(rows, n_trials), output_dir(spark, "hyperparameter_search"))
+
+
 # ------------------------------------------------------------------ projection
 
 def embed_2d(frame: DataFrame, label_col: str, key_col: str = "region") -> DataFrame:
@@ -219,3 +239,91 @@ def tree_attributions_job(spark: SparkSession, data_dir: str) -> DataFrame:
                  for i, (c, m) in enumerate(zip(targets, clf.models))}
     rows = frame.select("region", vector_to_array("features").alias("features"))
     return treeshap.tree_attributions(rows, "region", "features", feats, ensembles)
+
+
+# ------------------------------------------------------------------ labels
+
+ENCODED_LABELS_SQL = r"""
+WITH labels AS (
+  SELECT DISTINCT CAST(state AS VARCHAR) AS label FROM region_table
+  WHERE contig <> 'chr9' AND state IS NOT NULL)
+SELECT label, CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS code, count(*) OVER () = 2 AS binary
+FROM labels
+"""
+
+
+def encode_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class codes from the sorted state labels of the train and eval splits (all contigs but chr9)."""
+    rows = read_table(spark, data_dir, "region_table").where(F.col("contig") != TEST_CONTIG)
+    return metrics.encode_labels(rows, LABEL)
+
+
+# ------------------------------------------------------------------ whole experiment
+
+def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int = 2) -> DataFrame:
+    """One experiment on the region table, every stage written under one output folder.
+
+    data: distinct regions, feature vector, contig hold-out split -> ``splits`` (by split);
+    search: seeded trials over grouped contig folds -> ``search``;
+    fit: per-class boosted trees with the best settings, early stopping on eval -> ``model``;
+    evaluate: test-split predictions with truth, metrics JSON, report, confusion, AUC -> ``evaluation``;
+    attribution: Tree SHAP for every region, mean |phi| tables -> ``attribution``.
+    Each stage reads the previous stage's written output, so a lost executor
+    costs at most one stage. Returns one row per written artefact.
+    """
+    out = output_dir(spark, "end_to_end_experiment")
+    artefacts: list[tuple[str, str, str, int]] = []
+
+    def parquet(stage: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        path = os.path.join(out, stage, name)
+        write_table(df, path, partition_by)
+        written_rows = spark.read.parquet(path)
+        artefacts.append((stage, name, path, written_rows.count()))
+        return written_rows
+
+    def csv(stage: str, name: str, df: DataFrame) -> None:
+        path = os.path.join(out, stage, name)
+        df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+        artefacts.append((stage, name, path, spark.read.option("header", True).csv(path).count()))
+
+    frame, feats = model_frame(spark, data_dir)
+    frame = parquet("data", "splits", frame.select("region", "contig", "split", LABEL, TARGET, "features"), ["split"])
+
+    train = frame.where((F.col("split") == "train") & F.col(LABEL).isNotNull())
+    trials = search_trials(train, n_trials)
+    write_trials(spark, trials, os.path.join(out, "search"))
+    artefacts.append(("search", "trials", os.path.join(out, "search", "trials"), len(trials)))
+
+    classes = class_list(frame)
+    fit_rows = (frame.where(F.col("split").isin("train", "eval") & F.col(LABEL).isNotNull())
+                .withColumn("_is_eval", F.col("split") == "eval"))
+    clf = model.fit_classifier(fit_rows, LABEL, classes, best_settings(trials), "_is_eval")
+    clf.save(os.path.join(out, "fit", "model"))
+    artefacts.append(("fit", "model", os.path.join(out, "fit", "model"), len(clf.models)))
+
+    scored = clf.probabilities(frame.where((F.col("split") == "test") & F.col(LABEL).isNotNull()))
+    prob_cols = {c: f"state_{c}_probability" for c in classes}
+    preds = parquet("evaluate", "predictions", scored.select(
+        "region", F.col(LABEL).alias("state_true"), F.col("prediction").alias("state"),
+        *[F.col(f"`p_{c}`").alias(prob_cols[c]) for c in classes]))
+    conf = metrics.confusion_counts(preds, "state_true", "state")
+    loss = metrics.log_loss(preds, "state_true", prob_cols).select(F.lit("log_loss").alias("metric"),
+                                                                   F.col("log_loss").alias("value"))
+    table = metrics.classification_scores(conf, classes).select("metric", "value").unionByName(loss)
+    write_json_document(spark, nest_metrics([("test", r.metric, r.value) for r in table.collect()]),
+                        os.path.join(out, "evaluate", "metrics.json"))
+    csv("evaluate", "classification_report", metrics.classification_report(conf))
+    csv("evaluate", "confusion_matrix", conf)
+    csv("evaluate", "roc_auc", evaluation.auc_table(preds, "state_true", prob_cols))
+
+    scratch = os.path.join(work_dir(spark), "models", os.path.basename(out))
+    targets = [classes[1]] if len(classes) == 2 else classes
+    ensembles = {f"state_{c}": treeshap.ensemble_leaves(spark, m, os.path.join(scratch, f"class_{i}"))
+                 for i, (c, m) in enumerate(zip(targets, clf.models))}
+    rows = frame.select("region", vector_to_array("features").alias("features"))
+    phi = parquet("attribution", "phi", treeshap.tree_attributions(rows, "region", "features", feats, ensembles))
+    per_feature = parquet("attribution", "mean_abs", attr.feature_mean_abs(phi))
+    parquet("attribution", "stacked_top", attr.top_with_other(attr.cofactor_mean_abs(per_feature), TOP_K))
+    parquet("attribution", "offset_grids", attr.cofactor_offset_grid(phi, TILE_SIZE), ["output"])
+
+    return spark.createDataFrame(artefacts, "stage string, artefact string, path string, rows long")
