@@ -70,13 +70,13 @@ def tile_means(tiles: DataFrame, runs: DataFrame, samples: list[str], tile_keys:
     """
     clean = runs.select("sample", "contig", "start", "end",
                         F.nanvl(F.col("value"), F.lit(0.0)).alias("value"))
-    clean = clean.where(F.col("sample").isin(samples) & (F.col("value") != 0))
+    # runs of one sample and contig that share a start are exact copies: keep one before
+    # the join, so the dedup shuffles the runs once instead of every (tile, run) pair
+    clean = (clean.where(F.col("sample").isin(samples) & (F.col("value") != 0))
+             .dropDuplicates(["sample", "contig", "start"]))
     keyed = tiles.select(*tile_keys, "start", "end", (F.col("end") - F.col("start")).alias("_len"))
     pairs = overlap_pairs(keyed, clean, bin_width, broadcast_rows)
     contribution = F.col("value") * F.col("overlap") / F.col("_len")
-    # exact copies of a run give identical pairs: keep one per (tile, sample, run start)
-    per_run = (pairs.groupBy(*tile_keys, "sample", "run_start")
-               .agg(F.max(contribution).alias("part")))
-    sums = per_run.groupBy(*tile_keys, "sample").agg(F.sum("part").alias("mean"))
+    sums = pairs.groupBy(*tile_keys, "sample").agg(F.sum(contribution).alias("mean"))
     grid = tile_sample_grid(keyed.select(*tile_keys), samples).withColumn("mean", F.lit(0.0))
     return grid.unionByName(sums).groupBy(*tile_keys, "sample").agg(F.sum("mean").alias("mean"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import metrics, roc
-from tessera.session import output_dir
+from tessera.session import cut_lineage, output_dir
 from tessera.sources.tables import read_table, write_table
 
 CLASSES = ("active", "poised", "silent")
@@ -135,19 +135,28 @@ def auc_table(df: DataFrame, true_col: str = "state_true", prob_cols: dict[str,
     """Per-class AUC rows (only the positive class when there are two) plus 'micro' and 'macro'.
 
     ``prob_cols`` maps each class to its probability column (default: the
-    state classes of the scored-region table).
+    state classes of the scored-region table). The per-class curves and the
+    pooled (micro) curve come from one grouped ROC pass: every (row, class)
+    pair appears once under its class and once under the pooled group. The
+    points (one per group and distinct score) are written to the checkpoint
+    folder once and the three AUC kinds read them from there.
     """
     prob_cols = prob_cols or PROB_COLS
-    pts = roc.roc_points(roc.one_vs_rest_long(df, true_col, prob_cols), "positive", "score", ["class"])
-    per_class = roc.auc(pts, ["class"])
+    pairs = roc.one_vs_rest_long(df, true_col, prob_cols)
+    pooled = F.explode(F.array(F.lit(False), F.lit(True)))
+    both = pairs.select(pooled.alias("_pooled"), "class", "positive", "score") \
+        .withColumn("class", F.when(F.col("_pooled"), F.lit("")).otherwise(F.col("class")))
+    pts = cut_lineage(roc.roc_points(both, "positive", "score", ["_pooled", "class"]))
+    areas = roc.auc(pts, ["_pooled", "class"])
+    per_class = areas.where(~F.col("_pooled")).select("class", "auc")
     n_valid = per_class.count()
     if n_valid == 2:
         positive = sorted(r[0] for r in per_class.select("class").collect())[1]
         return per_class.where(F.col("class") == positive)
-    pooled = roc.one_vs_rest_long(df, true_col, prob_cols)
-    micro = roc.auc(roc.roc_points(pooled, "positive", "score")).select(F.lit("micro").alias("class"), "auc")
+    micro = areas.where(F.col("_pooled")).select(F.lit("micro").alias("class"), "auc")
     # every point of the macro curve carries the same area; keep it once
-    macro = roc.macro_curve(pts).agg(F.max("auc").alias("auc")).select(F.lit("macro").alias("class"), "auc")
+    macro = roc.macro_curve(pts.where(~F.col("_pooled")).drop("_pooled")) \
+        .agg(F.max("auc").alias("auc")).select(F.lit("macro").alias("class"), "auc")
     return per_class.unionByName(micro).unionByName(macro)
 
 

@@ -1,0 +1,9 @@
+"""No streaming jobs.
+
+Every input of this workload (annotation, coverage runs, sample sheet, region
+tables, predictions, attributions) is a bounded table, and every job is a
+batch job whose outputs are written whole and can be rerun idempotently.
+Coverage that arrives in pieces is handled by rerunning the interval path over
+the grown table; the per-sample statistics of the normalisation need every
+tile of a sample, so they have no meaningful incremental form.
+"""

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import math
 import os
-import sys
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+from tessera.session import build_session
 
-from tessera.session import build_session  # noqa: E402
 
 TABLES = ["sample_sheet", "gene_models", "coverage_runs", "peaks", "region_signal", "region_table",
           "scored_regions", "attributions"]
