@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
@@ -133,11 +134,14 @@ def _fold_score(keyed: DataFrame, classes: list[str], s: model.TreeSettings, t:
 
 
 def search(rows: DataFrame, folds: DataFrame, classes: list[str], n_trials: int, seed: int = SEED,
-           parallelism: int = 3) -> list[dict]:
-    """Mean held-out-fold macro F1 per trial; the (trial, fold) fits run as concurrent Spark jobs."""
+           parallelism: int = 3, draw: Callable[[int, int], model.TreeSettings] = draw_settings) -> list[dict]:
+    """Mean held-out-fold macro F1 per trial; the (trial, fold) fits run as concurrent Spark jobs.
+
+    ``draw(trial, seed)`` gives a trial's settings (default: a seeded point of ``SPACE``).
+    """
     fold_ids = sorted({r.fold for r in folds.select("fold").distinct().collect()})
     keyed = rows.join(F.broadcast(folds.select("contig", "fold")), "contig")
-    drawn = [draw_settings(t, seed) for t in range(n_trials)]
+    drawn = [draw(t, seed) for t in range(n_trials)]
     jobs = [(t, f) for t in range(n_trials) for f in fold_ids]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         scores = list(pool.map(lambda tf: _fold_score(keyed, classes, drawn[tf[0]], tf[0], tf[1], seed), jobs))
@@ -149,7 +153,8 @@ def search(rows: DataFrame, folds: DataFrame, classes: list[str], n_trials: int,
     return results
 
 
-def search_trials(rows: DataFrame, n_trials: int = 2, seed: int = SEED) -> list[dict]:
+def search_trials(rows: DataFrame, n_trials: int = 2, seed: int = SEED,
+                  draw: Callable[[int, int], model.TreeSettings] = draw_settings) -> list[dict]:
     """Trial dicts with ``best`` set; falls back to the default settings when rows or classes are too few."""
     sizes = collect_bounded(rows.groupBy(LABEL).count(), 10_000, "classes")
     n_rows = sum(r["count"] for r in sizes)
@@ -162,7 +167,7 @@ def search_trials(rows: DataFrame, n_trials: int = 2, seed: int = SEED) -> list[
         trials = [{"trial": 0, **{k: getattr(DEFAULT, k) for k in SETTING_NAMES}, "score": 0.0}]
     else:
         classes = sorted(r[LABEL] for r in sizes)
-        trials = search(rows, folds, classes, n_trials, seed)
+        trials = search(rows, folds, classes, n_trials, seed, draw=draw)
     best = max(trials, key=lambda r: (r["score"], -r["trial"]))
     for r in trials:
         r["best"] = r is best

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from dataclasses import replace
 import math
 import os
 
@@ -93,18 +94,31 @@ def test_signal_regressor_laws(spark, sf001):
     assert all(len(v) == 1 for v in by_features.values())
 
 
-def test_search_table_laws(spark, sf0001, sf001):
-    for data in (sf0001, sf001):
-        frame, _ = models.model_frame(spark, data)
-        rows = frame.where("split = 'train' AND state IS NOT NULL")
-        trials = models.search_trials(rows, 2)
-        assert sum(t["best"] for t in trials) == 1
-        best = max(trials, key=lambda t: (t["score"], -t["trial"]))
-        assert best["best"]
-        for t in trials:
-            assert 0 <= t["score"] <= 1
-            assert t["max_depth"] in models.SPACE["max_depth"] or t["score"] == 0.0
-            assert 0.01 <= t["learning_rate"] <= 0.2
+def _check_trials(trials):
+    assert sum(t["best"] for t in trials) == 1
+    best = max(trials, key=lambda t: (t["score"], -t["trial"]))
+    assert best["best"]
+    for t in trials:
+        assert 0 <= t["score"] <= 1
+        assert 0.01 <= t["learning_rate"] <= 0.2
+
+
+def test_search_table_laws(spark, sf0001):
+    # made-up rows: three contigs, two classes split by one feature, so every fold can be scored
+    rows = [(f"r{i}", f"chr{1 + i % 3}", "a" if i % 2 else "b", float(i % 2) + 0.01 * i) for i in range(36)]
+    df = model.assemble(spark.createDataFrame(rows, "region string, contig string, state string, x double"), ["x"])
+    # the search mechanics with few trees; the space itself is checked in test_draws_lie_in_space
+    def few_trees(trial, seed):
+        return replace(models.draw_settings(trial, seed), n_trees=4)
+    trials = models.search_trials(df, 2, draw=few_trees)
+    assert [t["trial"] for t in trials] == [0, 1]
+    for t in trials:
+        drawn = few_trees(t["trial"], models.SEED)
+        assert all(t[k] == getattr(drawn, k) for k in models.SETTING_NAMES)
+    _check_trials(trials)
+    assert max(t["score"] for t in trials) == 1.0
+    frame, _ = models.model_frame(spark, sf0001)
+    _check_trials(models.search_trials(frame.where("split = 'train' AND state IS NOT NULL"), 2, draw=few_trees))
 
 
 def test_search_falls_back_with_too_few_rows(spark):
