@@ -1,8 +1,9 @@
 """Per-sample normalisation of tile signal and per-column scaling of region tables.
 
-Statistics are computed with one ``groupBy`` per sample (or feature) and joined
-back with a broadcast: the statistics table has one row per sample, which is
-bounded by the sample sheet, not by the data.
+Per-sample (or per-feature) quantiles are exact and distributed
+(``rank.group_quantiles``), and the statistics are joined back with a broadcast:
+the statistics table has one row per sample, which is bounded by the sample
+sheet, not by the data.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.guards import collect_bounded
+from tessera.operators.rank import group_quantiles
 
 RPKM_SCALE = 1e9
 UPPER_QUARTILE = 0.75
@@ -54,9 +56,8 @@ def rpkm(means: DataFrame, sample_sheet: DataFrame, value_col: str = "mean", out
 
 def upper_quartile_factors(signal: DataFrame, value_col: str, group_col: str = "sample") -> DataFrame:
     """Exact 75th percentile (linear interpolation) of each group's values > 0; 1 when none."""
-    positive = F.when(F.col(value_col) > 0, F.col(value_col))
-    return signal.groupBy(group_col).agg(
-        F.coalesce(F.percentile(positive, F.lit(UPPER_QUARTILE)), F.lit(1.0)).alias("uq"))
+    stats = group_quantiles(signal, [group_col], value_col, {"uq": (UPPER_QUARTILE, True)})
+    return stats.withColumn("uq", F.coalesce(F.col("uq"), F.lit(1.0)))
 
 
 def approx_upper_quartile_factors(signal: DataFrame, value_col: str, group_col: str = "sample",
@@ -73,12 +74,14 @@ def approx_upper_quartile_factors(signal: DataFrame, value_col: str, group_col:
 
 
 def _profile_stats(signal: DataFrame, value_col: str, group_col: str) -> DataFrame:
-    """One pass per group: upper quartile of positives, 99.5th percentile and minimum."""
-    v = F.col(value_col)
-    return signal.groupBy(group_col).agg(
-        F.coalesce(F.percentile(F.when(v > 0, v), F.lit(UPPER_QUARTILE)), F.lit(1.0)).alias("_uq"),
-        F.percentile(v, F.lit(CLIP_QUANTILE)).alias("_p"),
-        F.min(v).alias("_m"))
+    """Per group: upper quartile of positives (1 when none), 99.5th percentile and minimum.
+
+    Exact quantiles from ``rank.group_quantiles``: no group is held in one task,
+    so a sample with a large share of all tiles does not bound executor memory.
+    """
+    stats = group_quantiles(signal, [group_col], value_col,
+                            {"_uq": (UPPER_QUARTILE, True), "_p": (CLIP_QUANTILE, False), "_m": (0.0, False)})
+    return stats.withColumn("_uq", F.coalesce(F.col("_uq"), F.lit(1.0)))
 
 
 def outlier_clip(signal: DataFrame, value_col: str, group_col: str = "sample", out_col: str = "capped") -> DataFrame:

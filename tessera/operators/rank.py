@@ -17,9 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.guards import broadcast_if_small
-from tessera.session import shuffle_partitions
+from tessera.session import cut_lineage, shuffle_partitions
 
 MAX_OFFSET_ROWS = 2_000_000
+# distinct values per group up to which an exact in-memory percentile is used
+IN_MEMORY_DISTINCT = 2_000_000
 
 
 def _slice_expr(order_col: str, bounds: list[float], ascending: bool) -> Column:
@@ -105,3 +107,67 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> li
         lo, hi = int(h // 1), -int(-h // 1)
         out.append(at[lo] + (h - lo) * (at[hi] - at[lo]))
     return out
+
+
+def group_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                    wanted: dict[str, tuple[float, bool]], max_groups: int = 1_000_000,
+                    in_memory_limit: int = IN_MEMORY_DISTINCT) -> DataFrame:
+    """Exact, linearly interpolated quantiles per group without holding a group in one task.
+
+    ``wanted`` maps an output column to ``(prob, positive_only)``; a positive-only
+    quantile is taken over the group's values > 0. The result has one row per
+    group that has a non-null value: position ``h = (n - 1) * prob`` over the n
+    sorted values, ``v[floor h] + (h - floor h) * (v[ceil h] - v[floor h])``,
+    null when the group has no (positive) value. Every group of ``df`` gets a row.
+
+    Equal values are collapsed first and the (group, value, count) table is
+    written once. When no group has more than ``in_memory_limit`` distinct
+    values, a frequency-weighted exact ``percentile`` over that table finishes
+    the job (its per-group state is one entry per distinct value). Otherwise
+    cumulative counts come from the sliced ``prefix_sums``, so a group holding
+    a large share of all rows is spread over many tasks. Positive values are the top of each group's order,
+    so one cumulative count serves both kinds of quantile. Only the rows that
+    hold a needed position survive to the final per-group aggregation.
+    """
+    g = list(group_cols)
+    v = F.col(value_col)
+    # written once to the checkpoint folder: the slicing below runs several jobs over it,
+    # and the (often costly) input plan must not be recomputed for each
+    counted = cut_lineage(df.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_n")))
+    counts = counted.where(v.isNotNull())
+    widest = counts.groupBy(*g).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
+    if widest <= in_memory_limit:
+        return counted.groupBy(*g).agg(*[
+            F.percentile(F.when(v > 0, v) if positive_only else v, F.lit(float(prob)), F.col("_n")).alias(name)
+            for name, (prob, positive_only) in wanted.items()])
+    cum = prefix_sums(counts, g, value_col, True, ["_n"], prefix="_cum")
+    # every group, including one whose values are all null (its quantiles are null)
+    totals = counted.groupBy(*g).agg(F.sum(F.when(v.isNotNull(), F.col("_n")).otherwise(0)).alias("_all"),
+                                     F.sum(F.when(v > 0, F.col("_n")).otherwise(0)).alias("_pos"))
+    picks = []
+    for i, (prob, positive_only) in enumerate(wanted.values()):
+        n = F.col("_pos") if positive_only else F.col("_all")
+        base = (F.col("_all") - F.col("_pos")) if positive_only else F.lit(0)
+        h = (n - 1).cast("double") * F.lit(float(prob))
+        totals = totals.withColumns({f"_h{i}": h, f"_lo{i}": base + F.floor(h), f"_hi{i}": base + F.ceil(h),
+                                     f"_cnt{i}": n})
+        picks.append(i)
+    positioned = cum.join(broadcast_if_small(totals, max_groups), g)
+    first, last = F.col("_cum_n") - F.col("_n"), F.col("_cum_n") - 1
+    covers = lambda pos: (F.col(pos) >= first) & (F.col(pos) <= last)
+    hit = F.lit(False)
+    for i in picks:
+        hit = hit | covers(f"_lo{i}") | covers(f"_hi{i}")
+    aggs = []
+    for i in picks:
+        aggs += [F.max(F.when(covers(f"_lo{i}"), v)).alias(f"_vlo{i}"),
+                 F.max(F.when(covers(f"_hi{i}"), v)).alias(f"_vhi{i}"),
+                 F.first(f"_h{i}").alias(f"_h{i}"), F.first(f"_cnt{i}").alias(f"_cnt{i}")]
+    chosen = positioned.where(hit).groupBy(*g).agg(*aggs)
+    out = totals.select(*g).join(chosen, g, "left")
+    result = []
+    for i, name in zip(picks, wanted):
+        lo_v, hi_v, h = F.col(f"_vlo{i}"), F.col(f"_vhi{i}"), F.col(f"_h{i}")
+        q = lo_v + (h - F.floor(h)) * (hi_v - lo_v)
+        result.append(F.when(F.col(f"_cnt{i}") > 0, q).alias(name))
+    return out.select(*g, *result)

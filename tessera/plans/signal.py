@@ -24,7 +24,7 @@ from tessera.functions.names import feature_column_name
 from tessera.operators import normalize, reshape, samples, tiling
 from tessera.operators.rangejoin import tile_means
 from tessera.operators.split import single_split
-from tessera.session import output_dir, work_dir
+from tessera.session import cut_lineage, output_dir, work_dir
 from tessera.sources.annotation import protein_coding_genes
 from tessera.sources.bed import write_tiles_bed
 from tessera.sources.tables import read_table, write_table, written
@@ -161,8 +161,13 @@ def approx_upper_quartile_factors_job(spark: SparkSession, data_dir: str) -> Dat
 
 
 def bounded_signal_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bounded [0, 1] profile of every sample with a read total."""
-    return normalised_signal(_rpkm_with_totals(spark, data_dir)).select(*TILE_KEYS, "sample", "value")
+    """Bounded [0, 1] profile of every sample with a read total.
+
+    The RPKM matrix feeds both the per-sample statistics and the final
+    projection, so it is cut from the range join's lineage once.
+    """
+    rpkm = cut_lineage(_rpkm_with_totals(spark, data_dir))
+    return normalised_signal(rpkm).select(*TILE_KEYS, "sample", "value")
 
 
 def log_signal_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +190,8 @@ def _selected_rpkm(spark: SparkSession, data_dir: str, out: str | None = None,
 def sample_tile_outlier_clip_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upper-quartile-scaled tile signal capped at each sample's 99.5th percentile."""
     raw, _ = _selected_rpkm(spark, data_dir)
-    return normalize.outlier_clip(raw, "rpkm", "sample", "capped").select(*TILE_KEYS, "sample", "capped")
+    return normalize.outlier_clip(cut_lineage(raw), "rpkm", "sample", "capped").select(
+        *TILE_KEYS, "sample", "capped")
 
 
 def tile_signal_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
