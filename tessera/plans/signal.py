@@ -130,6 +130,22 @@ def coverage_tile_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tile_means(gene_tiles(spark, data_dir), runs, coverage_samples(runs), TILE_KEYS)
 
 
+PEAK_KEYS = ["contig", "anchor", "name", "offset", "strand", "peak_end"]
+
+
+def peak_tile_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean coverage of every sample in the runs over every distinct peak interval.
+
+    Peaks stand in for gene-start tiles (one tile per peak line, offset = score);
+    this is the peak path's range-join reduction, which needs no library size.
+    """
+    runs = read_table(spark, data_dir, "coverage_runs")
+    tiles = tiling.peak_tiles(read_table(spark, data_dir, "peaks")).withColumn("peak_end", F.col("end"))
+    means = tile_means(tiles, runs, coverage_samples(runs), PEAK_KEYS)
+    return means.select("contig", (F.col("anchor") + F.col("offset")).alias("start"), F.col("peak_end").alias("end"),
+                        "name", F.col("offset").alias("score"), "strand", "sample", "mean")
+
+
 def library_size_proxy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Covered-base totals per sample: a stand-in library size."""
     return normalize.covered_base_totals(read_table(spark, data_dir, "coverage_runs"))

@@ -125,3 +125,23 @@ SELECT contig, anchor, name, "offset", sample,
        coalesce(CASE WHEN hi > lo THEN (x - lo) / (hi - lo) ELSE 0.0 END, 0.0) AS value
 FROM logged JOIN rng USING (sample)
 """
+
+PEAK_TILE_MEANS_SQL = r"""
+WITH peak_tiles AS (SELECT DISTINCT contig, start, "end", name, score, strand FROM peaks),
+runs AS (
+  SELECT DISTINCT sample, contig, start, "end", """ + NAN_AS_ZERO + r""" AS value FROM coverage_runs
+),
+chosen AS (SELECT DISTINCT sample FROM coverage_runs),
+sums AS (
+  SELECT t.contig, t.start, t."end", t.name, t.score, t.strand, r.sample,
+         sum(r.value * (least(t."end", r."end") - greatest(t.start, r.start))) AS covered
+  FROM peak_tiles t JOIN runs r ON r.contig = t.contig AND r.start < t."end" AND r."end" > t.start
+  GROUP BY ALL
+)
+SELECT t.contig, t.start, t."end", t.name, t.score, t.strand, c.sample,
+       coalesce(s.covered, 0.0) / (t."end" - t.start) AS mean
+FROM peak_tiles t CROSS JOIN chosen c
+LEFT JOIN sums s
+  ON s.contig = t.contig AND s.start = t.start AND s."end" = t."end" AND s.name = t.name
+ AND s.score = t.score AND s.strand = t.strand AND s.sample = c.sample
+"""

@@ -164,10 +164,12 @@ def target_distribution_summary_job(spark: SparkSession, data_dir: str) -> DataF
     rows = contig_holdout(distinct_regions(spark, data_dir).where(F.col(TARGET).isNotNull()),
                           [EVAL_CONTIG], [TEST_CONTIG])
     v = F.col(TARGET)
-    return rows.groupBy("split").agg(
-        F.count(F.lit(1)).alias("n"), F.min(v).alias("min"),
-        F.percentile(v, F.lit(0.25)).alias("p25"), F.percentile(v, F.lit(0.5)).alias("p50"),
-        F.percentile(v, F.lit(0.75)).alias("p75"), F.max(v).alias("max"), F.avg(v).alias("mean"))
+    # each split holds a large share of all regions: exact quartiles without one task per split
+    quartiles = rank.group_quantiles(rows, ["split"], TARGET,
+                                     {"p25": (0.25, False), "p50": (0.5, False), "p75": (0.75, False)})
+    simple = rows.groupBy("split").agg(F.count(F.lit(1)).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"),
+                                       F.avg(v).alias("mean"))
+    return simple.join(quartiles, "split").select("split", "n", "min", "p25", "p50", "p75", "max", "mean")
 
 
 def quantile_bin_edges(df: DataFrame, value_col: str, max_bins: int = 10) -> list[float]:

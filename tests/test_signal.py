@@ -16,6 +16,7 @@ CASES = [
     (signal.sliding_tiles_job, signal_sql.PEAK_SLIDING_TILES_SQL),
     (signal.peak_tiles_job, signal_sql.PEAK_TILES_SQL),
     (signal.coverage_tile_means_job, signal_sql.COVERAGE_TILE_MEANS_SQL),
+    (signal.peak_tile_means_job, signal_sql.PEAK_TILE_MEANS_SQL),
     (signal.library_size_proxy_job, signal_sql.COVERED_BASE_TOTALS_SQL),
     (signal.upper_quartile_factors_job, signal_sql.UPPER_QUARTILE_FACTORS_SQL),
     (signal.log_signal_profile_job, signal_sql.LOG_SIGNAL_PROFILE_SQL),
@@ -28,7 +29,7 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     compare_with_sql(job(spark, sf001), sql, sf001)
 
 
-@pytest.mark.parametrize("job,sql", CASES[:7], ids=[c[0].__name__ for c in CASES[:7]])
+@pytest.mark.parametrize("job,sql", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
 def test_matches_reference_sql_on_odd_rows(spark, job, sql):
     import os
     from tests.conftest import data_root
