@@ -98,6 +98,32 @@ def fit_signal_regressor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("region", "prediction")
 
 
+def signal_regressor_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regression path end to end: fit the kx1_signal regressor (early stopping on chr8), predict the
+    eval and test splits, and report R2, MSE, MAE and Spearman per split and over both.
+
+    Writes the predictions beside the truth and the metrics as JSON. Output rows:
+    (scope, metric, value) with scope eval, test or all.
+    """
+    frame, _ = model_frame(spark, data_dir)
+    rows = frame.where(F.col(TARGET).isNotNull())
+    fit_rows = rows.where(F.col("split").isin("train", "eval")).withColumn("_is_eval", F.col("split") == "eval")
+    reg = model.fit_regressor(fit_rows, TARGET, DEFAULT, "_is_eval")
+    out = output_dir(spark, "signal_regressor_evaluation")
+    reg.write().overwrite().save(os.path.join(out, "model"))
+    scored = reg.transform(rows.where(F.col("split").isin("eval", "test")))
+    preds_path = os.path.join(out, "predictions")
+    write_table(scored.select("region", "split", F.col(TARGET).alias(f"{TARGET}_true"),
+                              F.col("prediction").alias(TARGET)), preds_path)
+    pairs = metrics.with_scopes(spark.read.parquet(preds_path))
+    table_path = os.path.join(out, "metrics_table")
+    write_table(evaluation.regressor_evaluation_table(pairs), table_path)
+    result = spark.read.parquet(table_path)
+    write_json_document(spark, nest_metrics([(r.scope, r.metric, r.value) for r in result.collect()]),
+                        os.path.join(out, "metrics.json"))
+    return result
+
+
 # ------------------------------------------------------------------ search
 
 SPACE = {"max_depth": [3, 4, 5, 6, 8], "n_trees": [300, 600, 1000], "min_leaf_rows": [1, 3, 5, 10],

@@ -234,3 +234,35 @@ def test_tree_attributions_equal_brute_force_shapley(spark, tmp_path):
     for i in range(12):
         for j, f in enumerate("abcd"):
             assert math.isclose(got[(f"r{i}", f)], phi[i, j], abs_tol=1e-12)
+
+
+def test_signal_regressor_evaluation_matches_numpy(spark, sf001):
+    table = {(r.scope, r.metric): r.value for r in models.signal_regressor_evaluation_job(spark, sf001).collect()}
+    preds = spark.read.parquet(os.path.join(_latest_output(spark, "signal_regressor_evaluation"), "predictions"))
+    rows = preds.collect()
+    for scope in ("eval", "test", "all"):
+        sel = [r for r in rows if scope == "all" or r.split == scope]
+        y = np.array([r.kx1_signal_true for r in sel])
+        p = np.array([r.kx1_signal for r in sel])
+        assert table[(scope, "mse")] == pytest.approx(np.mean((y - p) ** 2), rel=1e-9)
+        assert table[(scope, "mae")] == pytest.approx(np.mean(np.abs(y - p)), rel=1e-9)
+        assert table[(scope, "r2")] == pytest.approx(1 - np.sum((y - p) ** 2) / np.sum((y - y.mean()) ** 2), rel=1e-9)
+        ry = _average_ranks(y)
+        rp = _average_ranks(p)
+        assert table[(scope, "spearman")] == pytest.approx(np.corrcoef(ry, rp)[0, 1], rel=1e-9)
+
+
+def _average_ranks(x):
+    order = np.argsort(x, kind="stable")
+    ranks = np.empty(len(x))
+    ranks[order] = np.arange(1, len(x) + 1)
+    for v in np.unique(x):
+        ranks[x == v] = ranks[x == v].mean()
+    return ranks
+
+
+def _latest_output(spark, job):
+    from tessera.session import work_dir
+    root = spark.conf.get("tessera.output.dir", None) or os.path.join(work_dir(spark), "outputs")
+    runs = [os.path.join(root, d) for d in os.listdir(root) if d.startswith(job + "-")]
+    return max(runs, key=os.path.getmtime)
