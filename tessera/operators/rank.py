@@ -20,6 +20,8 @@ from tessera.functions.guards import broadcast_if_small
 from tessera.session import cut_lineage, shuffle_partitions
 
 MAX_OFFSET_ROWS = 2_000_000
+# rows up to which one ordered window per group is cheaper than slicing (a few hundred MB sorted)
+SINGLE_TASK_ROWS = 5_000_000
 # distinct values per group up to which an exact in-memory percentile is used
 IN_MEMORY_DISTINCT = 2_000_000
 
@@ -60,6 +62,43 @@ def prefix_sums(df: DataFrame, group_cols: Sequence[str], order_col: str, ascend
                                         for c in sum_cols])
 
 
+def prefix_extremes(df: DataFrame, group_cols: Sequence[str], order_col: str, ascending: bool,
+                    specs: dict[str, tuple[str, str]], inclusive: bool = True,
+                    n_slices: int | None = None) -> DataFrame:
+    """Running max or min within ``group_cols`` in ``order_col`` order, sliced like ``prefix_sums``.
+
+    ``specs`` maps an output column to ``(input column, 'max' | 'min')``; nulls
+    are skipped. ``inclusive=False`` covers only rows strictly before the current
+    one, which needs ``order_col`` to be unique within a group. Slices are cut at
+    approximate quantiles of ``order_col``, each (group, slice) runs its own
+    window, and the extreme of all earlier slices comes from a small per-slice
+    table, so no group is ordered in one task.
+    """
+    group_cols = list(group_cols)
+    slices = n_slices or max(1, shuffle_partitions(df.sparkSession))
+    bounds: list[float] = []
+    if slices > 1:
+        probs = [i / slices for i in range(1, slices)]
+        bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * slices))))
+    sliced = df.withColumn("_slice", _slice_expr(order_col, bounds, ascending))
+    key = F.col(order_col).asc() if ascending else F.col(order_col).desc()
+    end = Window.currentRow if inclusive else -1
+    w = Window.partitionBy(*group_cols, "_slice").orderBy(key).rowsBetween(Window.unboundedPreceding, end)
+    fns = {"max": (F.max, F.greatest), "min": (F.min, F.least)}
+    local = sliced.select("*", *[fns[fn][0](c).over(w).alias(f"_loc_{o}") for o, (c, fn) in specs.items()])
+    if not bounds:
+        return local.select(*df.columns, *[F.col(f"_loc_{o}").alias(o) for o in specs])
+    totals = sliced.groupBy(*group_cols, "_slice").agg(*[fns[fn][0](c).alias(f"_tot_{o}")
+                                                          for o, (c, fn) in specs.items()])
+    by_group = Window.partitionBy(*group_cols) if group_cols else Window
+    before = by_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group_cols, "_slice", *[fns[fn][0](f"_tot_{o}").over(before).alias(f"_off_{o}")
+                                                     for o, (c, fn) in specs.items()])
+    joined = local.join(broadcast_if_small(offsets, MAX_OFFSET_ROWS), [*group_cols, "_slice"])
+    return joined.select(*df.columns, *[fns[fn][1](F.col(f"_loc_{o}"), F.col(f"_off_{o}")).alias(o)
+                                        for o, (c, fn) in specs.items()])
+
+
 def ordinals(df: DataFrame, group_cols: Sequence[str], order_col: str, tie_cols: Sequence[str] = (),
              out_col: str = "ordinal") -> DataFrame:
     """1-based position of each row within its group, ordered by ``order_col`` then ``tie_cols``."""

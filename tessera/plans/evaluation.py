@@ -128,7 +128,8 @@ def roc_micro_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_macro_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Macro-averaged ROC curve on the union of per-class FPR values, with its AUC."""
-    return roc.macro_curve(_ovr_points(labelled(spark, data_dir)))
+    # the points (one per class and distinct score) feed several actions: write them once
+    return roc.macro_curve(cut_lineage(_ovr_points(labelled(spark, data_dir))))
 
 
 def auc_table(df: DataFrame, true_col: str = "state_true", prob_cols: dict[str, str] | None = None) -> DataFrame:
@@ -179,7 +180,8 @@ def classifier_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     confusion matrix, the ROC/AUC tables and the predictions with truth.
     """
     rows = metrics.with_scopes(labelled(spark, data_dir))
-    conf = metrics.confusion_counts(rows, "state_true", "state", ["scope"])
+    # one row per (scope, true, predicted): tiny, and read by the scores, report and matrix
+    conf = cut_lineage(metrics.confusion_counts(rows, "state_true", "state", ["scope"]))
     scores = metrics.classification_scores(conf, CLASSES, ["scope"])
     loss = metrics.log_loss(rows, "state_true", PROB_COLS, ["scope"]).select(
         "scope", F.lit("log_loss").alias("metric"), F.col("log_loss").alias("value"))

@@ -52,3 +52,31 @@ def test_group_quantiles_match_numpy(spark, in_memory_limit):
                 assert have is None, (group, name)
             else:
                 assert have == pytest.approx(want, rel=1e-12, abs=1e-12), (group, name)
+
+
+@pytest.mark.parametrize("inclusive", [True, False])
+@pytest.mark.parametrize("ascending", [True, False])
+def test_prefix_extremes_match_brute_force(spark, inclusive, ascending):
+    from tessera.operators.rank import prefix_extremes
+    rng = random.Random(5)
+    # made-up rows: unique order key per group, values with nulls, one group much larger than the others
+    rows = [(g, float(i), rng.choice([None, rng.uniform(-10, 10)]))
+            for g, n in [("hot", 400), ("a", 3), ("b", 1)] for i in rng.sample(range(10_000), n)]
+    df = spark.createDataFrame(rows, "g string, k double, v double")
+    got = prefix_extremes(df, ["g"], "k", ascending, {"hi": ("v", "max"), "lo": ("v", "min")},
+                          inclusive=inclusive, n_slices=7)
+    result = {(r.g, r.k): (r.hi, r.lo) for r in got.collect()}
+    assert len(result) == len(rows)
+    for g, k, _ in rows:
+        before = [v for gg, kk, v in rows if gg == g and v is not None
+                  and ((kk < k if ascending else kk > k) or (inclusive and kk == k))]
+        want = (max(before), min(before)) if before else (None, None)
+        assert result[(g, k)] == want, (g, k)
+
+
+def test_macro_curve_sliced_matches_sql(spark, sf001, monkeypatch):
+    from tessera.operators import roc
+    from tessera.plans import evaluation, evaluation_sql
+    from tests.conftest import compare_with_sql
+    monkeypatch.setattr(roc, "SINGLE_TASK_ROWS", 0)
+    compare_with_sql(evaluation.roc_macro_job(spark, sf001), evaluation_sql.ROC_MACRO_SQL, sf001)
