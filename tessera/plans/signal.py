@@ -15,6 +15,7 @@ import hashlib
 import json
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from tessera.operators.split import single_split
 from tessera.session import cut_lineage, output_dir, work_dir
 from tessera.sources.annotation import protein_coding_genes
 from tessera.sources.bed import write_tiles_bed
-from tessera.sources.tables import read_table, write_table, written
+from tessera.sources.tables import complete_attempt, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -158,7 +159,7 @@ def rpkm_signal_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                  MAX_SAMPLES, "sample sheet")
     present = set(coverage_samples(runs))
     both = sorted(r.sample_id for r in sheet_rows if r.sample_id in present)
-    return rpkm_tiles(spark, data_dir, both)
+    return rpkm_tiles(spark, data_dir, both).select(*TILE_KEYS, "sample", "rpkm")
 
 
 def _rpkm_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,16 +269,20 @@ def tss_model_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     params = {"window": 2000, "step": 250, "tile": 1000, "target": TARGET_MARK, "eval": EVAL_CONTIG,
               "test": TEST_CONTIG}
-    folder = _cache_folder(spark, "tss_model_splits", data_dir, params)
-    if not written(spark, folder):
+    cache = _cache_folder(spark, "tss_model_splits", data_dir, params)
+    # every attempt writes into its own new folder, so a crashed attempt is never overwritten
+    # and nothing is deleted; a rerun reuses the first attempt that finished
+    attempt = complete_attempt(spark, cache, "splits")
+    if attempt is None:
+        attempt = os.path.join(cache, f"attempt-{uuid.uuid4().hex[:12]}")
         # selection first: fails early when no sample matches the assay list
         _, targets = selected_sample_list(spark, data_dir)
-        raw, targets = _selected_rpkm(spark, data_dir, os.path.join(folder, "stage"))
+        raw, targets = _selected_rpkm(spark, data_dir, os.path.join(attempt, "stage"))
         rows, report = split_and_repair(model_rows(normalised_signal(raw), targets, REGION_KEYS))
         for r in report.collect():
             log.info("split %s: %d null features, %d outside [0, 1]", r.split, r.null_count, r.clipped)
-        _write_splits(rows, folder)
-    return spark.read.parquet(folder).select("split", *REGION_KEYS, "column", "value")
+        _write_splits(rows, os.path.join(attempt, "splits"))
+    return spark.read.parquet(os.path.join(attempt, "splits")).select("split", *REGION_KEYS, "column", "value")
 
 
 def peak_model_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:

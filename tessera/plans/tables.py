@@ -19,7 +19,7 @@ from tessera.operators import normalize, rank, tables
 from tessera.operators.reshape import pivot_long_mean
 from tessera.operators.split import contig_holdout, single_split
 from tessera.session import output_dir
-from tessera.sources.tables import read_table, write_table, written
+from tessera.sources.tables import path_exists, read_table, write_table, written
 
 log = logging.getLogger(__name__)
 
@@ -112,38 +112,29 @@ def wide_table_model_splits_job(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(out).select("split", "region", "feature", "value", TARGET)
 
 
-def _replace_folder(spark: SparkSession, src: str, dst: str) -> None:
-    """Move ``src`` over ``dst`` with the cluster file system (both made by this run)."""
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    fs = jvm.org.apache.hadoop.fs.Path(dst).getFileSystem(conf)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(dst), True)
-    fs.rename(jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst))
+def reload_splits(spark: SparkSession, folder: str, source: DataFrame, target: str, out: str) -> DataFrame:
+    """Reload written split tables from ``folder``, repair feature nulls/NaN to 0, and write the
+    repaired tables under ``out`` (a new folder of this run; ``folder`` is left as it is).
 
-
-def reload_splits(spark: SparkSession, folder: str, source: DataFrame, target: str) -> DataFrame:
-    """Reload written split tables, repair feature nulls/NaN to 0 and rewrite them in place.
-
-    A split table without the target column counts as absent and is rebuilt
-    from ``source`` (which carries a ``split`` column).
+    A split table that is missing or lacks the target column is rebuilt from
+    ``source`` (which carries a ``split`` column).
     """
-    splits = ["train", "eval", "test"]
-    for s in splits:
-        path = os.path.join(folder, f"split={s}")
-        usable = written(spark, path) and target in spark.read.parquet(path).columns
-        if not usable:
-            log.info("split %s missing or without target: rebuilding", s)
-            write_table(source.where(F.col("split") == s).drop("split"), path)
     repaired = {}
-    for s in splits:
+    for s in ("train", "eval", "test"):
         path = os.path.join(folder, f"split={s}")
-        df = spark.read.parquet(path)
+        # a partitioned write marks success at its root; separately written splits mark their own
+        finished = (written(spark, folder) or written(spark, path)) and path_exists(spark, path)
+        usable = finished and target in spark.read.parquet(path).columns
+        if usable:
+            df = spark.read.parquet(path)
+        else:
+            log.info("split %s missing or without target: rebuilding", s)
+            df = source.where(F.col("split") == s).drop("split")
         feats = tables.feature_columns(df, target)
         fixed = df.select(*[F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")),
                                        F.lit(0.0)).alias(c) if c in feats else F.col(c) for c in df.columns])
-        write_table(fixed, path + ".repaired")
-        _replace_folder(spark, path + ".repaired", path)
-        repaired[s] = spark.read.parquet(path).withColumn("split", F.lit(s))
+        write_table(fixed, os.path.join(out, f"split={s}"))
+        repaired[s] = spark.read.parquet(os.path.join(out, f"split={s}")).withColumn("split", F.lit(s))
     return repaired["train"].unionByName(repaired["eval"]).unionByName(repaired["test"])
 
 
@@ -152,9 +143,10 @@ def reload_cached_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     source = read_table(spark, data_dir, "region_table").withColumn(
         "split", single_split(F.col("contig"), EVAL_CONTIG, TEST_CONTIG))
     folder = output_dir(spark, "reload_cached_splits")
-    write_table(source, folder, ["split"])
+    write_table(source, os.path.join(folder, "written"), ["split"])
     # a restart may find a split written without its target column: it is rebuilt
-    reloaded = reload_splits(spark, folder, source, TARGET)
+    reloaded = reload_splits(spark, os.path.join(folder, "written"), source, TARGET,
+                             os.path.join(folder, "repaired"))
     feats = tables.feature_columns(reloaded.drop("split"), TARGET)
     return tables.to_long(reloaded, ["split", "region"], feats).select("split", "region", "feature", "value")
 
