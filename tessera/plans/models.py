@@ -23,6 +23,7 @@ from tessera.functions.guards import collect_bounded
 from tessera.operators import attribution as attr
 from tessera.operators import metrics, model, tables, treeshap
 from tessera.operators.split import grouped_fold_table
+from tessera.operators.tasks import ensure_eval, output_names
 from tessera.plans import evaluation
 from tessera.plans.attribution import TILE_SIZE, TOP_K
 from tessera.plans.evaluation import nest_metrics, write_json_document
@@ -53,17 +54,30 @@ def class_list(frame: DataFrame) -> list[str]:
 
 
 def fit_state_model(spark: SparkSession, data_dir: str, settings: model.TreeSettings = DEFAULT):
+    """(classifier, labelled rows with their splits, all rows, feature names).
+
+    The eval split (early stopping, scoring) is chr8, or a seeded stratified 20 %
+    of the train rows when chr8 has no labelled row.
+    """
     frame, feats = model_frame(spark, data_dir)
-    classes = class_list(frame)
-    fit_rows = (frame.where(F.col("split").isin("train", "eval") & F.col(LABEL).isNotNull())
+    labelled = ensure_eval(frame.where(F.col(LABEL).isNotNull()), "split", LABEL, ["region"])
+    classes = class_list(labelled)
+    fit_rows = (labelled.where(F.col("split").isin("train", "eval"))
                 .withColumn("_is_eval", F.col("split") == "eval"))
     clf = model.fit_classifier(fit_rows, LABEL, classes, settings, "_is_eval")
-    return clf, frame, feats
+    return clf, labelled, frame, feats
+
+
+def class_ensembles(spark: SparkSession, clf: model.BoostedClassifier, scratch: str) -> dict:
+    """Tree tables of each per-class model, keyed by output name ('state_<class>')."""
+    names = output_names(LABEL, len(clf.models), clf.classes)
+    return {name: treeshap.ensemble_leaves(spark, m, os.path.join(scratch, f"output_{i}"))
+            for i, (name, m) in enumerate(zip(names, clf.models))}
 
 
 def fit_state_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree state classifier with early stopping on chr8; saves the model and eval metrics."""
-    clf, frame, _ = fit_state_model(spark, data_dir)
+    clf, frame, _, _ = fit_state_model(spark, data_dir)
     out = output_dir(spark, "fit_state_classifier")
     clf.save(os.path.join(out, "model"))
     scored = clf.probabilities(frame.where((F.col("split") == "eval") & F.col(LABEL).isNotNull()))
@@ -75,7 +89,7 @@ def fit_state_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_held_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-split (chr9) predictions beside the true state; written with the truth."""
-    clf, frame, _ = fit_state_model(spark, data_dir)
+    clf, frame, _, _ = fit_state_model(spark, data_dir)
     scored = clf.probabilities(frame.where((F.col("split") == "test") & F.col(LABEL).isNotNull()))
     result = scored.select("region", F.col(LABEL).alias("state_true"), F.col("prediction").alias("state"),
                            *[F.col(f"`p_{c}`").alias(f"state_{c}_probability") for c in clf.classes])
@@ -87,8 +101,8 @@ def predict_held_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_signal_regressor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted-tree regressor of kx1_signal with early stopping on chr8; saves the model and eval R2/MSE."""
     frame, _ = model_frame(spark, data_dir)
-    rows = frame.where(F.col("split").isin("train", "eval") & F.col(TARGET).isNotNull()) \
-        .withColumn("_is_eval", F.col("split") == "eval")
+    rows = ensure_eval(frame.where(F.col(TARGET).isNotNull()), "split", None, ["region"]) \
+        .where(F.col("split").isin("train", "eval")).withColumn("_is_eval", F.col("split") == "eval")
     reg = model.fit_regressor(rows, TARGET, DEFAULT, "_is_eval")
     out = output_dir(spark, "fit_signal_regressor")
     reg.write().overwrite().save(os.path.join(out, "model"))
@@ -106,7 +120,7 @@ def signal_regressor_evaluation_job(spark: SparkSession, data_dir: str) -> DataF
     (scope, metric, value) with scope eval, test or all.
     """
     frame, _ = model_frame(spark, data_dir)
-    rows = frame.where(F.col(TARGET).isNotNull())
+    rows = ensure_eval(frame.where(F.col(TARGET).isNotNull()), "split", None, ["region"])
     fit_rows = rows.where(F.col("split").isin("train", "eval")).withColumn("_is_eval", F.col("split") == "eval")
     reg = model.fit_regressor(fit_rows, TARGET, DEFAULT, "_is_eval")
     out = output_dir(spark, "signal_regressor_evaluation")
@@ -263,11 +277,9 @@ def embed_held_out_2d_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_attributions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Tree SHAP attributions of the state classifier's per-class margins, for every region row."""
-    clf, frame, feats = fit_state_model(spark, data_dir)
+    clf, _, frame, feats = fit_state_model(spark, data_dir)
     scratch = os.path.join(work_dir(spark), "models", os.path.basename(output_dir(spark, "tree_attributions")))
-    targets = [clf.classes[1]] if len(clf.classes) == 2 else clf.classes
-    ensembles = {f"state_{c}": treeshap.ensemble_leaves(spark, m, os.path.join(scratch, f"class_{i}"))
-                 for i, (c, m) in enumerate(zip(targets, clf.models))}
+    ensembles = class_ensembles(spark, clf, scratch)
     rows = frame.select("region", vector_to_array("features").alias("features"))
     return treeshap.tree_attributions(rows, "region", "features", feats, ensembles)
 
@@ -325,9 +337,9 @@ def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int
     write_trials(spark, trials, os.path.join(out, "search"))
     artefacts.append(("search", "trials", os.path.join(out, "search", "trials"), len(trials)))
 
-    classes = class_list(frame)
-    fit_rows = (frame.where(F.col("split").isin("train", "eval") & F.col(LABEL).isNotNull())
-                .withColumn("_is_eval", F.col("split") == "eval"))
+    labelled = ensure_eval(frame.where(F.col(LABEL).isNotNull()), "split", LABEL, ["region"])
+    classes = class_list(labelled)
+    fit_rows = labelled.where(F.col("split").isin("train", "eval")).withColumn("_is_eval", F.col("split") == "eval")
     clf = model.fit_classifier(fit_rows, LABEL, classes, best_settings(trials), "_is_eval")
     clf.save(os.path.join(out, "fit", "model"))
     artefacts.append(("fit", "model", os.path.join(out, "fit", "model"), len(clf.models)))
@@ -347,10 +359,7 @@ def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int
     csv("evaluate", "confusion_matrix", conf)
     csv("evaluate", "roc_auc", evaluation.auc_table(preds, "state_true", prob_cols))
 
-    scratch = os.path.join(work_dir(spark), "models", os.path.basename(out))
-    targets = [classes[1]] if len(classes) == 2 else classes
-    ensembles = {f"state_{c}": treeshap.ensemble_leaves(spark, m, os.path.join(scratch, f"class_{i}"))
-                 for i, (c, m) in enumerate(zip(targets, clf.models))}
+    ensembles = class_ensembles(spark, clf, os.path.join(work_dir(spark), "models", os.path.basename(out)))
     rows = frame.select("region", vector_to_array("features").alias("features"))
     phi = parquet("attribution", "phi", treeshap.tree_attributions(rows, "region", "features", feats, ensembles))
     per_feature = parquet("attribution", "mean_abs", attr.feature_mean_abs(phi))
