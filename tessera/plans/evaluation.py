@@ -39,10 +39,10 @@ def spearman_per_target_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.spearman(regression_pairs(spark, data_dir), "kx1_signal_true", "kx1_signal")
 
 
-def regressor_evaluation_table(pairs: DataFrame) -> DataFrame:
-    """(scope, metric, value) rows for mse, mae, r2 and spearman."""
-    scores = metrics.regression_scores(pairs, "kx1_signal_true", "kx1_signal")
-    both = scores.join(metrics.spearman(pairs, "kx1_signal_true", "kx1_signal"), "scope", "left")
+def regressor_evaluation_table(pairs: DataFrame, y: str = "kx1_signal_true", p: str = "kx1_signal") -> DataFrame:
+    """(scope, metric, value) rows for mse, mae, r2 and spearman of truth ``y`` and prediction ``p``."""
+    scores = metrics.regression_scores(pairs, y, p)
+    both = scores.join(metrics.spearman(pairs, y, p), "scope", "left")
     named = {"mse": "mse", "mae": "mae", "r2": "r2", "spearman": "rho"}
     cells = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(c).cast("double").alias("value"))
                       for m, c in named.items()])

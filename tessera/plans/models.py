@@ -23,7 +23,7 @@ from tessera.functions.guards import collect_bounded
 from tessera.operators import attribution as attr
 from tessera.operators import metrics, model, tables, treeshap
 from tessera.operators.split import grouped_fold_table
-from tessera.operators.tasks import ensure_eval, output_names
+from tessera.operators.tasks import ensure_eval, output_names, resolve_task
 from tessera.plans import evaluation
 from tessera.plans.attribution import TILE_SIZE, TOP_K
 from tessera.plans.evaluation import nest_metrics, write_json_document
@@ -162,29 +162,38 @@ TRIAL_SCHEMA = ("trial int, max_depth int, learning_rate double, n_trees int, mi
                 "column_share double, score double, best boolean")
 
 
-def _fold_score(keyed: DataFrame, classes: list[str], s: model.TreeSettings, t: int, f: int, seed: int) -> float:
-    """Macro F1 on fold ``f`` of a model fitted on the other folds. A seeded 20 % share of the
-    training folds is set aside for early stopping, so the scored fold is never seen by the fit."""
+def _fold_score(keyed: DataFrame, target: str, classes: list[str] | None, s: model.TreeSettings, t: int, f: int,
+                seed: int) -> float:
+    """Score on fold ``f`` of a model fitted on the other folds: macro F1 for a classifier
+    (``classes`` given), R2 for a regressor. A seeded 20 % share of the training folds is set
+    aside for early stopping, so the scored fold is never seen by the fit."""
     train = keyed.where(F.col("fold") != f).withColumn("_stop", uniform(seed, "region", salt=f"stop{t}:{f}") < 0.2)
     test = keyed.where(F.col("fold") == f)
-    clf = model.fit_classifier(train, LABEL, classes, s, "_stop")
-    conf = metrics.confusion_counts(clf.probabilities(test), LABEL, "prediction")
+    if classes is None:
+        scored = model.fit_regressor(train, target, s, "_stop").transform(test).withColumn("scope", F.lit("fold"))
+        r2 = metrics.regression_scores(scored, target, "prediction").first()
+        return r2.r2 if r2 else 0.0
+    clf = model.fit_classifier(train, target, classes, s, "_stop")
+    conf = metrics.confusion_counts(clf.probabilities(test), target, "prediction")
     macro = metrics.classification_scores(conf, classes).where(F.col("metric") == "macro_f1").first()
     return macro.value if macro else 0.0
 
 
-def search(rows: DataFrame, folds: DataFrame, classes: list[str], n_trials: int, seed: int = SEED,
-           parallelism: int = 3, draw: Callable[[int, int], model.TreeSettings] = draw_settings) -> list[dict]:
-    """Mean held-out-fold macro F1 per trial; the (trial, fold) fits run as concurrent Spark jobs.
+def search(rows: DataFrame, folds: DataFrame, classes: list[str] | None, n_trials: int, seed: int = SEED,
+           parallelism: int = 3, draw: Callable[[int, int], model.TreeSettings] = draw_settings,
+           target: str = LABEL) -> list[dict]:
+    """Mean held-out-fold score per trial; the (trial, fold) fits run as concurrent Spark jobs.
 
-    ``draw(trial, seed)`` gives a trial's settings (default: a seeded point of ``SPACE``).
+    ``draw(trial, seed)`` gives a trial's settings (default: a seeded point of ``SPACE``);
+    ``classes`` None means a regression target scored by R2.
     """
     fold_ids = sorted({r.fold for r in folds.select("fold").distinct().collect()})
     keyed = rows.join(F.broadcast(folds.select("contig", "fold")), "contig")
     drawn = [draw(t, seed) for t in range(n_trials)]
     jobs = [(t, f) for t in range(n_trials) for f in fold_ids]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scores = list(pool.map(lambda tf: _fold_score(keyed, classes, drawn[tf[0]], tf[0], tf[1], seed), jobs))
+        scores = list(pool.map(lambda tf: _fold_score(keyed, target, classes, drawn[tf[0]], tf[0], tf[1], seed),
+                               jobs))
     results = []
     for t, s in enumerate(drawn):
         mine = [sc for (tt, _), sc in zip(jobs, scores) if tt == t]
@@ -194,20 +203,25 @@ def search(rows: DataFrame, folds: DataFrame, classes: list[str], n_trials: int,
 
 
 def search_trials(rows: DataFrame, n_trials: int = 2, seed: int = SEED,
-                  draw: Callable[[int, int], model.TreeSettings] = draw_settings) -> list[dict]:
-    """Trial dicts with ``best`` set; falls back to the default settings when rows or classes are too few."""
-    sizes = collect_bounded(rows.groupBy(LABEL).count(), 10_000, "classes")
-    n_rows = sum(r["count"] for r in sizes)
+                  draw: Callable[[int, int], model.TreeSettings] = draw_settings, target: str = LABEL,
+                  task: str = "classification") -> list[dict]:
+    """Trial dicts with ``best`` set; falls back to the default settings when rows, classes or
+    contigs are too few. Classification scores macro F1, regression R2."""
     folds = grouped_fold_table(rows, "contig", 3)
     n_folds = min(3, folds.count())  # the fold table has one row per contig
-    too_few = (n_trials <= 0 or len(sizes) < 2 or min(r["count"] for r in sizes) < 2
-               or n_rows < max(10, 4 * n_folds) or n_folds < 2)
+    if task == "classification":
+        sizes = collect_bounded(rows.groupBy(target).count(), 10_000, "classes")
+        n_rows = sum(r["count"] for r in sizes)
+        too_few_classes = len(sizes) < 2 or min(r["count"] for r in sizes) < 2
+        classes = sorted(r[target] for r in sizes)
+    else:
+        n_rows, too_few_classes, classes = rows.count(), False, None
+    too_few = n_trials <= 0 or too_few_classes or n_rows < max(10, 4 * n_folds) or n_folds < 2
     if too_few:
         log.warning("search skipped (too few rows, classes or contigs); using default settings")
         trials = [{"trial": 0, **{k: getattr(DEFAULT, k) for k in SETTING_NAMES}, "score": 0.0}]
     else:
-        classes = sorted(r[LABEL] for r in sizes)
-        trials = search(rows, folds, classes, n_trials, seed, draw=draw)
+        trials = search(rows, folds, classes, n_trials, seed, draw=draw, target=target)
     best = max(trials, key=lambda r: (r["score"], -r["trial"]))
     for r in trials:
         r["best"] = r is best
@@ -303,13 +317,16 @@ def encode_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ whole experiment
 
-def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int = 2) -> DataFrame:
+def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int = 2, target: str = LABEL) -> DataFrame:
     """One experiment on the region table, every stage written under one output folder.
 
-    data: distinct regions, feature vector, contig hold-out split -> ``splits`` (by split);
-    search: seeded trials over grouped contig folds -> ``search``;
-    fit: per-class boosted trees with the best settings, early stopping on eval -> ``model``;
-    evaluate: test-split predictions with truth, metrics JSON, report, confusion, AUC -> ``evaluation``;
+    The task follows the target's type (``resolve_task``): the text label 'state'
+    is classification, a numeric target such as 'kx1_signal' regression.
+    data: distinct regions, feature vector, contig hold-out split -> ``data/splits``;
+    search: seeded trials over grouped contig folds (macro F1 or R2) -> ``search``;
+    fit: boosted trees with the best settings, early stopping on eval (carved from
+    train when chr8 is empty) -> ``fit/model``;
+    evaluate: test-split predictions with truth and metrics -> ``evaluate``;
     attribution: Tree SHAP for every region, mean |phi| tables -> ``attribution``.
     Each stage reads the previous stage's written output, so a lost executor
     costs at most one stage. Returns one row per written artefact.
@@ -330,40 +347,57 @@ def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int
         artefacts.append((stage, name, path, spark.read.option("header", True).csv(path).count()))
 
     frame, feats = model_frame(spark, data_dir)
-    frame = parquet("data", "splits", frame.select("region", "contig", "split", LABEL, TARGET, "features"), ["split"])
+    task = resolve_task(frame, [target])
+    frame = parquet("data", "splits", frame.select("region", "contig", "split", *dict.fromkeys([LABEL, TARGET, target]),
+                                                   "features"), ["split"])
 
-    train = frame.where((F.col("split") == "train") & F.col(LABEL).isNotNull())
-    trials = search_trials(train, n_trials)
+    labelled = frame.where(F.col(target).isNotNull())
+    trials = search_trials(labelled.where(F.col("split") == "train"), n_trials, target=target, task=task)
     write_trials(spark, trials, os.path.join(out, "search"))
     artefacts.append(("search", "trials", os.path.join(out, "search", "trials"), len(trials)))
 
-    labelled = ensure_eval(frame.where(F.col(LABEL).isNotNull()), "split", LABEL, ["region"])
-    classes = class_list(labelled)
+    classification = task == "classification"
+    labelled = ensure_eval(labelled, "split", target if classification else None, ["region"])
     fit_rows = labelled.where(F.col("split").isin("train", "eval")).withColumn("_is_eval", F.col("split") == "eval")
-    clf = model.fit_classifier(fit_rows, LABEL, classes, best_settings(trials), "_is_eval")
-    clf.save(os.path.join(out, "fit", "model"))
-    artefacts.append(("fit", "model", os.path.join(out, "fit", "model"), len(clf.models)))
+    test_rows = labelled.where(F.col("split") == "test")
+    scratch = os.path.join(work_dir(spark), "models", os.path.basename(out))
+    if classification:
+        classes = [r.label for r in metrics.encode_labels(fit_rows, target).orderBy("code").collect()]
+        clf = model.fit_classifier(fit_rows, target, classes, best_settings(trials), "_is_eval")
+        clf.save(os.path.join(out, "fit", "model"))
+        artefacts.append(("fit", "model", os.path.join(out, "fit", "model"), len(clf.models)))
+        prob_cols = {c: f"{target}_{c}_probability" for c in classes}
+        preds = parquet("evaluate", "predictions", clf.probabilities(test_rows).select(
+            "region", F.col(target).alias(f"{target}_true"), F.col("prediction").alias(target),
+            *[F.col(f"`p_{c}`").alias(prob_cols[c]) for c in classes]))
+        conf = metrics.confusion_counts(preds, f"{target}_true", target)
+        loss = metrics.log_loss(preds, f"{target}_true", prob_cols).select(F.lit("log_loss").alias("metric"),
+                                                                           F.col("log_loss").alias("value"))
+        table = metrics.classification_scores(conf, classes).select("metric", "value").unionByName(loss)
+        write_json_document(spark, nest_metrics([("test", r.metric, r.value) for r in table.collect()]),
+                            os.path.join(out, "evaluate", "metrics.json"))
+        csv("evaluate", "classification_report", metrics.classification_report(conf))
+        csv("evaluate", "confusion_matrix", conf)
+        csv("evaluate", "roc_auc", evaluation.auc_table(preds, f"{target}_true", prob_cols))
+        names = output_names(target, len(clf.models), classes)
+        ensembles = {name: treeshap.ensemble_leaves(spark, m, os.path.join(scratch, f"output_{i}"))
+                     for i, (name, m) in enumerate(zip(names, clf.models))}
+    else:
+        reg = model.fit_regressor(fit_rows, target, best_settings(trials), "_is_eval")
+        reg.write().overwrite().save(os.path.join(out, "fit", "model"))
+        artefacts.append(("fit", "model", os.path.join(out, "fit", "model"), 1))
+        preds = parquet("evaluate", "predictions", reg.transform(test_rows).select(
+            "region", "split", F.col(target).alias(f"{target}_true"), F.col("prediction").alias(target)))
+        table = evaluation.regressor_evaluation_table(metrics.with_scopes(preds), f"{target}_true", target)
+        table = parquet("evaluate", "metrics_table", table)
+        write_json_document(spark, nest_metrics([(r.scope, r.metric, r.value) for r in table.collect()]),
+                            os.path.join(out, "evaluate", "metrics.json"))
+        name = output_names(target, 1)[0]
+        ensembles = {name: treeshap.ensemble_leaves(spark, reg, os.path.join(scratch, "output_0"))}
 
-    scored = clf.probabilities(frame.where((F.col("split") == "test") & F.col(LABEL).isNotNull()))
-    prob_cols = {c: f"state_{c}_probability" for c in classes}
-    preds = parquet("evaluate", "predictions", scored.select(
-        "region", F.col(LABEL).alias("state_true"), F.col("prediction").alias("state"),
-        *[F.col(f"`p_{c}`").alias(prob_cols[c]) for c in classes]))
-    conf = metrics.confusion_counts(preds, "state_true", "state")
-    loss = metrics.log_loss(preds, "state_true", prob_cols).select(F.lit("log_loss").alias("metric"),
-                                                                   F.col("log_loss").alias("value"))
-    table = metrics.classification_scores(conf, classes).select("metric", "value").unionByName(loss)
-    write_json_document(spark, nest_metrics([("test", r.metric, r.value) for r in table.collect()]),
-                        os.path.join(out, "evaluate", "metrics.json"))
-    csv("evaluate", "classification_report", metrics.classification_report(conf))
-    csv("evaluate", "confusion_matrix", conf)
-    csv("evaluate", "roc_auc", evaluation.auc_table(preds, "state_true", prob_cols))
-
-    ensembles = class_ensembles(spark, clf, os.path.join(work_dir(spark), "models", os.path.basename(out)))
     rows = frame.select("region", vector_to_array("features").alias("features"))
     phi = parquet("attribution", "phi", treeshap.tree_attributions(rows, "region", "features", feats, ensembles))
     per_feature = parquet("attribution", "mean_abs", attr.feature_mean_abs(phi))
     parquet("attribution", "stacked_top", attr.top_with_other(attr.cofactor_mean_abs(per_feature), TOP_K))
     parquet("attribution", "offset_grids", attr.cofactor_offset_grid(phi, TILE_SIZE), ["output"])
-
     return spark.createDataFrame(artefacts, "stage string, artefact string, path string, rows long")

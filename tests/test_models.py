@@ -307,3 +307,28 @@ def test_ensure_eval_carves_from_train(spark):
     assert {r.label for r in out if r.split == "eval"} == {"a", "b"}
     kept = spark.createDataFrame(rows + [("e0", "eval", "b")], "region string, split string, label string")
     assert ensure_eval(kept, "split", "label", ["region"]).where("split = 'eval'").count() == 1
+
+
+def test_classifier_save_load_round_trip(spark, tmp_path):
+    rows = [(float(i), float(i % 3), ["a", "b", "c"][i % 3], i % 5 == 0) for i in range(30)]
+    df = model.assemble(spark.createDataFrame(rows, "x double, z double, label string, is_eval boolean"),
+                        ["x", "z"])
+    clf = model.fit_classifier(df, "label", ["a", "b", "c"], model.TreeSettings(max_depth=2, n_trees=3), "is_eval")
+    path = str(tmp_path / "clf")
+    clf.save(path)
+    again = model.BoostedClassifier.load(path)
+    assert again.classes == ["a", "b", "c"] and len(again.models) == 3
+    before = {r.x: (r.prediction, r.p_a, r.p_b, r.p_c) for r in clf.probabilities(df).collect()}
+    after = {r.x: (r.prediction, r.p_a, r.p_b, r.p_c) for r in again.probabilities(df).collect()}
+    assert before == after
+
+
+def test_end_to_end_regression_branch(spark, sf0001):
+    rows = models.end_to_end_experiment_job(spark, sf0001, n_trials=1, target="kx1_signal").collect()
+    got = {(r.stage, r.artefact): r.rows for r in rows}
+    assert got[("fit", "model")] == 1
+    assert got[("evaluate", "metrics_table")] == 8  # mse, mae, r2, spearman for test and all
+    assert got[("attribution", "phi")] == got[("data", "splits")] * 24
+    assert got[("attribution", "mean_abs")] == 24
+    phi = spark.read.parquet(next(r.path for r in rows if r.artefact == "phi"))
+    assert {r.output for r in phi.select("output").distinct().collect()} == {"kx1_signal"}
