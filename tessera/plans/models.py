@@ -317,7 +317,8 @@ def encode_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ whole experiment
 
-def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int = 2, target: str = LABEL) -> DataFrame:
+def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int = 2, target: str = LABEL,
+                              draw: Callable[[int, int], model.TreeSettings] = draw_settings) -> DataFrame:
     """One experiment on the region table, every stage written under one output folder.
 
     The task follows the target's type (``resolve_task``): the text label 'state'
@@ -352,7 +353,7 @@ def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int
                                                    "features"), ["split"])
 
     labelled = frame.where(F.col(target).isNotNull())
-    trials = search_trials(labelled.where(F.col("split") == "train"), n_trials, target=target, task=task)
+    trials = search_trials(labelled.where(F.col("split") == "train"), n_trials, draw=draw, target=target, task=task)
     write_trials(spark, trials, os.path.join(out, "search"))
     artefacts.append(("search", "trials", os.path.join(out, "search", "trials"), len(trials)))
 

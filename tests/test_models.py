@@ -324,7 +324,9 @@ def test_classifier_save_load_round_trip(spark, tmp_path):
 
 
 def test_end_to_end_regression_branch(spark, sf0001):
-    rows = models.end_to_end_experiment_job(spark, sf0001, n_trials=1, target="kx1_signal").collect()
+    def few_trees(trial, seed):
+        return replace(models.draw_settings(trial, seed), n_trees=4)
+    rows = models.end_to_end_experiment_job(spark, sf0001, n_trials=1, target="kx1_signal", draw=few_trees).collect()
     got = {(r.stage, r.artefact): r.rows for r in rows}
     assert got[("fit", "model")] == 1
     assert got[("evaluate", "metrics_table")] == 8  # mse, mae, r2, spearman for test and all
