@@ -6,7 +6,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators import sampling
 from tessera.operators.split import grouped_fold_table

@@ -16,7 +16,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tessera.plans import signal, signal_sql
 from tests.conftest import compare_with_sql, data_root
