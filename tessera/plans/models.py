@@ -28,7 +28,7 @@ from tessera.plans import evaluation
 from tessera.plans.attribution import TILE_SIZE, TOP_K
 from tessera.plans.evaluation import nest_metrics, write_json_document
 from tessera.plans.tables import TARGET, distinct_regions
-from tessera.session import output_dir, work_dir
+from tessera.session import cut_lineage, output_dir, work_dir
 from tessera.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
@@ -60,7 +60,8 @@ def fit_state_model(spark: SparkSession, data_dir: str, settings: model.TreeSett
     of the train rows when chr8 has no labelled row.
     """
     frame, feats = model_frame(spark, data_dir)
-    labelled = ensure_eval(frame.where(F.col(LABEL).isNotNull()), "split", LABEL, ["region"])
+    # one copy for the concurrent per-class fits instead of one dedup shuffle per fit
+    labelled = cut_lineage(ensure_eval(frame.where(F.col(LABEL).isNotNull()), "split", LABEL, ["region"]))
     classes = class_list(labelled)
     fit_rows = (labelled.where(F.col("split").isin("train", "eval"))
                 .withColumn("_is_eval", F.col("split") == "eval"))
@@ -246,7 +247,8 @@ def write_trials(spark: SparkSession, trials: list[dict], out: str) -> DataFrame
 def hyperparameter_search_job(spark: SparkSession, data_dir: str, n_trials: int = 2) -> DataFrame:
     """Seeded two-trial search with contig-grouped folds; writes the trial table and best settings."""
     frame, _ = model_frame(spark, data_dir)
-    rows = frame.where((F.col("split") == "train") & F.col(LABEL).isNotNull())
+    # every (trial, fold) fit reads these rows: write them once
+    rows = cut_lineage(frame.where((F.col("split") == "train") & F.col(LABEL).isNotNull()))
     return write_trials(spark, search_trials(rows, n_trials), output_dir(spark, "hyperparameter_search"))
 
 
