@@ -7,10 +7,14 @@ for early stopping) and the test split chr9. Features are the region table's
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 import os
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
 
 import numpy as np
 from pyspark.ml.feature import PCA, StandardScaler
@@ -29,7 +33,7 @@ from tessera.plans.attribution import TILE_SIZE, TOP_K
 from tessera.plans.evaluation import nest_metrics, write_json_document
 from tessera.plans.tables import TARGET, distinct_regions
 from tessera.session import cut_lineage, output_dir, work_dir
-from tessera.sources.tables import read_table, write_table
+from tessera.sources.tables import complete_attempt, read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -56,16 +60,28 @@ def class_list(frame: DataFrame) -> list[str]:
 def fit_state_model(spark: SparkSession, data_dir: str, settings: model.TreeSettings = DEFAULT):
     """(classifier, labelled rows with their splits, all rows, feature names).
 
+    The fitted model is kept in the work folder's model cache, so the jobs that
+    need the same classifier (fit, predict, attribution) fit it once.
+
     The eval split (early stopping, scoring) is chr8, or a seeded stratified 20 %
     of the train rows when chr8 has no labelled row.
     """
     frame, feats = model_frame(spark, data_dir)
     # one copy for the concurrent per-class fits instead of one dedup shuffle per fit
     labelled = cut_lineage(ensure_eval(frame.where(F.col(LABEL).isNotNull()), "split", LABEL, ["region"]))
+    # a model fitted earlier on the same input files with the same settings is reloaded, not refitted;
+    # each fit saves into a new attempt folder, so nothing written before is overwritten
+    files = sorted(read_table(spark, data_dir, "region_table").inputFiles())
+    key = hashlib.sha1(json.dumps([os.path.abspath(data_dir), files, asdict(settings)]).encode()).hexdigest()[:16]
+    cache = os.path.join(work_dir(spark), "model-cache", f"state-{key}")
+    attempt = complete_attempt(spark, cache, os.path.join("model", "classes"))
+    if attempt is not None:
+        return model.BoostedClassifier.load(os.path.join(attempt, "model")), labelled, frame, feats
     classes = class_list(labelled)
     fit_rows = (labelled.where(F.col("split").isin("train", "eval"))
                 .withColumn("_is_eval", F.col("split") == "eval"))
     clf = model.fit_classifier(fit_rows, LABEL, classes, settings, "_is_eval")
+    clf.save(os.path.join(cache, f"attempt-{uuid.uuid4().hex[:12]}", "model"))
     return clf, labelled, frame, feats
 
 

@@ -334,3 +334,17 @@ def test_end_to_end_regression_branch(spark, sf0001):
     assert got[("attribution", "mean_abs")] == 24
     phi = spark.read.parquet(next(r.path for r in rows if r.artefact == "phi"))
     assert {r.output for r in phi.select("output").distinct().collect()} == {"kx1_signal"}
+
+
+def test_state_model_is_fitted_once(spark, sf0001):
+    from tessera.session import work_dir
+    first, labelled, _, _ = models.fit_state_model(spark, sf0001)
+    second, _, _, _ = models.fit_state_model(spark, sf0001)
+    cache_root = os.path.join(work_dir(spark), "model-cache")
+    caches = [d for d in os.listdir(cache_root)]
+    attempts = [a for d in caches for a in os.listdir(os.path.join(cache_root, d))]
+    assert len(attempts) == len(caches)
+    assert second.classes == first.classes
+    a = {r.region: r.prediction for r in first.probabilities(labelled).collect()}
+    b = {r.region: r.prediction for r in second.probabilities(labelled).collect()}
+    assert a == b
