@@ -25,6 +25,8 @@ def build_session(master: str = "local[*]", app: str = "tessera", shuffle_partit
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # lineage cuts write to the checkpoint folder; remove those files once unreferenced
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
