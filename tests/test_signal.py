@@ -68,3 +68,26 @@ def test_range_join_plan_has_no_nested_loop(spark, sf001):
     df = signal.coverage_tile_means_job(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_range_join_without_broadcast_matches_sql(spark, sf001):
+    # the path a tile table above every broadcast bound takes: a shuffled equi-join on (contig, bin)
+    from tessera.operators.rangejoin import tile_means
+    from tessera.sources.tables import read_table
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        runs = read_table(spark, sf001, "coverage_runs")
+        df = tile_means(signal.gene_tiles(spark, sf001), runs, signal.coverage_samples(runs), signal.TILE_KEYS,
+                        broadcast_rows=0).select(*signal.TILE_KEYS, "sample", "mean")
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan and "NestedLoop" not in plan
+        compare_with_sql(df, signal_sql.COVERAGE_TILE_MEANS_SQL, sf001)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
