@@ -348,3 +348,21 @@ def test_state_model_is_fitted_once(spark, sf0001):
     a = {r.region: r.prediction for r in first.probabilities(labelled).collect()}
     b = {r.region: r.prediction for r in second.probabilities(labelled).collect()}
     assert a == b
+
+
+def test_end_to_end_classification_branch(spark, sf001):
+    def few_trees(trial, seed):
+        return replace(models.draw_settings(trial, seed), n_trees=4)
+    rows = models.end_to_end_experiment_job(spark, sf001, n_trials=1, draw=few_trees).collect()
+    got = {(r.stage, r.artefact): r for r in rows}
+    assert got[("fit", "model")].rows == 3
+    assert got[("attribution", "phi")].rows == got[("data", "splits")].rows * 24 * 3
+    assert got[("attribution", "mean_abs")].rows == 24 * 3
+    preds = spark.read.parquet(got[("evaluate", "predictions")].path).collect()
+    for r in preds:
+        ps = [r.state_active_probability, r.state_poised_probability, r.state_silent_probability]
+        assert abs(sum(ps) - 1) < 1e-6
+    # one attribution set per class model, named by output
+    phi = spark.read.parquet(got[("attribution", "phi")].path)
+    assert {r.output for r in phi.select("output").distinct().collect()} == {"state_active", "state_poised",
+                                                                            "state_silent"}
