@@ -157,6 +157,8 @@ def signal_regressor_evaluation_job(spark: SparkSession, data_dir: str) -> DataF
 
 # ------------------------------------------------------------------ search
 
+# boosted-tree search space: tree depth, number of trees, minimum rows per leaf, row and column
+# sampling shares (choices), and the learning-rate range (drawn log-uniformly)
 SPACE = {"max_depth": [3, 4, 5, 6, 8], "n_trees": [300, 600, 1000], "min_leaf_rows": [1, 3, 5, 10],
          "row_share": [0.6, 0.8, 1.0], "column_share": [0.6, 0.8, 1.0], "learning_rate": (0.01, 0.2)}
 
