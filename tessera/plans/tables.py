@@ -112,6 +112,15 @@ def wide_table_model_splits_job(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(out).select("split", "region", "feature", "value", TARGET)
 
 
+def _move_folder(spark: SparkSession, src: str, dst: str) -> None:
+    """Put ``src`` in place of ``dst``; only for folders written earlier in the same job."""
+    jvm = spark._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(dst).getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.delete(jvm.org.apache.hadoop.fs.Path(dst), True)
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)):
+        raise OSError(f"could not move {src} to {dst}")
+
+
 def reload_splits(spark: SparkSession, folder: str, source: DataFrame, target: str, out: str) -> DataFrame:
     """Reload written split tables from ``folder``, repair feature nulls/NaN to 0, and write the
     repaired tables under ``out`` (a new folder of this run; ``folder`` is left as it is).
@@ -143,10 +152,14 @@ def reload_cached_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     source = read_table(spark, data_dir, "region_table").withColumn(
         "split", single_split(F.col("contig"), EVAL_CONTIG, TEST_CONTIG))
     folder = output_dir(spark, "reload_cached_splits")
-    write_table(source, os.path.join(folder, "written"), ["split"])
+    written_splits, repaired = os.path.join(folder, "written"), os.path.join(folder, "repaired")
+    write_table(source, written_splits, ["split"])
     # a restart may find a split written without its target column: it is rebuilt
-    reloaded = reload_splits(spark, os.path.join(folder, "written"), source, TARGET,
-                             os.path.join(folder, "repaired"))
+    reload_splits(spark, written_splits, source, TARGET, repaired)
+    # the repaired tables take the place of the splits this run wrote (both folders are its own)
+    for s in ("train", "eval", "test"):
+        _move_folder(spark, os.path.join(repaired, f"split={s}"), os.path.join(written_splits, f"split={s}"))
+    reloaded = spark.read.parquet(written_splits)
     feats = tables.feature_columns(reloaded.drop("split"), TARGET)
     return tables.to_long(reloaded, ["split", "region"], feats).select("split", "region", "feature", "value")
 
