@@ -171,12 +171,13 @@ def _knn_block(k: int):
 
 
 def smote(df: DataFrame, label_col: str, feature_col: str, key_cols: Sequence[str], seed: int = 42,
-          k_max: int = 5, block_rows: int = 2048) -> DataFrame:
+          k_max: int = 5, block_rows: int = 2048, carry: Sequence[str] = ()) -> DataFrame:
     """Originals kept; each class gains (majority - n) rows x + u (y - x), with x a drawn row of the
     class, y one of x's k nearest other rows of that class and u in [0, 1).
 
     ``feature_col`` is an array of doubles. Adds ``is_synthetic``; synthetic rows
-    carry null keys. k = max(1, min(k_max, smallest class - 1)).
+    carry null keys, and the ``carry`` columns (e.g. a grouping column such as the
+    contig) of their seed row x. k = max(1, min(k_max, smallest class - 1)).
     """
     sizes = _class_sizes(df, label_col)
     target = max(n for _, n in sizes)
@@ -191,12 +192,13 @@ def smote(df: DataFrame, label_col: str, feature_col: str, key_cols: Sequence[st
     k_eff = F.least(F.lit(k), F.col("_n") - 1)
     chosen = picks.withColumn("_rank", index_below(seed, k_eff, "draw", label_col, salt="nn") + 1)
     with_nb = chosen.join(neighbours, [label_col, "_ord", "_rank"])
-    xf = numbered.select(label_col, "_ord", F.col("_f").alias("_x"))
+    xf = numbered.select(label_col, "_ord", F.col("_f").alias("_x"), *carry)
     yf = numbered.select(label_col, F.col("_ord").alias("_nb"), F.col("_f").alias("_y"))
     u = uniform(seed, "draw", label_col, salt="gap")
     synth = (with_nb.join(xf, [label_col, "_ord"]).join(yf, [label_col, "_nb"])
              .withColumn("_u", u)
-             .select(label_col, F.zip_with("_x", "_y", lambda a, b: a + F.col("_u") * (b - a)).alias(feature_col)))
+             .select(label_col, F.zip_with("_x", "_y", lambda a, b: a + F.col("_u") * (b - a)).alias(feature_col),
+                     *carry))
     originals = df.withColumn("is_synthetic", F.lit(False))
     synthetic = synth.withColumn("is_synthetic", F.lit(True))
     for c in originals.columns:
@@ -244,8 +246,10 @@ def _knn_block_keyed(k: int, label_col: str):
 
 
 def balance(df: DataFrame, mode: str, label_col: str, key_cols: Sequence[str], feature_col: str | None = None,
-            seed: int = 42) -> DataFrame:
-    """Dispatch to a balancing mode: none, under, over or smote; anything else fails."""
+            seed: int = 42, carry: Sequence[str] = ()) -> DataFrame:
+    """Dispatch to a balancing mode: none, under, over or smote; anything else fails.
+
+    ``carry`` names columns that SMOTE rows copy from their seed row."""
     if mode not in BALANCE_MODES:
         raise ValueError(f"unknown balancing mode {mode!r}; expected one of {BALANCE_MODES}")
     labelled = df.withColumn(label_col, F.col(label_col).cast("string"))
@@ -257,5 +261,5 @@ def balance(df: DataFrame, mode: str, label_col: str, key_cols: Sequence[str], f
         return oversample(labelled, label_col, key_cols, seed)
     if feature_col is None:
         raise ValueError("smote needs a feature array column")
-    return smote(labelled, label_col, feature_col, key_cols, seed)
+    return smote(labelled, label_col, feature_col, key_cols, seed, carry=carry)
 

@@ -18,14 +18,14 @@ from dataclasses import asdict
 
 import numpy as np
 from pyspark.ml.feature import PCA, StandardScaler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.draws import uniform
 from tessera.functions.guards import collect_bounded
 from tessera.operators import attribution as attr
-from tessera.operators import metrics, model, tables, treeshap
+from tessera.operators import metrics, model, sampling, tables, treeshap
 from tessera.operators.split import grouped_fold_table
 from tessera.operators.tasks import ensure_eval, output_names, resolve_task
 from tessera.plans import evaluation
@@ -337,8 +337,26 @@ def encode_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ whole experiment
 
+def balanced_train_rows(train: DataFrame, mode: str, label_col: str, seed: int = SEED) -> DataFrame:
+    """Train rows balanced by ``mode`` (none, under, over, smote) with the ``features`` vector kept.
+
+    SMOTE rows copy the contig and split of their seed row (so grouped folds can
+    place them) and get a content-derived key in place of the region; copies
+    made by oversampling keep their region, so a copy never lands on the other
+    side of a seeded split from its original.
+    """
+    rows = train.withColumn("_fa", vector_to_array("features")).drop("features")
+    out = sampling.balance(rows, mode, label_col, ["region"], "_fa" if mode == "smote" else None, seed,
+                           carry=["contig", "split"])
+    key = F.coalesce(F.col("region"), F.concat(F.lit("synthetic-"),
+                                               F.xxhash64("_fa", label_col, "contig").cast("string")))
+    return (out.withColumn("region", key).withColumn("features", array_to_vector("_fa"))
+            .drop("_fa", "is_synthetic"))
+
+
 def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int = 2, target: str = LABEL,
-                              draw: Callable[[int, int], model.TreeSettings] = draw_settings) -> DataFrame:
+                              draw: Callable[[int, int], model.TreeSettings] = draw_settings,
+                              class_balance: str = "none") -> DataFrame:
     """One experiment on the region table, every stage written under one output folder.
 
     The task follows the target's type (``resolve_task``): the text label 'state'
@@ -349,7 +367,9 @@ def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int
     train when chr8 is empty) -> ``fit/model``;
     evaluate: test-split predictions with truth and metrics -> ``evaluate``;
     attribution: Tree SHAP for every region, mean |phi| tables -> ``attribution``.
-    Each stage reads the previous stage's written output, so a lost executor
+    ``class_balance`` (none, under, over, smote) rebalances the train split before
+    search and fit (classification only) -> ``balance``; attribution uses the
+    original rows. Each stage reads the previous stage's written output, so a lost executor
     costs at most one stage. Returns one row per written artefact.
     """
     out = output_dir(spark, "end_to_end_experiment")
@@ -372,14 +392,23 @@ def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int
     frame = parquet("data", "splits", frame.select("region", "contig", "split", *dict.fromkeys([LABEL, TARGET, target]),
                                                    "features"), ["split"])
 
-    labelled = frame.where(F.col(target).isNotNull())
-    trials = search_trials(labelled.where(F.col("split") == "train"), n_trials, draw=draw, target=target, task=task)
+    classification = task == "classification"
+    if class_balance != "none" and not classification:
+        raise ValueError("class balancing applies to classification targets only")
+    labelled = ensure_eval(frame.where(F.col(target).isNotNull()), "split", target if classification else None,
+                           ["region"])
+    train = labelled.where(F.col("split") == "train")
+    if class_balance != "none":
+        before = train.groupBy(target).agg(F.count(F.lit(1)).alias("n_input"))
+        train = parquet("balance", "train_rows", balanced_train_rows(train, class_balance, target))
+        parquet("balance", "class_counts", before.join(
+            train.groupBy(target).agg(F.count(F.lit(1)).alias("n_output")), target, "left"))
+    trials = search_trials(train, n_trials, draw=draw, target=target, task=task)
     write_trials(spark, trials, os.path.join(out, "search"))
     artefacts.append(("search", "trials", os.path.join(out, "search", "trials"), len(trials)))
 
-    classification = task == "classification"
-    labelled = ensure_eval(labelled, "split", target if classification else None, ["region"])
-    fit_rows = labelled.where(F.col("split").isin("train", "eval")).withColumn("_is_eval", F.col("split") == "eval")
+    fit_rows = train.unionByName(labelled.where(F.col("split") == "eval")) \
+        .withColumn("_is_eval", F.col("split") == "eval")
     test_rows = labelled.where(F.col("split") == "test")
     scratch = os.path.join(work_dir(spark), "models", os.path.basename(out))
     if classification:
@@ -422,3 +451,8 @@ def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int
     parquet("attribution", "stacked_top", attr.top_with_other(attr.cofactor_mean_abs(per_feature), TOP_K))
     parquet("attribution", "offset_grids", attr.cofactor_offset_grid(phi, TILE_SIZE), ["output"])
     return spark.createDataFrame(artefacts, "stage string, artefact string, path string, rows long")
+
+
+def balanced_experiment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole state experiment with the train split rebalanced by SMOTE before search and fit."""
+    return end_to_end_experiment_job(spark, data_dir, class_balance="smote")

@@ -366,3 +366,20 @@ def test_end_to_end_classification_branch(spark, sf001):
     phi = spark.read.parquet(got[("attribution", "phi")].path)
     assert {r.output for r in phi.select("output").distinct().collect()} == {"state_active", "state_poised",
                                                                             "state_silent"}
+
+
+@pytest.mark.parametrize("mode", ["under", "smote"])
+def test_end_to_end_with_class_balance(spark, sf001, mode):
+    def few_trees(trial, seed):
+        return replace(models.draw_settings(trial, seed), n_trees=4)
+    rows = models.end_to_end_experiment_job(spark, sf001, n_trials=1, draw=few_trees, class_balance=mode).collect()
+    got = {(r.stage, r.artefact): r for r in rows}
+    counts = spark.read.parquet(got[("balance", "class_counts")].path).collect()
+    outs = {r.n_output for r in counts}
+    assert len(outs) == 1  # every class at the same count
+    want = min(r.n_input for r in counts) if mode == "under" else max(r.n_input for r in counts)
+    assert outs == {want}
+    balanced = spark.read.parquet(got[("balance", "train_rows")].path)
+    assert balanced.where("contig IS NULL OR split <> 'train' OR features IS NULL").count() == 0
+    # attribution stays on the original rows
+    assert got[("attribution", "phi")].rows == got[("data", "splits")].rows * 24 * 3
