@@ -22,6 +22,12 @@ def test_encode_labels_matches_sql(spark, sf001):
     compare_with_sql(models.encode_labels_job(spark, sf001), models.ENCODED_LABELS_SQL, sf001)
 
 
+def test_encode_labels_matches_sql_on_odd_rows(spark):
+    from tests.conftest import data_root
+    odd = os.path.join(data_root(), "odd")
+    compare_with_sql(models.encode_labels_job(spark, odd), models.ENCODED_LABELS_SQL, odd)
+
+
 def test_encode_labels_needs_two_classes(spark):
     from tessera.operators.metrics import TooFewClasses, encode_labels
     one = spark.createDataFrame([("a",), ("a",), (None,)], "state string")
