@@ -11,25 +11,27 @@ from tessera.session import cut_lineage
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node, component`` for every node with a link; a component is named after its smallest node.
 
-    Each turn hangs the larger neighbours of a node, then the smaller ones, below its smallest
-    neighbour, until only stars remain. The number of turns grows with the logarithm of the longest
-    path. Minima are combined before the shuffle, so a node with very many links is no hot spot.
+    Every node points to smaller ones. In each turn a link is first moved up to what its target points
+    to, then all targets of a node are hung below the smallest, until only stars remain; the number of
+    turns grows with the logarithm of the longest path. Minima are combined before the shuffle.
     """
-    links = links.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u <> v").distinct()
-    links = cut_lineage(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
-    before = None
+    ends = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u <> v")
+    links, before = cut_lineage(ends.distinct()), None
     while True:
-        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        larger = larger.where("u <> v").distinct()
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(least, "u")
-        links = cut_lineage(smaller.select(F.col("v").alias("u"), F.col("m").alias("v"))
-                            .union(least.select("u", F.col("m").alias("v"))).where("u <> v").distinct())
+        moved = links.join(_smallest(links).withColumnRenamed("u", "v"), "v", "left") \
+            .select("u", F.coalesce("least", "v").alias("v"))
+        hung = moved.join(_smallest(moved), "u")
+        pair = lambda u, v: F.struct(F.col(u).alias("u"), F.col(v).alias("v"))
+        links = cut_lineage(hung.select(F.explode(F.when(F.col("v") == F.col("least"), F.array(pair("u", "least")))
+                                                  .otherwise(F.array(pair("u", "least"), pair("v", "least")))).alias("l"))
+                            .select("l.*").distinct())
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % (1 << 40))).first()
         if state == before:
             break
         before = state
     roots = links.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
+
+
+def _smallest(links: DataFrame) -> DataFrame:
+    return links.groupBy("u").agg(F.min("v").alias("least"))

@@ -125,7 +125,7 @@ def _keep_pairs(pairs: DataFrame, facts: DataFrame, test) -> DataFrame:
 def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs that link: first by parity bits, then by the shingles of the documents left."""
     likely = cut_lineage(_keep_pairs(pairs, sketches.select("id", "n", F.col("bits").alias("value")),
-                                     lambda n, x, m, y: may_link(n, m, differing_bits(x, y))).distinct())
+                                     lambda n, x, m, y: may_link(n, m, differing_bits(x, y))))
     wanted = likely.select(F.col("a").alias("id")).union(likely.select(F.col("b").alias("id"))).distinct()
 
     def prepare():
@@ -145,24 +145,18 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFra
     return cut_lineage(_keep_pairs(likely, shingles, link))
 
 
-def _candidates(buckets: DataFrame, turn: int) -> DataFrame:
-    """Pairs of a bucket's documents in different components: all in small buckets, else with its centres.
+def _with_centres(large: DataFrame, turn: int) -> DataFrame:
+    """Pairs of a large bucket's documents with its centres, where their components differ.
 
-    A centre is the document that meets most others, and one drawn anew each turn.
+    The centres are the document that meets most others and one drawn anew each turn.
     """
-    large = buckets.where(F.col("size") > SMALL_BUCKET)
     centres = large.groupBy("code").agg(
         F.max(F.struct("meets", "id", "component")).alias("busy"),
         F.min(F.struct(F.xxhash64("id", "code", F.lit(turn)).alias("draw"), "id", "component")).alias("drawn"))
     centres = centres.select("code", F.explode(F.array(*(
         F.struct(F.col(c)["id"].alias("centre"), F.col(c)["component"].alias("of")) for c in ("busy", "drawn")))).alias("c"))
-    pairs = large.join(centres.select("code", "c.*"), "code").where("component <> of") \
+    return large.join(centres.select("code", "c.*"), "code").where("component <> of") \
         .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
-    if turn == 0:
-        small = buckets.where(F.col("size") <= SMALL_BUCKET)
-        pairs = pairs.union(small.select("code", F.col("id").alias("a")).join(
-            small.select("code", F.col("id").alias("b")), "code").where("a < b").select("a", "b"))
-    return pairs.distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -189,36 +183,28 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sketched = cut_lineage(map_texts(docs, "id", "text", [
         T.StructField("n", T.LongType()), T.StructField("content", T.BinaryType()),
         T.StructField("codes", T.ArrayType(T.LongType())), T.StructField("bits", T.BinaryType())], prepare))
-    copies = sketched.where("n > 0 AND id IS NOT NULL")
-    firsts = copies.groupBy("content").agg(F.min("id").alias("first"))
     # copies of a set hang below its first document, which alone takes part in the join
-    copies = cut_lineage(copies.select("id", "content").join(firsts, "content").select("id", "first"))
-    sketches = sketched.where("n > 0").join(
-        copies.where("id = first").select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    sketches = cut_lineage(sketches.select("id", "n", "codes", "bits"))
+    sketches = cut_lineage(sketched.where("n > 0 AND id IS NOT NULL").groupBy("content").agg(
+        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "codes", "bits"))))
 
     sized = sketches.select("id", F.explode("codes").alias("code"))
     sizes = sized.groupBy("code").agg(F.count("*").alias("size")).where("size > 1")
     buckets = cut_lineage(sized.join(sizes, "code"))
-    meets = buckets.groupBy("id").agg(F.sum("size").alias("meets"))
-    buckets = buckets.join(meets, "id")
-
-    links = copies.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    near, turn = None, 0
-    placed = buckets.withColumn("component", F.col("id"))
-    while True:
-        found = _verified(_candidates(placed, turn), sketches, docs)
+    large = buckets.where(F.col("size") > SMALL_BUCKET)
+    large = cut_lineage(large.join(large.groupBy("id").agg(F.sum("size").alias("meets")), "id"))
+    small = buckets.where(F.col("size") <= SMALL_BUCKET).select("code", "id")
+    pairs = small.withColumnRenamed("id", "a").join(small.withColumnRenamed("id", "b"), "code").where("a < b").select("a", "b")
+
+    near = _verified(pairs.union(_with_centres(large.withColumn("component", F.col("id")), 0)).distinct(), sketches, docs)
+    components, turn = connected_components(near, "a", "b").withColumnRenamed("node", "id"), 0
+    while not large.isEmpty():
+        turn += 1
+        placed = cut_lineage(large.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
+        found = _verified(_with_centres(placed, turn).distinct(), sketches, docs)
         if found.isEmpty():
             break
-        near = found if near is None else near.union(found)
-        if buckets.where(F.col("size") > SMALL_BUCKET).isEmpty():
-            break
-        components = cut_lineage(connected_components(near, "a", "b"))
-        placed = buckets.where(F.col("size") > SMALL_BUCKET).join(
-            components.withColumnRenamed("node", "id"), "id", "left") \
-            .withColumn("component", F.coalesce("component", "id"))
-        turn += 1
-    components = connected_components(links if near is None else links.union(near), "a", "b")
-    return sketched.select("id", F.col("n").alias("n_shingles")) \
-        .join(components.withColumnRenamed("node", "id"), "id", "left") \
-        .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+        near = near.union(found)
+        components = connected_components(near, "a", "b").withColumnRenamed("node", "id")
+    return sketched.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "content") \
+        .join(sketches.select("content", "id"), "content", "left").join(components, "id", "left") \
+        .select(id_col, "n_shingles", F.coalesce("component", "id", id_col).alias("component_id"))
