@@ -36,14 +36,22 @@ def covered_base_totals(runs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("runs"))
 
 
-def require_library_sizes(sample_sheet: DataFrame, samples: list[str], max_samples: int = 100_000) -> None:
-    """Fail when any of ``samples`` lacks a read total."""
-    missing = collect_bounded(
-        sample_sheet.where(F.col("sample_id").isin(samples) & F.col("total_reads").isNull())
-        .select("sample_id").distinct(), max_samples, "samples without library size")
+def library_sizes(sample_sheet: DataFrame, runs: DataFrame, samples: list[str], max_samples: int = 100_000) -> DataFrame:
+    """``sample_id, total_reads`` of ``samples``; a sample without a read total gets its covered-base total.
+
+    Only the runs of those samples are summed. Fails when a size is missing or not above 0 after that.
+    """
+    sheet = sample_sheet.where(F.col("sample_id").isin(samples)).select("sample_id", "total_reads").distinct()
+    totals = {r.sample_id: r.total_reads for r in collect_bounded(sheet, max_samples, "sample sheet")}
+    without = [s for s in samples if totals.get(s) is None]
+    if without:
+        stand_in = covered_base_totals(runs.where(F.col("sample").isin(without)))
+        totals |= {r["sample"]: r.covered for r in collect_bounded(stand_in, max_samples, "covered totals")}
+    missing = sorted(s for s in samples if not (totals.get(s) or 0) > 0)
     if missing:
-        names = ", ".join(sorted(r.sample_id for r in missing))
-        raise MissingLibrarySize(f"no library size (total_reads) for: {names}")
+        raise MissingLibrarySize(f"no library size (total_reads or coverage) for: {', '.join(missing)}")
+    return sample_sheet.sparkSession.createDataFrame([(s, float(totals[s])) for s in samples],
+                                                     "sample_id string, total_reads double")
 
 
 def rpkm(means: DataFrame, sample_sheet: DataFrame, value_col: str = "mean", out_col: str = "rpkm") -> DataFrame:

@@ -71,13 +71,12 @@ def samples_with_library_size(spark: SparkSession, data_dir: str, runs: DataFram
 
 def rpkm_tiles(spark: SparkSession, data_dir: str, sample_list: list[str], tiles: DataFrame | None = None,
                keys: list[str] | None = None) -> DataFrame:
-    """RPKM of every (tile, sample) for ``sample_list``; fails if one lacks a read total."""
-    sheet = read_table(spark, data_dir, "sample_sheet")
-    normalize.require_library_sizes(sheet, sample_list)
+    """RPKM of every (tile, sample) for ``sample_list``; fails if one has no library size."""
     runs = read_table(spark, data_dir, "coverage_runs")
+    sizes = normalize.library_sizes(read_table(spark, data_dir, "sample_sheet"), runs, sample_list)
     tiles = gene_tiles(spark, data_dir) if tiles is None else tiles
     means = tile_means(tiles, runs, sample_list, keys or TILE_KEYS)
-    return normalize.rpkm(means, sheet, "mean", "rpkm")
+    return normalize.rpkm(means, sizes, "mean", "rpkm")
 
 
 def selected_sample_list(spark: SparkSession, data_dir: str) -> tuple[list[str], list[str]]:

@@ -51,11 +51,21 @@ def test_approx_upper_quartile_within_rank_error(spark, sf001):
         assert min(abs(i - target) for i in ranks) <= 0.001 * n + 1
 
 
-def test_missing_library_size_fails(spark, sf001):
-    with pytest.raises(normalize.MissingLibrarySize):
-        signal.rpkm_signal_job(spark, sf001)
-    with pytest.raises(normalize.MissingLibrarySize):
-        signal.tile_signal_matrix_job(spark, sf001)
+def test_covered_total_stands_in_for_a_missing_read_total(spark):
+    sheet = spark.createDataFrame([("a", 500), ("b", None), ("c", None), ("d", 0)], "sample_id string, total_reads long")
+    runs = spark.createDataFrame([("a", "chr1", 0, 10, 2.0), ("b", "chr1", 0, 10, 2.0), ("b", "chr1", 0, 10, 2.0),
+                                  ("b", "chr2", 5, 6, 4.0)], "sample string, contig string, start long, end long, value double")
+    sizes = normalize.library_sizes(sheet, runs, ["a", "b"]).collect()
+    assert {tuple(r) for r in sizes} == {("a", 500.0), ("b", 24.0)}
+    for sample in ("c", "d"):  # neither reads nor coverage; a total of 0
+        with pytest.raises(normalize.MissingLibrarySize):
+            normalize.library_sizes(sheet, runs, ["a", sample])
+
+
+def test_jobs_that_need_library_sizes_run(spark, sf001):
+    assert signal.rpkm_signal_job(spark, sf001).where("rpkm IS NULL OR rpkm < 0").isEmpty()
+    matrix = signal.tile_signal_matrix_job(spark, sf001)
+    assert not matrix.isEmpty() and matrix.where("value IS NULL OR value < 0 OR value > 1").isEmpty()
 
 
 def test_bounded_profile_laws(spark, sf001):
