@@ -44,16 +44,24 @@ def overlap_pairs(tiles: DataFrame, runs: DataFrame, bin_width: int = 1000,
     t = _with_bins(t.where(F.col("t_end") > F.col("t_start")), bin_width, "t_")
     r = runs.select(F.col("contig").alias("r_contig"), F.col("sample"), F.col("start").alias("r_start"),
                     F.col("end").alias("r_end"), F.col("value"))
-    r = _with_bins(r.where(F.col("r_end") > F.col("r_start")), bin_width, "r_")
+    r = _with_bins(r.where(F.col("r_end") > F.col("r_start")), bin_width, "r_").withColumnRenamed("bin", "r_bin")
     t = broadcast_if_small(t, broadcast_rows)
-    joined = r.join(t, (r["r_contig"] == t["contig"]) & (r["bin"] == t["bin"]))
+    joined = r.join(t, (F.col("r_contig") == F.col("contig")) & (F.col("r_bin") == F.col("bin")))
     overlap = F.least("t_end", "r_end") - F.greatest("t_start", "r_start")
     first_shared = F.greatest(F.col("t_bin0"), F.col("r_bin0"))
-    return (joined.where((overlap > 0) & (r["bin"] == first_shared))
-            .select(*[t[c] for c in tiles.columns], "sample", F.col("r_start").alias("run_start"),
+    return (joined.where((overlap > 0) & (F.col("r_bin") == first_shared))
+            .select(*tiles.columns, "sample", F.col("r_start").alias("run_start"),
                     "value", overlap.alias("overlap")))
 
 
+def near_tiles(runs: DataFrame, tiles: DataFrame, bin_width: int, broadcast_rows: int) -> DataFrame:
+    """Runs that share a genome bin with a tile, once per shared bin."""
+    touched = _with_bins(tiles.where(F.col("end") > F.col("start")).select("contig", "start", "end"), bin_width, "") \
+        .select("contig", "bin").distinct()
+    return _with_bins(runs, bin_width, "").join(broadcast_if_small(touched, broadcast_rows), ["contig", "bin"], "left_semi") \
+        .select(*runs.columns)
+
+
 def tile_sample_grid(tiles: DataFrame, samples: list[str]) -> DataFrame:
     """Every tile paired with every sample of a small, collected sample list."""
     return tiles.withColumn("sample", F.explode(F.array(*[F.lit(s) for s in samples])))
@@ -70,10 +78,10 @@ def tile_means(tiles: DataFrame, runs: DataFrame, samples: list[str], tile_keys:
     """
     clean = runs.select("sample", "contig", "start", "end",
                         F.nanvl(F.col("value"), F.lit(0.0)).alias("value"))
-    # runs of one sample and contig that share a start are exact copies: keep one before
-    # the join, so the dedup shuffles the runs once instead of every (tile, run) pair
-    clean = (clean.where(F.col("sample").isin(samples) & (F.col("value") != 0))
-             .dropDuplicates(["sample", "contig", "start"]))
+    clean = clean.where(F.col("sample").isin(samples) & (F.col("value") != 0) & (F.col("end") > F.col("start")))
+    # runs far from every tile go first; runs of one sample and contig that share a start are exact
+    # copies, of which one is kept before the join, so (tile, run) pairs need no dedup
+    clean = near_tiles(clean, tiles, bin_width, broadcast_rows).dropDuplicates(["sample", "contig", "start"])
     keyed = tiles.select(*tile_keys, "start", "end", (F.col("end") - F.col("start")).alias("_len"))
     pairs = overlap_pairs(keyed, clean, bin_width, broadcast_rows)
     contribution = F.col("value") * F.col("overlap") / F.col("_len")
