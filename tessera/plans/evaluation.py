@@ -150,10 +150,8 @@ def auc_table(df: DataFrame, true_col: str = "state_true", prob_cols: dict[str,
     pts = cut_lineage(roc.roc_points(both, "positive", "score", ["_pooled", "class"]))
     areas = roc.auc(pts, ["_pooled", "class"])
     per_class = areas.where(~F.col("_pooled")).select("class", "auc")
-    n_valid = per_class.count()
-    if n_valid == 2:
-        positive = sorted(r[0] for r in per_class.select("class").collect())[1]
-        return per_class.where(F.col("class") == positive)
+    if len(prob_cols) == 2:
+        return per_class.where(F.col("class") == max(prob_cols))
     micro = areas.where(F.col("_pooled")).select(F.lit("micro").alias("class"), "auc")
     # every point of the macro curve carries the same area; keep it once
     macro = roc.macro_curve(pts.where(~F.col("_pooled")).drop("_pooled")) \
