@@ -10,7 +10,6 @@ model-ready feature tables and judges models trained on them:
   metrics, ROC curves, attribution tables, pyspark.ml model fitting).
 * ``plans``     - complete jobs over a folder of Parquet tables, each a function of
   ``(spark, data_dir)`` that returns a DataFrame and writes its stage outputs.
-* ``streaming`` - intentionally empty: all inputs are bounded tables (see its docstring).
 """
 
 __version__ = "0.1.0"

@@ -21,13 +21,14 @@ from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.draws import uniform
 from tessera.functions.guards import collect_bounded
 from tessera.operators import attribution as attr
 from tessera.operators import metrics, model, sampling, tables, treeshap
+from tessera.operators.sampling import ensure_eval
 from tessera.operators.split import grouped_fold_table
-from tessera.operators.tasks import ensure_eval, output_names, resolve_task
 from tessera.plans import evaluation
 from tessera.plans.attribution import TILE_SIZE, TOP_K
 from tessera.plans.evaluation import nest_metrics, write_json_document
@@ -85,11 +86,10 @@ def fit_state_model(spark: SparkSession, data_dir: str, settings: model.TreeSett
     return clf, labelled, frame, feats
 
 
-def class_ensembles(spark: SparkSession, clf: model.BoostedClassifier, scratch: str) -> dict:
+def class_ensembles(spark: SparkSession, clf: model.BoostedClassifier, scratch: str, target: str = LABEL) -> dict:
     """Tree tables of each per-class model, keyed by output name ('state_<class>')."""
-    names = output_names(LABEL, len(clf.models), clf.classes)
-    return {name: treeshap.ensemble_leaves(spark, m, os.path.join(scratch, f"output_{i}"))
-            for i, (name, m) in enumerate(zip(names, clf.models))}
+    return {f"{target}_{c}": treeshap.ensemble_leaves(spark, m, os.path.join(scratch, f"output_{i}"))
+            for i, (c, m) in enumerate(zip(clf.scored_classes, clf.models))}
 
 
 def fit_state_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,7 +359,7 @@ def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int
                               class_balance: str = "none") -> DataFrame:
     """One experiment on the region table, every stage written under one output folder.
 
-    The task follows the target's type (``resolve_task``): the text label 'state'
+    The task follows the target's type: the text label 'state'
     is classification, a numeric target such as 'kx1_signal' regression.
     data: distinct regions, feature vector, contig hold-out split -> ``data/splits``;
     search: seeded trials over grouped contig folds (macro F1 or R2) -> ``search``;
@@ -388,11 +388,10 @@ def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int
         artefacts.append((stage, name, path, spark.read.option("header", True).csv(path).count()))
 
     frame, feats = model_frame(spark, data_dir)
-    task = resolve_task(frame, [target])
+    classification = isinstance(frame.schema[target].dataType, (T.StringType, T.BooleanType))
     frame = parquet("data", "splits", frame.select("region", "contig", "split", *dict.fromkeys([LABEL, TARGET, target]),
                                                    "features"), ["split"])
 
-    classification = task == "classification"
     if class_balance != "none" and not classification:
         raise ValueError("class balancing applies to classification targets only")
     labelled = ensure_eval(frame.where(F.col(target).isNotNull()), "split", target if classification else None,
@@ -403,7 +402,8 @@ def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int
         train = parquet("balance", "train_rows", balanced_train_rows(train, class_balance, target))
         parquet("balance", "class_counts", before.join(
             train.groupBy(target).agg(F.count(F.lit(1)).alias("n_output")), target, "left"))
-    trials = search_trials(train, n_trials, draw=draw, target=target, task=task)
+    trials = search_trials(train, n_trials, draw=draw, target=target,
+                           task="classification" if classification else "regression")
     write_trials(spark, trials, os.path.join(out, "search"))
     artefacts.append(("search", "trials", os.path.join(out, "search", "trials"), len(trials)))
 
@@ -429,9 +429,7 @@ def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int
         csv("evaluate", "classification_report", metrics.classification_report(conf))
         csv("evaluate", "confusion_matrix", conf)
         csv("evaluate", "roc_auc", evaluation.auc_table(preds, f"{target}_true", prob_cols))
-        names = output_names(target, len(clf.models), classes)
-        ensembles = {name: treeshap.ensemble_leaves(spark, m, os.path.join(scratch, f"output_{i}"))
-                     for i, (name, m) in enumerate(zip(names, clf.models))}
+        ensembles = class_ensembles(spark, clf, scratch, target)
     else:
         reg = model.fit_regressor(fit_rows, target, best_settings(trials), "_is_eval")
         reg.write().overwrite().save(os.path.join(out, "fit", "model"))
@@ -442,8 +440,7 @@ def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int
         table = parquet("evaluate", "metrics_table", table)
         write_json_document(spark, nest_metrics([(r.scope, r.metric, r.value) for r in table.collect()]),
                             os.path.join(out, "evaluate", "metrics.json"))
-        name = output_names(target, 1)[0]
-        ensembles = {name: treeshap.ensemble_leaves(spark, reg, os.path.join(scratch, "output_0"))}
+        ensembles = {target: treeshap.ensemble_leaves(spark, reg, os.path.join(scratch, "output_0"))}
 
     rows = frame.select("region", vector_to_array("features").alias("features"))
     phi = parquet("attribution", "phi", treeshap.tree_attributions(rows, "region", "features", feats, ensembles))

@@ -274,37 +274,8 @@ def _latest_output(spark, job):
     return max(runs, key=os.path.getmtime)
 
 
-def test_resolve_task(spark):
-    from tessera.operators.tasks import resolve_task
-    df = spark.createDataFrame([(1.0, "a", True, 2)], "y double, label string, flag boolean, n int")
-    assert resolve_task(df, ["y"]) == "regression"
-    assert resolve_task(df, ["n"]) == "regression"
-    assert resolve_task(df, ["label"]) == "classification"
-    assert resolve_task(df, ["flag"]) == "classification"
-    assert resolve_task(df, ["label", "y"]) == "regression"
-    assert resolve_task(df, ["y"], "classification") == "classification"
-    with pytest.raises(ValueError):
-        resolve_task(df, ["y"], "ranking")
-
-
-def test_output_names():
-    from tessera.operators.tasks import output_names
-    assert output_names("label", 3, ["cold", "hot", "warm"]) == ["label_cold", "label_hot", "label_warm"]
-    assert output_names("label", 1, ["cold", "hot"]) == ["label_hot"]
-    assert output_names("label", 1) == ["label"]
-    assert output_names("label", 4) == [f"label_output_{i}" for i in range(4)]
-    with pytest.raises(ValueError):
-        output_names("label", 0)
-
-
-def test_centre_features():
-    from tessera.operators.tasks import centre_features
-    assert centre_features(["ChIP_A_-100", "ChIP_A_0", "ChIP_B_-100", "ChIP_B_0"]) == ["ChIP_A_0", "ChIP_B_0"]
-    assert centre_features(["a_100", "b"]) == ["a_100", "b"]
-
-
 def test_ensure_eval_carves_from_train(spark):
-    from tessera.operators.tasks import ensure_eval
+    from tessera.operators.sampling import ensure_eval
     rows = [(f"r{i}", "train", "a" if i % 2 else "b") for i in range(20)] + [("t0", "test", "a")]
     df = spark.createDataFrame(rows, "region string, split string, label string")
     out = ensure_eval(df, "split", "label", ["region"]).collect()
