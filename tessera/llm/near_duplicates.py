@@ -145,17 +145,16 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFra
     return cut_lineage(_keep_pairs(likely, shingles, link))
 
 
-def _with_centres(large: DataFrame, turn: int) -> DataFrame:
-    """Pairs of a large bucket's documents with its centres, where their components differ.
+def _with_centres(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs of a large bucket's documents with its centre, where their components differ.
 
-    The centres are the document that meets most others and one drawn anew each turn.
+    The centre is first the document that meets most others, then one drawn anew each turn.
     """
-    centres = large.groupBy("code").agg(
-        F.max(F.struct("meets", "id", "component")).alias("busy"),
-        F.min(F.struct(F.xxhash64("id", "code", F.lit(turn)).alias("draw"), "id", "component")).alias("drawn"))
-    centres = centres.select("code", F.explode(F.array(*(
-        F.struct(F.col(c)["id"].alias("centre"), F.col(c)["component"].alias("of")) for c in ("busy", "drawn")))).alias("c"))
-    return large.join(centres.select("code", "c.*"), "code").where("component <> of") \
+    large = members.select("id", "component", "meets", F.explode("codes").alias("code"))
+    rank = -F.col("meets") if turn == 0 else F.xxhash64("id", "code", F.lit(turn))
+    centres = large.groupBy("code").agg(F.min(F.struct(rank.alias("rank"), "id", "component")).alias("c")) \
+        .select("code", F.col("c.id").alias("centre"), F.col("c.component").alias("of"))
+    return large.join(centres, "code").where("component <> of") \
         .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
 
 
@@ -190,16 +189,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sized = sketches.select("id", F.explode("codes").alias("code"))
     sizes = sized.groupBy("code").agg(F.count("*").alias("size")).where("size > 1")
     buckets = cut_lineage(sized.join(sizes, "code"))
-    large = buckets.where(F.col("size") > SMALL_BUCKET)
-    large = cut_lineage(large.join(large.groupBy("id").agg(F.sum("size").alias("meets")), "id"))
+    members = cut_lineage(buckets.where(F.col("size") > SMALL_BUCKET).groupBy("id").agg(
+        F.sum("size").alias("meets"), F.collect_list("code").alias("codes")))
     small = buckets.where(F.col("size") <= SMALL_BUCKET).select("code", "id")
     pairs = small.withColumnRenamed("id", "a").join(small.withColumnRenamed("id", "b"), "code").where("a < b").select("a", "b")
 
-    near = _verified(pairs.union(_with_centres(large.withColumn("component", F.col("id")), 0)).distinct(), sketches, docs)
+    near = _verified(pairs.union(_with_centres(members.withColumn("component", F.col("id")), 0)).distinct(), sketches, docs)
     components, turn = connected_components(near, "a", "b").withColumnRenamed("node", "id"), 0
-    while not large.isEmpty():
+    while not members.isEmpty():
         turn += 1
-        placed = cut_lineage(large.join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
+        placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         found = _verified(_with_centres(placed, turn).distinct(), sketches, docs)
         if found.isEmpty():
             break
