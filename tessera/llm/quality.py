@@ -106,8 +106,9 @@ def learn_quality(sample: DataFrame, numbers: list[str] | None = None) -> Factor
 
     rows = map_texts(sample, "id", "text", [
         T.StructField("index", T.ArrayType(T.IntegerType())), T.StructField("value", T.ArrayType(T.DoubleType()))],
-        prepare, carry=["label", *numbers]).orderBy("id", "label").select("label", "index", "value").collect()
-    return fit_machine([(r.label, np.array(r["index"]), np.array(r["value"])) for r in rows],
+        prepare, carry=["label", *numbers]).orderBy("id", "label").select("label", "index", "value").toArrow()
+    examples = zip(rows["label"].to_pylist(), *(map(lambda v: v.values.to_numpy(), rows[c]) for c in ("index", "value")))
+    return fit_machine(list(examples),
                        WORD_BUCKETS + STATISTICS + len(numbers))
 
 

@@ -28,22 +28,24 @@ REPORTING = {"said", "says", "wrote", "called", "quoted", "quote", "dit", "écri
 PRIOR = np.array([-4.0, 7.0, 2.0, 6.0, 1.0])
 
 
-def mine_lexicon(toxic: list[set[str]], clean: list[set[str]], min_docs: int = 5, min_share: float = 0.03,
+def mine_lexicon(toxic: list[set[str]], clean: dict[str, int], n_clean: int, min_docs: int = 5, min_share: float = 0.03,
                  lift: float = 15.0) -> dict[str, bool]:
     """Terms of toxic documents that clean ones lack, each with whether it is an open-ended stem.
 
+    ``toxic`` holds the words of each toxic document, ``clean`` how many of the ``n_clean`` others hold a word.
+
     A stem grows as long as one longer form keeps nine tenths of its documents. ``min_share`` of the toxic
     documents must hold a term, which leaves out words that only a group of copies repeats.
     """
     whole = Counter(w for words in toxic for w in words)
     stems = Counter(s for words in toxic for s in {w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n})
     against = Counter()
-    for word, n in Counter(w for words in clean for w in words).items():
+    for word, n in clean.items():
         for size in STEM_LENGTHS:
             if len(word) >= size and word[:size] in stems:
                 against[word[:size]] += n
     least = max(min_docs, min_share * len(toxic))
-    odds = lambda s: (stems[s] + 0.5) / (len(toxic) + 1) / ((against[s] + 0.5) / (len(clean) + 1))
+    odds = lambda s: (stems[s] + 0.5) / (len(toxic) + 1) / ((against[s] + 0.5) / (n_clean + 1))
     longer: dict[str, list[str]] = {}
     for stem, n in stems.items():
         if n >= least:
@@ -177,11 +179,13 @@ def _evidence(kinds: list[int]) -> np.ndarray:
 def learn_toxicity(sample: DataFrame) -> ToxicityModel:
     """Learn lexicon and weights from a bounded sample of ``id, label, text``.
 
-    The driver gets the sample's distinct words and its counts of hits, not its texts.
+    The driver gets the words of the sample's toxic documents, and counts of the other words and of hits.
     """
-    words = sample.select("label", F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words")).collect()
-    toxic, clean = ([set(r.words) - {""} for r in words if r.label == y] for y in (1, 0))
-    lexicon = mine_lexicon(toxic, clean)
+    words = sample.select("label", F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words"))
+    toxic = [set(r.words) - {""} for r in words.where("label = 1").collect()]
+    clean = words.where("label = 0")
+    counts = clean.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n")).toArrow()
+    lexicon = mine_lexicon(toxic, dict(zip(counts["word"].to_pylist(), counts["n"].to_pylist())), clean.count())
     shared = sample.sparkSession.sparkContext.broadcast(lexicon)
 
     def prepare():
