@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.rank import average_ranks
+from tessera.operators.rank import value_ranks
+from tessera.session import cut_lineage
 
 EPS = 2.220446049250313e-16
 
@@ -28,19 +29,16 @@ def regression_scores(pairs: DataFrame, y: str, p: str, group_cols: Sequence[str
     """n, MSE, MAE and R2 per group over rows where both y and p are non-null.
 
     R2 = 1 - SSE/SST; with SST = 0 it is 1 when SSE = 0, else 0. Sums come from
-    one aggregation pass (SST from the sum of squares and the sum).
+    one aggregation pass.
     """
     ok = pairs.where(F.col(y).isNotNull() & F.col(p).isNotNull())
     err = F.col(y) - F.col(p)
     agg = ok.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"),
-        F.sum(err * err).alias("_sse"), F.avg(F.col(y)).alias("_mean"))
-    sst = (ok.join(agg.select(*group_cols, "_mean"), list(group_cols))
-           .groupBy(*group_cols).agg(F.sum((F.col(y) - F.col("_mean")) ** 2).alias("_sst")))
-    out = agg.join(sst, list(group_cols))
+        F.sum(err * err).alias("_sse"), (F.var_pop(y) * F.count(F.lit(1))).alias("_sst"))
     r2 = (F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst"))
           .when(F.col("_sse") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
-    return out.select(*group_cols, "n", "mse", "mae", r2.alias("r2"))
+    return agg.select(*group_cols, "n", "mse", "mae", r2.alias("r2"))
 
 
 def spearman(pairs: DataFrame, y: str, p: str, group_cols: Sequence[str] = ("scope",)) -> DataFrame:
@@ -49,9 +47,11 @@ def spearman(pairs: DataFrame, y: str, p: str, group_cols: Sequence[str] = ("sco
     Ranks come from the distributed prefix sums in ``rank``, not from a single
     ordered window.
     """
-    ok = pairs.where(F.col(y).isNotNull() & F.col(p).isNotNull()).select(*group_cols, y, p)
+    ok = cut_lineage(pairs.where(F.col(y).isNotNull() & F.col(p).isNotNull()).select(*group_cols, y, p))
     # ranks are joined back by (group, value), so no row identifier is needed
-    both = average_ranks(average_ranks(ok, group_cols, y, "_ry"), group_cols, p, "_rp")
+    ranks = value_ranks(ok, group_cols, p).withColumnRenamed("rank", "_rp")
+    both = ok.join(value_ranks(ok, group_cols, y).withColumnRenamed("rank", "_ry"), [*group_cols, y]) \
+        .join(ranks, [*group_cols, p])
     agg = both.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.corr("_ry", "_rp").alias("_rho"),
                                         F.stddev_pop("_ry").alias("_sy"), F.stddev_pop("_rp").alias("_sp"))
     rho = F.when((F.col("_n") >= 2) & (F.col("_sy") > 0) & (F.col("_sp") > 0), F.col("_rho"))

@@ -1,12 +1,12 @@
 """Ordered statistics without funnelling a large group through one task.
 
 A window ``ORDER BY`` over a whole table (or over a hot group such as a
-majority class) runs in a single task. ``prefix_sums`` instead cuts the order
-key into value slices at approximate quantiles, runs the cumulative sum inside
-each (group, slice) in parallel, and adds the total of all earlier slices of
-the same group, taken from a small per-slice table. Slices are a pure function
-of the row's value, so recomputation after a lost executor gives the same
-answer.
+majority class) runs in a single task. Here the rows are first dealt into
+slices by a range shuffle on (group, order key) and written once. The window
+runs inside each (group, slice) in parallel, and what earlier slices of the
+same group add comes from a table with one row per group and slice. Slices
+follow the size of the data, so a small table has one, and a large group has
+many.
 """
 
 from __future__ import annotations
@@ -17,86 +17,55 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.guards import broadcast_if_small
-from tessera.session import cut_lineage, shuffle_partitions
-
-MAX_OFFSET_ROWS = 2_000_000
-# rows up to which one ordered window per group is cheaper than slicing (a few hundred MB sorted)
-SINGLE_TASK_ROWS = 5_000_000
-# distinct values per group up to which an exact in-memory percentile is used
-IN_MEMORY_DISTINCT = 2_000_000
+from tessera.session import cut_lineage
+
+RUNNING = {"sum": (F.sum, lambda a, b: a + F.coalesce(b, F.lit(0))), "max": (F.max, F.greatest), "min": (F.min, F.least)}
+
+
+def _running(df: DataFrame, group_cols: Sequence[str], order: list[Column], specs: dict[str, tuple[str, str]],
+             inclusive: bool, n_slices: int | None) -> DataFrame:
+    """``df`` with the running value of each spec ``output: (input, 'sum' | 'max' | 'min')``."""
+    groups = list(group_cols)
+    keys = [*map(F.col, groups), *order]
+    # without a number of its own, adaptive execution merges slices up to the advised partition size
+    dealt = df.repartitionByRange(n_slices, *keys) if n_slices else df.repartitionByRange(*keys)
+    sliced = cut_lineage(dealt.withColumn("_slice", F.spark_partition_id()))
+    inside = Window.partitionBy(*groups, "_slice").orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+    local = sliced.select("*", *[RUNNING[fn][0](c).over(inside).alias(f"_in_{o}") for o, (c, fn) in specs.items()])
+    totals = sliced.groupBy(*groups, "_slice").agg(*[RUNNING[fn][0](c).alias(f"_all_{o}")
+                                                     for o, (c, fn) in specs.items()])
+    earlier = Window.partitionBy(*groups).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(*groups, "_slice", *[RUNNING[fn][0](f"_all_{o}").over(earlier).alias(f"_before_{o}")
+                                                for o, (c, fn) in specs.items()])
+    return local.join(before, [*groups, "_slice"]).select(*df.columns, *[
+        RUNNING[fn][1](F.col(f"_in_{o}"), F.col(f"_before_{o}")).alias(o) for o, (c, fn) in specs.items()])
 
 
-def _slice_expr(order_col: str, bounds: list[float], ascending: bool) -> Column:
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    idx = F.aggregate(arr, F.lit(0), lambda acc, b: acc + F.when(b < F.col(order_col), 1).otherwise(0))
-    return idx if ascending else F.lit(len(bounds)) - idx
+def _order(order_col: str, ascending: bool) -> Column:
+    return F.col(order_col).asc() if ascending else F.col(order_col).desc()
 
 
 def prefix_sums(df: DataFrame, group_cols: Sequence[str], order_col: str, ascending: bool,
                 sum_cols: Sequence[str], tie_cols: Sequence[str] = (), n_slices: int | None = None,
                 prefix: str = "cum_") -> DataFrame:
     """Running sums of ``sum_cols`` within ``group_cols`` in ``order_col`` order (rows up to and
-    including the current one). ``order_col`` must be numeric and non-null; group
-    values must be non-null. Adds ``{prefix}{c}`` per summed column.
+    including the current one). Group values must be non-null. Adds ``{prefix}{c}`` per summed column.
     """
-    group_cols, sum_cols = list(group_cols), list(sum_cols)
-    slices = n_slices or max(1, shuffle_partitions(df.sparkSession))
-    bounds: list[float] = []
-    if slices > 1:
-        probs = [i / slices for i in range(1, slices)]
-        bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * slices))))
-    sliced = df.withColumn("_slice", _slice_expr(order_col, bounds, ascending))
-    key = F.col(order_col).asc() if ascending else F.col(order_col).desc()
-    w = (Window.partitionBy(*group_cols, "_slice").orderBy(key, *[F.col(t).asc() for t in tie_cols])
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = sliced.select("*", *[F.sum(c).over(w).alias(f"_loc_{c}") for c in sum_cols])
-    totals = sliced.groupBy(*group_cols, "_slice").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
-    by_group = Window.partitionBy(*group_cols) if group_cols else Window
-    before = by_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, "_slice", *[
-        F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols])
-    joined = local.join(broadcast_if_small(offsets, MAX_OFFSET_ROWS), [*group_cols, "_slice"])
-    return joined.select(*df.columns, *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"{prefix}{c}")
-                                        for c in sum_cols])
+    order = [_order(order_col, ascending), *[F.col(t).asc() for t in tie_cols]]
+    return _running(df, group_cols, order, {f"{prefix}{c}": (c, "sum") for c in sum_cols}, True, n_slices)
 
 
 def prefix_extremes(df: DataFrame, group_cols: Sequence[str], order_col: str, ascending: bool,
                     specs: dict[str, tuple[str, str]], inclusive: bool = True,
                     n_slices: int | None = None) -> DataFrame:
-    """Running max or min within ``group_cols`` in ``order_col`` order, sliced like ``prefix_sums``.
+    """Running max or min within ``group_cols`` in ``order_col`` order.
 
     ``specs`` maps an output column to ``(input column, 'max' | 'min')``; nulls
     are skipped. ``inclusive=False`` covers only rows strictly before the current
-    one, which needs ``order_col`` to be unique within a group. Slices are cut at
-    approximate quantiles of ``order_col``, each (group, slice) runs its own
-    window, and the extreme of all earlier slices comes from a small per-slice
-    table, so no group is ordered in one task.
+    one, which needs ``order_col`` to be unique within a group.
     """
-    group_cols = list(group_cols)
-    slices = n_slices or max(1, shuffle_partitions(df.sparkSession))
-    bounds: list[float] = []
-    if slices > 1:
-        probs = [i / slices for i in range(1, slices)]
-        bounds = sorted(set(df.approxQuantile(order_col, probs, 1.0 / (4 * slices))))
-    sliced = df.withColumn("_slice", _slice_expr(order_col, bounds, ascending))
-    key = F.col(order_col).asc() if ascending else F.col(order_col).desc()
-    end = Window.currentRow if inclusive else -1
-    w = Window.partitionBy(*group_cols, "_slice").orderBy(key).rowsBetween(Window.unboundedPreceding, end)
-    fns = {"max": (F.max, F.greatest), "min": (F.min, F.least)}
-    local = sliced.select("*", *[fns[fn][0](c).over(w).alias(f"_loc_{o}") for o, (c, fn) in specs.items()])
-    if not bounds:
-        return local.select(*df.columns, *[F.col(f"_loc_{o}").alias(o) for o in specs])
-    totals = sliced.groupBy(*group_cols, "_slice").agg(*[fns[fn][0](c).alias(f"_tot_{o}")
-                                                          for o, (c, fn) in specs.items()])
-    by_group = Window.partitionBy(*group_cols) if group_cols else Window
-    before = by_group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, "_slice", *[fns[fn][0](f"_tot_{o}").over(before).alias(f"_off_{o}")
-                                                     for o, (c, fn) in specs.items()])
-    joined = local.join(broadcast_if_small(offsets, MAX_OFFSET_ROWS), [*group_cols, "_slice"])
-    return joined.select(*df.columns, *[fns[fn][1](F.col(f"_loc_{o}"), F.col(f"_off_{o}")).alias(o)
-                                        for o, (c, fn) in specs.items()])
+    return _running(df, group_cols, [_order(order_col, ascending)], specs, inclusive, n_slices)
 
 
 def ordinals(df: DataFrame, group_cols: Sequence[str], order_col: str, tie_cols: Sequence[str] = (),
@@ -113,11 +82,10 @@ def value_counts_with_positions(df: DataFrame, group_cols: Sequence[str], value_
     return prefix_sums(counts, group_cols, value_col, True, ["n"], prefix="cum_")
 
 
-def average_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str) -> DataFrame:
-    """Average rank (ties share the mean of their 1-based positions) of ``value_col`` within groups."""
-    ranks = (value_counts_with_positions(df, group_cols, value_col)
-             .select(*group_cols, value_col, (F.col("cum_n") - (F.col("n") - 1) / 2.0).alias(out_col)))
-    return df.join(ranks, [*group_cols, value_col], "left")
+def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """``rank`` of every distinct value within its group: the mean of its rows' 1-based positions."""
+    return value_counts_with_positions(df, group_cols, value_col) \
+        .select(*group_cols, value_col, (F.col("cum_n") - (F.col("n") - 1) / 2.0).alias("rank"))
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> list[float | None]:
@@ -149,8 +117,7 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> li
 
 
 def group_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    wanted: dict[str, tuple[float, bool]], max_groups: int = 1_000_000,
-                    in_memory_limit: int = IN_MEMORY_DISTINCT) -> DataFrame:
+                    wanted: dict[str, tuple[float, bool]], max_groups: int = 1_000_000) -> DataFrame:
     """Exact, linearly interpolated quantiles per group without holding a group in one task.
 
     ``wanted`` maps an output column to ``(prob, positive_only)``; a positive-only
@@ -160,10 +127,7 @@ def group_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     null when the group has no (positive) value. Every group of ``df`` gets a row.
 
     Equal values are collapsed first and the (group, value, count) table is
-    written once. When no group has more than ``in_memory_limit`` distinct
-    values, a frequency-weighted exact ``percentile`` over that table finishes
-    the job (its per-group state is one entry per distinct value). Otherwise
-    cumulative counts come from the sliced ``prefix_sums``, so a group holding
+    written once. Cumulative counts come from ``prefix_sums``, so a group holding
     a large share of all rows is spread over many tasks. Positive values are the top of each group's order,
     so one cumulative count serves both kinds of quantile. Only the rows that
     hold a needed position survive to the final per-group aggregation.
@@ -174,11 +138,6 @@ def group_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     # and the (often costly) input plan must not be recomputed for each
     counted = cut_lineage(df.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_n")))
     counts = counted.where(v.isNotNull())
-    widest = counts.groupBy(*g).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
-    if widest <= in_memory_limit:
-        return counted.groupBy(*g).agg(*[
-            F.percentile(F.when(v > 0, v) if positive_only else v, F.lit(float(prob)), F.col("_n")).alias(name)
-            for name, (prob, positive_only) in wanted.items()])
     cum = prefix_sums(counts, g, value_col, True, ["_n"], prefix="_cum")
     # every group, including one whose values are all null (its quantiles are null)
     totals = counted.groupBy(*g).agg(F.sum(F.when(v.isNotNull(), F.col("_n")).otherwise(0)).alias("_all"),

@@ -1,4 +1,4 @@
-"""Exact per-group quantiles against numpy, on both the in-memory and the sliced path."""
+"""Exact per-group quantiles against numpy, with few and with very many shuffle partitions."""
 
 from __future__ import annotations
 
@@ -37,11 +37,18 @@ def _expected(values, prob, positive_only):
     return float(np.quantile(vals, prob)) if len(vals) else None
 
 
-@pytest.mark.parametrize("in_memory_limit", [0, 1_000_000])
-def test_group_quantiles_match_numpy(spark, in_memory_limit):
+@pytest.fixture(params=["1", "2000"])
+def partitions(spark, request):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_group_quantiles_match_numpy(spark, partitions):
     rows = _rows()
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: r for r in group_quantiles(df, ["g"], "v", WANTED, in_memory_limit=in_memory_limit).collect()}
+    got = {r.g: r for r in group_quantiles(df, ["g"], "v", WANTED).collect()}
     assert set(got) == {g for g, _ in rows}
     for group in got:
         values = [v for g, v in rows if g == group]
@@ -74,9 +81,19 @@ def test_prefix_extremes_match_brute_force(spark, inclusive, ascending):
         assert result[(g, k)] == want, (g, k)
 
 
-def test_macro_curve_sliced_matches_sql(spark, sf001, monkeypatch):
-    from tessera.operators import roc
+@pytest.mark.parametrize("n_slices", [None, 7])
+def test_prefix_sums_match_brute_force(spark, n_slices):
+    from tessera.operators.rank import prefix_sums
+    rng = random.Random(6)
+    # made-up rows with tied order keys, one group much larger than the others
+    rows = [(g, float(rng.randrange(20)), i, rng.randrange(5)) for g, n in [("hot", 400), ("a", 3), ("b", 1)] for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, k double, t int, v int")
+    got = {(r.g, r.k, r.t): r.cum_v for r in prefix_sums(df, ["g"], "k", False, ["v"], ["t"], n_slices).collect()}
+    for g, k, t, _ in rows:
+        assert got[(g, k, t)] == sum(v for gg, kk, tt, v in rows if gg == g and (-kk, tt) <= (-k, t))
+
+
+def test_macro_curve_matches_sql(spark, sf0001, partitions):
     from tessera.plans import evaluation, evaluation_sql
     from tests.conftest import compare_with_sql
-    monkeypatch.setattr(roc, "SINGLE_TASK_ROWS", 0)
-    compare_with_sql(evaluation.roc_macro_job(spark, sf001), evaluation_sql.ROC_MACRO_SQL, sf001)
+    compare_with_sql(evaluation.roc_macro_job(spark, sf0001), evaluation_sql.ROC_MACRO_SQL, sf0001)
