@@ -3,7 +3,8 @@
 Shingles are dealt into blocks by their hash, and a block's code is the XOR of its shingles' hashes.
 One differing shingle changes one block at most, so the number of differing blocks never exceeds the
 symmetric difference of two sets, and similar sets must agree in whole blocks: documents are joined
-on those, per band of set sizes. Parity bits (a shingle flips one bit) bound the difference again
+on those, per band of set sizes. As similar sets agree in several codes, each document leaves out its
+most frequent ones, so a passage that many documents share joins none of them. Parity bits (a shingle flips one bit) bound the difference again
 before the shingles themselves decide.
 """
 
@@ -26,11 +27,13 @@ from tessera.session import cut_lineage
 SHINGLE_WORDS = 5
 #: Two sets link when 100 * intersection >= SIMILARITY * union.
 SIMILARITY = 75
-#: Blocks compared per band. Of sets at the threshold a block agrees with odds of a third or more, so the odds
-#: that none of 48 does are below one in a billion; sets up to about 160 shingles compare all their blocks.
-BLOCKS = 48
-#: Sets up to this size are joined on single shingles.
-SMALL_SET = 64
+#: A band has so many blocks more than the largest difference of linked sets; as many codes can be left out.
+SPARE_BLOCKS = 8
+#: Blocks compared per band. Of linked sets a block agrees with odds of a third or more, so the odds that no more
+#: than ``SPARE_BLOCKS`` of 80 do are below one in a million.
+BLOCKS = 80
+#: Sets up to about this size are joined on single shingles.
+SMALL_SET = 256
 #: Buckets up to this size compare all their pairs, larger ones compare with changing centres.
 SMALL_BUCKET = 24
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63,
@@ -59,28 +62,31 @@ def _band_starts() -> list[int]:
 
 
 BAND_STARTS = _band_starts()
+BANDS = T.ArrayType(T.StructType([T.StructField("codes", T.ArrayType(T.LongType())), T.StructField("spare", T.IntegerType())]))
 
 
-def block_codes(shingles: np.ndarray) -> np.ndarray:
-    """Codes to join on, for the set's own size band and the next."""
+def join_codes(shingles: np.ndarray) -> list[tuple[list[int], int]]:
+    """Lists of codes to join on, each with how many of them may be left out: linked sets share more.
+
+    A small set's codes are its shingles. A large one has block codes for its own size band and the next.
+    """
     own = bisect_right(BAND_STARTS, len(shingles)) - 1
-    codes = []
+    lists = []
     for band in (own, own + 1):
         largest = BAND_STARTS[band + 1] - 1
         if largest <= SMALL_SET:
-            found = shingles
-        else:
-            difference = 2 * largest * (100 - SIMILARITY) // (100 + SIMILARITY)
-            block = ((shingles >> np.uint64(32)) * np.uint64(difference + 1)) >> np.uint64(32)
-            order = np.argsort(block, kind="stable")
-            block = block[order]
-            end = np.searchsorted(block, BLOCKS)
-            if not end:
-                continue
-            first = np.flatnonzero(np.diff(block[:end], prepend=np.uint64(1 << 40)))
-            found = np.bitwise_xor.reduceat(shingles[order][:end], first)
-        codes.append(found * MIX[1] + np.uint64(band))
-    return np.concatenate(codes)
+            lists = [(shingles.view(np.int64).tolist(), (SIMILARITY * len(shingles) + 99) // 100 - 1)]
+            continue
+        n_blocks = 2 * largest * (100 - SIMILARITY) // (100 + SIMILARITY) + 1 + SPARE_BLOCKS
+        block = (((shingles >> np.uint64(32)) * np.uint64(n_blocks)) >> np.uint64(32)).astype(np.int64)
+        compared = block < BLOCKS
+        codes = np.zeros(min(n_blocks, BLOCKS), np.uint64)
+        np.bitwise_xor.at(codes, block[compared], shingles[compared])
+        filled = np.bincount(block[compared], minlength=len(codes)) > 0
+        # empty blocks agree in very many sets, so they are the first to be left out
+        lists.append(((codes[filled] * MIX[1] + np.uint64(band)).view(np.int64).tolist(),
+                      max(0, SPARE_BLOCKS - int((~filled).sum()))))
+    return lists
 
 
 def parity_bits(shingles: np.ndarray) -> bytes:
@@ -145,6 +151,17 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFra
     return cut_lineage(_keep_pairs(likely, shingles, link))
 
 
+def _rare_codes(sketches: DataFrame) -> DataFrame:
+    """``id, code, size`` of the codes that documents share, without each document's most frequent spare ones."""
+    every = sketches.select("id", F.posexplode("bands").alias("band", "b")) \
+        .select("id", "band", "b.spare", F.explode("b.codes").alias("code"))
+    shared = lambda codes: codes.join(codes.groupBy("code").agg(F.count("*").alias("size")).where("size > 1"), "code")
+    by_size = F.sort_array(F.collect_list(F.struct("size", "code")), asc=False)
+    rare = shared(every).groupBy("id", "band", "spare").agg(by_size.alias("codes")) \
+        .select("id", F.explode(F.slice("codes", F.col("spare") + 1, F.size("codes") + 1)).alias("c")).select("id", "c.code")
+    return cut_lineage(shared(cut_lineage(rare)))
+
+
 def _with_centres(members: DataFrame, turn: int) -> DataFrame:
     """Pairs of a large bucket's documents with its centre, where their components differ.
 
@@ -158,13 +175,24 @@ def _with_centres(members: DataFrame, turn: int) -> DataFrame:
         .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
 
 
+def _with_strays(members: DataFrame) -> DataFrame:
+    """The pairs left to compare: documents outside a large bucket's main component with those of other components."""
+    large = members.select("id", "component", F.explode("codes").alias("code"))
+    main = large.groupBy("code", "component").count().groupBy("code") \
+        .agg(F.max(F.struct("count", "component"))["component"].alias("main"))
+    strays = large.join(main, "code").where("component <> main") \
+        .select("code", F.col("id").alias("stray"), F.col("component").alias("of"))
+    return strays.join(large, "code").where("component <> of") \
+        .select(F.least("id", "stray").alias("a"), F.greatest("id", "stray").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, n_shingles, component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable by links. Equal sets are joined once. A null, empty
     or blank text has no shingles and links with nothing; rows that share an id count as one document.
     Buckets of very many documents are compared with their centres, turn after turn, until a turn links
-    nothing new.
+    nothing new; documents still outside a bucket's main component then meet all others there.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
@@ -174,21 +202,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 shingles = shingle_hashes(text)
                 if len(shingles):
                     yield (*key, len(shingles), xxh3_128_digest(shingles.tobytes()),
-                           block_codes(shingles).view(np.int64).tolist(), parity_bits(shingles))
+                           join_codes(shingles), parity_bits(shingles))
                 else:
                     yield *key, 0, None, [], b""
         return work
 
     sketched = cut_lineage(map_texts(docs, "id", "text", [
         T.StructField("n", T.LongType()), T.StructField("content", T.BinaryType()),
-        T.StructField("codes", T.ArrayType(T.LongType())), T.StructField("bits", T.BinaryType())], prepare))
+        T.StructField("bands", BANDS), T.StructField("bits", T.BinaryType())], prepare))
     # copies of a set hang below its first document, which alone takes part in the join
     sketches = cut_lineage(sketched.where("n > 0 AND id IS NOT NULL").groupBy("content").agg(
-        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "codes", "bits"))))
+        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "bands", "bits"))))
 
-    sized = sketches.select("id", F.explode("codes").alias("code"))
-    sizes = sized.groupBy("code").agg(F.count("*").alias("size")).where("size > 1")
-    buckets = cut_lineage(sized.join(sizes, "code"))
+    buckets = _rare_codes(sketches)
     members = cut_lineage(buckets.where(F.col("size") > SMALL_BUCKET).groupBy("id").agg(
         F.sum("size").alias("meets"), F.collect_list("code").alias("codes")))
     small = buckets.where(F.col("size") <= SMALL_BUCKET).select("code", "id")
@@ -196,14 +222,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     near = _verified(pairs.union(_with_centres(members.withColumn("component", F.col("id")), 0)).distinct(), sketches, docs)
     components, turn = connected_components(near, "a", "b").withColumnRenamed("node", "id"), 0
-    while not members.isEmpty():
+    found = members
+    while not found.isEmpty():
         turn += 1
         placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         found = _verified(_with_centres(placed, turn).distinct(), sketches, docs)
         if found.isEmpty():
-            break
-        near = near.union(found)
+            found = _verified(_with_strays(placed).distinct(), sketches, docs)
+            near, last = near.union(found), True
+        else:
+            near, last = near.union(found), False
         components = connected_components(near, "a", "b").withColumnRenamed("node", "id")
+        if last:
+            break
     return sketched.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "content") \
         .join(sketches.select("content", "id"), "content", "left").join(components, "id", "left") \
         .select(id_col, "n_shingles", F.coalesce("component", "id", id_col).alias("component_id"))

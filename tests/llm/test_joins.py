@@ -96,3 +96,22 @@ def test_vectors_equal_brute_force(spark):
 def test_vectors_of_nothing(spark):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert near_duplicate_vectors(empty).collect() == []
+
+
+def test_hot_passage_and_large_buckets_lose_no_link(spark, monkeypatch):
+    """Made-up texts of one template: every code is frequent, links are few and lie far from any centre."""
+    from tessera.llm import near_duplicates as join
+    monkeypatch.setattr(join, "SMALL_BUCKET", 3)
+    draw = random.Random(8)
+    template = [f"t{i}" for i in range(60)]
+    texts = [template[:at] + [f"{n}n{i}" for i in range(draw.randrange(12, 30))] + template[at:]
+             for n in range(40) for at in [draw.randrange(60)]]
+    texts += [t[:-2] + ["z"] for t in texts[:10]] + [[w + str(n % 7) for w in template] for n in range(20)]
+    long = [f"l{i}" for i in range(500)]
+    texts += [[w if draw.random() > 0.02 else f"c{n}" for w in long] for n in range(40)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    sets = {i: shingles(t) for i, t in rows}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    expected = components(sets, links)
+    found = join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == expected
