@@ -36,6 +36,8 @@ BLOCKS = 80
 SMALL_SET = 256
 #: Buckets up to this size compare all their pairs, larger ones compare with changing centres.
 SMALL_BUCKET = 24
+#: Bounds of a tile of sets that are compared at once.
+TILE_SETS, TILE_SHINGLES = 512, 500_000
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63,
                               0x27D4EB2F165667C5)]
 
@@ -128,12 +130,8 @@ def _keep_pairs(pairs: DataFrame, facts: DataFrame, test) -> DataFrame:
     return both.select("a", "b", "n_a", "value_a", "n_b", "value_b").mapInArrow(run, pairs.select("a", "b").schema)
 
 
-def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs that link: first by parity bits, then by the shingles of the documents left."""
-    likely = cut_lineage(_keep_pairs(pairs, sketches.select("id", "n", F.col("bits").alias("value")),
-                                     lambda n, x, m, y: may_link(n, m, differing_bits(x, y))))
-    wanted = likely.select(F.col("a").alias("id")).union(likely.select(F.col("b").alias("id"))).distinct()
-
+def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id, n, value`` of the documents whose id is in ``wanted``; the value holds their shingles."""
     def prepare():
         def work(keys, texts):
             for key, text in zip(keys, texts):
@@ -141,9 +139,16 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFra
                 yield *key, len(shingles), shingles.tobytes()
         return work
 
-    shingles = map_texts(docs.join(broadcast_if_small(wanted, 500_000), "id", "left_semi"), "id", "text", [
+    return map_texts(docs.join(broadcast_if_small(wanted, 500_000), "id", "left_semi"), "id", "text", [
         T.StructField("n", T.LongType()), T.StructField("value", T.BinaryType())], prepare)
 
+
+def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs that link: first by parity bits, then by the shingles of the documents left."""
+    likely = cut_lineage(_keep_pairs(pairs, sketches.select("id", "n", F.col("bits").alias("value")),
+                                     lambda n, x, m, y: may_link(n, m, differing_bits(x, y))))
+    shingles = _shingles(docs, likely.select(F.col("a").alias("id")).union(likely.select(F.col("b").alias("id"))).distinct())
+
     def link(n, x, m, y):
         common = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
         return 100 * common >= SIMILARITY * (n + m - common)
@@ -175,15 +180,85 @@ def _with_centres(members: DataFrame, turn: int) -> DataFrame:
         .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
 
 
-def _with_strays(members: DataFrame) -> DataFrame:
-    """The pairs left to compare: documents outside a large bucket's main component with those of other components."""
+def common_shingles(a: list[np.ndarray], b: list[np.ndarray], width: int = 8192) -> np.ndarray:
+    """Intersection sizes of every set of ``a`` with every set of ``b``, some columns of the incidence at a time."""
+    columns = np.unique(np.concatenate(a))
+
+    def entries(sets):
+        flat, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+        column = np.minimum(np.searchsorted(columns, flat), len(columns) - 1)
+        known = columns[column] == flat
+        order = np.argsort(column[known], kind="stable")
+        return row[known][order], column[known][order]
+
+    sides, common = (entries(a), entries(b)), np.zeros((len(a), len(b)), np.float32)
+    for start in range(0, len(columns), width):
+        parts = []
+        for sets, (row, column) in zip((a, b), sides):
+            first, last = np.searchsorted(column, (start, start + width))
+            part = np.zeros((len(sets), width), np.float32)
+            part[row[first:last], column[first:last] - start] = 1
+            parts.append(part)
+        common += parts[0] @ parts[1].T
+    return common
+
+
+def _tiles(rows: DataFrame, side: str) -> DataFrame:
+    """``rows`` (``id, component, n, value``) in tiles of similar set size, with few documents or shingles each."""
+    id_type = rows.schema["id"].dataType
+    schema = T.StructType([T.StructField(f"{name}_{side}", kind) for name, kind in [
+        ("low", T.LongType()), ("high", T.LongType()), ("ids", T.ArrayType(id_type)), ("components", T.ArrayType(id_type)),
+        ("values", T.ArrayType(T.BinaryType()))]])
+
+    def cut(batches):
+        def tile(part):
+            columns = [[part[0]["n"]], [part[-1]["n"]], *([[r[c] for r in part]] for c in ("id", "component", "value"))]
+            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=schema.names)
+
+        part, size = [], 0
+        for batch in batches:
+            for row in batch.to_pylist():
+                if part and (len(part) == TILE_SETS or size + row["n"] > TILE_SHINGLES):
+                    yield tile(part)
+                    part, size = [], 0
+                part.append(row)
+                size += row["n"]
+        if part:
+            yield tile(part)
+
+    return rows.repartitionByRange("n").sortWithinPartitions("n").mapInArrow(cut, schema)
+
+
+def _stray_links(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links of documents outside a large bucket's main component to other components, one per component and tile.
+
+    Those documents are compared with all members of large buckets, tile by tile, so no pair is written
+    unless it links.
+    """
     large = members.select("id", "component", F.explode("codes").alias("code"))
     main = large.groupBy("code", "component").count().groupBy("code") \
         .agg(F.max(F.struct("count", "component"))["component"].alias("main"))
-    strays = large.join(main, "code").where("component <> main") \
-        .select("code", F.col("id").alias("stray"), F.col("component").alias("of"))
-    return strays.join(large, "code").where("component <> of") \
-        .select(F.least("id", "stray").alias("a"), F.greatest("id", "stray").alias("b"))
+    strays = large.join(main, "code").where("component <> main").select("id").distinct()
+    sets = cut_lineage(_shingles(docs, members.select("id")).dropDuplicates(["id"])
+                       .join(members.select("id", "component"), "id").select("id", "component", "n", "value"))
+    pairs = _tiles(sets.join(strays, "id", "left_semi"), "a").join(
+        _tiles(sets, "b"), (F.col("low_a") * SIMILARITY <= F.col("high_b") * 100) & (F.col("low_b") * SIMILARITY <= F.col("high_a") * 100))
+
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                a, b = ([np.frombuffer(v, np.uint64) for v in row[f"values_{x}"]] for x in "ab")
+                common = common_shingles(a, b)
+                union = np.array([len(x) for x in a])[:, None] + np.array([len(x) for x in b]) - common
+                of_a, of_b = np.array(row["components_a"]), np.array(row["components_b"])
+                found = {(i, of_b[j]): j for i, j in zip(*np.nonzero(
+                    (100 * common >= SIMILARITY * union) & (of_a[:, None] != of_b)))}
+                ends = [(row["ids_a"][i], row["ids_b"][j]) for (i, _), j in found.items()]
+                if ends:
+                    yield pa.RecordBatch.from_arrays([pa.array(map(min, ends)), pa.array(map(max, ends))], names=["a", "b"])
+
+    id_type = docs.schema["id"].dataType
+    return cut_lineage(pairs.mapInArrow(run, T.StructType([T.StructField("a", id_type), T.StructField("b", id_type)])))
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -228,7 +303,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         found = _verified(_with_centres(placed, turn).distinct(), sketches, docs)
         if found.isEmpty():
-            found = _verified(_with_strays(placed).distinct(), sketches, docs)
+            found = _stray_links(placed, docs)
             near, last = near.union(found), True
         else:
             near, last = near.union(found), False
