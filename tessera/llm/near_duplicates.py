@@ -226,7 +226,8 @@ def _tiles(rows: DataFrame, side: str) -> DataFrame:
         if part:
             yield tile(part)
 
-    return rows.repartitionByRange("n").sortWithinPartitions("n").mapInArrow(cut, schema)
+    tiles = rows.repartitionByRange("n").sortWithinPartitions("n").mapInArrow(cut, schema)
+    return cut_lineage(tiles.withColumn(f"tile_{side}", F.monotonically_increasing_id()))
 
 
 def _stray_links(members: DataFrame, docs: DataFrame) -> DataFrame:
@@ -241,8 +242,12 @@ def _stray_links(members: DataFrame, docs: DataFrame) -> DataFrame:
     strays = large.join(main, "code").where("component <> main").select("id").distinct()
     sets = cut_lineage(_shingles(docs, members.select("id")).dropDuplicates(["id"])
                        .join(members.select("id", "component"), "id").select("id", "component", "n", "value"))
-    pairs = _tiles(sets.join(strays, "id", "left_semi"), "a").join(
-        _tiles(sets, "b"), (F.col("low_a") * SIMILARITY <= F.col("high_b") * 100) & (F.col("low_b") * SIMILARITY <= F.col("high_a") * 100))
+    tiles_a, tiles_b = _tiles(sets.join(strays, "id", "left_semi"), "a"), _tiles(sets, "b")
+    # sizes alone decide which tiles meet; their sets follow by tile number
+    meeting = tiles_b.select("tile_b", "low_b", "high_b").join(
+        broadcast_if_small(tiles_a.select("tile_a", "low_a", "high_a"), 100_000),
+        (F.col("low_a") * SIMILARITY <= F.col("high_b") * 100) & (F.col("low_b") * SIMILARITY <= F.col("high_a") * 100))
+    pairs = meeting.select("tile_a", "tile_b").join(tiles_a, "tile_a").join(tiles_b, "tile_b")
 
     def run(batches):
         for batch in batches:
