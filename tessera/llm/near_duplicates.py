@@ -11,6 +11,7 @@ before the shingles themselves decide.
 from __future__ import annotations
 
 from bisect import bisect_right
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from tessera.functions.guards import broadcast_if_small
 from tessera.llm.components import connected_components
 from tessera.llm.texts import map_texts
+from tessera.operators.rank import prefix_sums
 from tessera.session import cut_lineage
 
 SHINGLE_WORDS = 5
@@ -36,8 +38,9 @@ BLOCKS = 80
 SMALL_SET = 256
 #: Buckets up to this size compare all their pairs, larger ones compare with changing centres.
 SMALL_BUCKET = 24
-#: Bounds of a tile of sets that are compared at once.
-TILE_SETS, TILE_SHINGLES = 512, 500_000
+#: Rough bounds of a tile, the unit in which sets travel to be compared, and the sets of it compared at once.
+TILE_SETS, TILE_SHINGLES = 4096, 1_000_000
+BLOCK_SETS = 512
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63,
                               0x27D4EB2F165667C5)]
 
@@ -180,54 +183,64 @@ def _with_centres(members: DataFrame, turn: int) -> DataFrame:
         .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
 
 
-def common_shingles(a: list[np.ndarray], b: list[np.ndarray], width: int = 8192) -> np.ndarray:
-    """Intersection sizes of every set of ``a`` with every set of ``b``, some columns of the incidence at a time."""
-    columns = np.unique(np.concatenate(a))
+def common_shingles(a: list[np.ndarray], b: list[np.ndarray], cells: int = 4_000_000) -> np.ndarray:
+    """Intersection sizes of every set of ``a`` with every set of ``b``.
 
+    A shingle that one set of either side holds adds to one pair; the others go through products of
+    incidence matrices with at most ``cells`` entries.
+    """
     def entries(sets):
         flat, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-        column = np.minimum(np.searchsorted(columns, flat), len(columns) - 1)
-        known = columns[column] == flat
-        order = np.argsort(column[known], kind="stable")
-        return row[known][order], column[known][order]
-
-    sides, common = (entries(a), entries(b)), np.zeros((len(a), len(b)), np.float32)
-    for start in range(0, len(columns), width):
-        parts = []
-        for sets, (row, column) in zip((a, b), sides):
-            first, last = np.searchsorted(column, (start, start + width))
-            part = np.zeros((len(sets), width), np.float32)
-            part[row[first:last], column[first:last] - start] = 1
-            parts.append(part)
-        common += parts[0] @ parts[1].T
+        order = np.argsort(flat, kind="stable")
+        return flat[order], row[order]
+
+    (flat_a, row_a), (flat_b, row_b) = entries(a), entries(b)
+    values_a, first_a, n_a = np.unique(flat_a, return_index=True, return_counts=True)
+    values_b, first_b, n_b = np.unique(flat_b, return_index=True, return_counts=True)
+    _, at_a, at_b = np.intersect1d(values_a, values_b, assume_unique=True, return_indices=True)
+    single = (n_a[at_a] == 1) & (n_b[at_b] == 1)
+    pairs = row_a[first_a[at_a[single]]] * len(b) + row_b[first_b[at_b[single]]]
+    common = np.bincount(pairs, minlength=len(a) * len(b)).reshape(len(a), len(b)).astype(np.float32)
+
+    def incidence(row, first, n, n_sets):
+        part = np.zeros((n_sets, len(n)), np.float32)
+        column = np.repeat(np.arange(len(n)), n)
+        part[row[np.repeat(first - (np.cumsum(n) - n), n) + np.arange(len(column))], column] = 1
+        return part
+
+    at_a, at_b = at_a[~single], at_b[~single]
+    width = max(1, cells // max(len(a), len(b)))
+    for start in range(0, len(at_a), width):
+        i, j = at_a[start:start + width], at_b[start:start + width]
+        common += incidence(row_a, first_a[i], n_a[i], len(a)) @ incidence(row_b, first_b[j], n_b[j], len(b)).T
     return common
 
 
+def links_of_tiles(a: list[np.ndarray], b: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions in ``a`` and ``b`` (both sorted by size) of the sets that link, block by block."""
+    for i in range(0, len(a), BLOCK_SETS):
+        for j in range(0, len(b), BLOCK_SETS):
+            x, y = a[i:i + BLOCK_SETS], b[j:j + BLOCK_SETS]
+            if len(x[0]) * SIMILARITY <= len(y[-1]) * 100 and len(y[0]) * SIMILARITY <= len(x[-1]) * 100:
+                common = common_shingles(x, y)
+                union = np.array([len(s) for s in x])[:, None] + np.array([len(s) for s in y]) - common
+                of_x, of_y = np.nonzero(100 * common >= SIMILARITY * union)
+                yield of_x + i, of_y + j
+
+
 def _tiles(rows: DataFrame, side: str) -> DataFrame:
-    """``rows`` (``id, component, n, value``) in tiles of similar set size, with few documents or shingles each."""
-    id_type = rows.schema["id"].dataType
-    schema = T.StructType([T.StructField(f"{name}_{side}", kind) for name, kind in [
-        ("low", T.LongType()), ("high", T.LongType()), ("ids", T.ArrayType(id_type)), ("components", T.ArrayType(id_type)),
-        ("values", T.ArrayType(T.BinaryType()))]])
-
-    def cut(batches):
-        def tile(part):
-            columns = [[part[0]["n"]], [part[-1]["n"]], *([[r[c] for r in part]] for c in ("id", "component", "value"))]
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=schema.names)
-
-        part, size = [], 0
-        for batch in batches:
-            for row in batch.to_pylist():
-                if part and (len(part) == TILE_SETS or size + row["n"] > TILE_SHINGLES):
-                    yield tile(part)
-                    part, size = [], 0
-                part.append(row)
-                size += row["n"]
-        if part:
-            yield tile(part)
+    """``rows`` (``id, component, n, value``) in tiles of similar set size, each of bounded size.
 
-    tiles = rows.repartitionByRange("n").sortWithinPartitions("n").mapInArrow(cut, schema)
-    return cut_lineage(tiles.withColumn(f"tile_{side}", F.monotonically_increasing_id()))
+    Tiles are cut by running totals over all rows, so their number follows the data, not the partitions.
+    """
+    weighed = rows.select("id", "n", (F.col("n") + TILE_SHINGLES // TILE_SETS).alias("weight"))
+    placed = prefix_sums(weighed, [], "n", True, ["weight"], ["id"]) \
+        .select("id", F.floor(F.col("cum_weight") / TILE_SHINGLES).alias("tile"))
+    members = F.sort_array(F.collect_list(F.struct("n", "id", "component", "value")))
+    return cut_lineage(rows.join(placed, "id").groupBy("tile").agg(members.alias("m")).select(*(
+        column.alias(f"{name}_{side}") for name, column in [
+            ("tile", F.col("tile")), ("low", F.col("m")[0]["n"]), ("high", F.element_at("m", -1)["n"]),
+            ("ids", F.col("m.id")), ("components", F.col("m.component")), ("values", F.col("m.value"))])))
 
 
 def _stray_links(members: DataFrame, docs: DataFrame) -> DataFrame:
@@ -253,11 +266,11 @@ def _stray_links(members: DataFrame, docs: DataFrame) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 a, b = ([np.frombuffer(v, np.uint64) for v in row[f"values_{x}"]] for x in "ab")
-                common = common_shingles(a, b)
-                union = np.array([len(x) for x in a])[:, None] + np.array([len(x) for x in b]) - common
                 of_a, of_b = np.array(row["components_a"]), np.array(row["components_b"])
-                found = {(i, of_b[j]): j for i, j in zip(*np.nonzero(
-                    (100 * common >= SIMILARITY * union) & (of_a[:, None] != of_b)))}
+                found = {}
+                for x, y in links_of_tiles(a, b):
+                    apart = of_a[x] != of_b[y]
+                    found.update(((i, of_b[j]), j) for i, j in zip(x[apart], y[apart]))
                 ends = [(row["ids_a"][i], row["ids_b"][j]) for (i, _), j in found.items()]
                 if ends:
                     yield pa.RecordBatch.from_arrays([pa.array(map(min, ends)), pa.array(map(max, ends))], names=["a", "b"])

@@ -9,7 +9,7 @@ import numpy as np
 
 from tessera.llm.components import connected_components
 from tessera.llm.embedding_dedup import near_duplicate_vectors
-from tessera.llm.near_duplicates import near_duplicates
+from tessera.llm.near_duplicates import common_shingles, links_of_tiles, near_duplicates
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -41,6 +41,20 @@ def test_components_of_paths_stars_and_repeats(spark):
     assert found == components(nodes, links)
 
 
+def test_tiles_compare_every_pair():
+    draw = np.random.default_rng(3)
+    for values in (40, 900, 100_000):  # most shingles shared, some, hardly any
+        sets = [np.unique(draw.integers(0, values, n).astype(np.uint64)) for n in draw.integers(1, 120, 90)]
+        sets = sorted(sets + [x[1:] for x in sets if len(x) > 1], key=len)
+        a, b = sets[::2], sets[1::2]
+        wanted = np.array([[len(np.intersect1d(x, y)) for y in b] for x in a])
+        for cells in (50, 1_000_000):
+            assert (common_shingles(a, b, cells) == wanted).all()
+        linked = {(i, j) for i, x in enumerate(a) for j, y in enumerate(b)
+                  if 100 * wanted[i, j] >= 75 * (len(x) + len(y) - wanted[i, j])}
+        assert linked == {(i, j) for x, y in links_of_tiles(a, b) for i, j in zip(x.tolist(), y.tolist())}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     draw = random.Random(5)
     vocabulary = [f"w{i}" for i in range(400)]
