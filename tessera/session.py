@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -80,9 +81,9 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``tessera`` importable in Python workers before a pandas function runs.
 
-    Local sessions point the workers at the package folder; on a cluster the
-    package is zipped into the shared work folder and added with ``addPyFile``.
-    Runs once per application.
+    Local sessions point the workers at the package folder; on a cluster Spark
+    hands the executors a zip of the package that the driver makes, so the work
+    folder may be in any store. Runs once per application.
     """
     sc = spark.sparkContext
     app = sc.applicationId
@@ -95,8 +96,6 @@ def ship_package(spark: SparkSession) -> None:
         if parent not in current.split(os.pathsep):
             sc.environment["PYTHONPATH"] = os.pathsep.join(p for p in (parent, current) if p)
     else:
-        import shutil
-        base = os.path.join(work_dir(spark), f"tessera-package-{uuid.uuid4().hex[:8]}")
-        archive = shutil.make_archive(base, "zip", root_dir=parent, base_dir="tessera")
-        sc.addPyFile(archive)
+        base = os.path.join(tempfile.mkdtemp(prefix="tessera-"), f"tessera-package-{uuid.uuid4().hex[:8]}")
+        sc.addPyFile(shutil.make_archive(base, "zip", root_dir=parent, base_dir="tessera"))
     _SHIPPED.add(app)
