@@ -24,7 +24,7 @@ MAX_CLASSES = 10_000
 
 
 class TooFewRows(ValueError):
-    """Not enough rows to split."""
+    """Not enough rows to split or to find neighbours among."""
 
 
 def draw_order(df: DataFrame, group_cols: Sequence[str], key_cols: Sequence[str], seed: int,
@@ -178,9 +178,13 @@ def smote(df: DataFrame, label_col: str, feature_col: str, key_cols: Sequence[st
     ``feature_col`` is an array of doubles. Adds ``is_synthetic``; synthetic rows
     carry null keys, and the ``carry`` columns (e.g. a grouping column such as the
     contig) of their seed row x. k = max(1, min(k_max, smallest class - 1)).
+    A class of one row has no neighbour to move towards, so it fails the job if it has to grow.
     """
     sizes = _class_sizes(df, label_col)
     target = max(n for _, n in sizes)
+    alone = [label for label, n in sizes if n == 1 < target]
+    if alone:
+        raise TooFewRows(f"one row only, so no neighbours to synthesise rows from: {alone}")
     k = smote_k(sizes, k_max)
     numbered = draw_order(df, [label_col], key_cols, seed, "_ord", salt="number").withColumn("_f", F.col(feature_col))
     draws = _extra_draws(df, label_col, sizes, target, seed)

@@ -198,18 +198,16 @@ def _fold_score(keyed: DataFrame, target: str, classes: list[str] | None, s: mod
     return macro.value if macro else 0.0
 
 
-def search(rows: DataFrame, folds: DataFrame, classes: list[str] | None, n_trials: int, seed: int = SEED,
+def search(keyed: DataFrame, n_folds: int, classes: list[str] | None, n_trials: int, seed: int = SEED,
            parallelism: int = 3, draw: Callable[[int, int], model.TreeSettings] = draw_settings,
            target: str = LABEL) -> list[dict]:
     """Mean held-out-fold score per trial; the (trial, fold) fits run as concurrent Spark jobs.
 
-    ``draw(trial, seed)`` gives a trial's settings (default: a seeded point of ``SPACE``);
+    ``keyed`` has a ``fold`` from 0 to ``n_folds`` - 1. ``draw(trial, seed)`` gives a trial's settings (default: a seeded point of ``SPACE``);
     ``classes`` None means a regression target scored by R2.
     """
-    fold_ids = sorted({r.fold for r in folds.select("fold").distinct().collect()})
-    keyed = rows.join(F.broadcast(folds.select("contig", "fold")), "contig")
     drawn = [draw(t, seed) for t in range(n_trials)]
-    jobs = [(t, f) for t in range(n_trials) for f in fold_ids]
+    jobs = [(t, f) for t in range(n_trials) for f in range(n_folds)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         scores = list(pool.map(lambda tf: _fold_score(keyed, target, classes, drawn[tf[0]], tf[0], tf[1], seed),
                                jobs))
@@ -221,13 +219,22 @@ def search(rows: DataFrame, folds: DataFrame, classes: list[str] | None, n_trial
     return results
 
 
+def with_folds(rows: DataFrame, max_folds: int = 3, seed: int = SEED) -> tuple[DataFrame, int]:
+    """``rows`` with a ``fold``, and the number of folds: whole contigs, or single rows by a seeded draw
+    where there is one contig."""
+    folds = grouped_fold_table(rows, "contig", max_folds)
+    n_contigs = folds.count()  # one row per contig
+    if n_contigs > 1:
+        return rows.join(F.broadcast(folds.select("contig", "fold")), "contig"), min(max_folds, n_contigs)
+    return rows.withColumn("fold", F.floor(uniform(seed, "region", salt="fold") * max_folds).cast("int")), max_folds
+
+
 def search_trials(rows: DataFrame, n_trials: int = 2, seed: int = SEED,
                   draw: Callable[[int, int], model.TreeSettings] = draw_settings, target: str = LABEL,
                   task: str = "classification") -> list[dict]:
-    """Trial dicts with ``best`` set; falls back to the default settings when rows, classes or
-    contigs are too few. Classification scores macro F1, regression R2."""
-    folds = grouped_fold_table(rows, "contig", 3)
-    n_folds = min(3, folds.count())  # the fold table has one row per contig
+    """Trial dicts with ``best`` set; falls back to the default settings when rows or classes are too
+    few. Classification scores macro F1, regression R2."""
+    keyed, n_folds = with_folds(rows)
     if task == "classification":
         sizes = collect_bounded(rows.groupBy(target).count(), 10_000, "classes")
         n_rows = sum(r["count"] for r in sizes)
@@ -235,12 +242,12 @@ def search_trials(rows: DataFrame, n_trials: int = 2, seed: int = SEED,
         classes = sorted(r[target] for r in sizes)
     else:
         n_rows, too_few_classes, classes = rows.count(), False, None
-    too_few = n_trials <= 0 or too_few_classes or n_rows < max(10, 4 * n_folds) or n_folds < 2
+    too_few = n_trials <= 0 or too_few_classes or n_rows < max(10, 4 * n_folds)
     if too_few:
-        log.warning("search skipped (too few rows, classes or contigs); using default settings")
+        log.warning("search skipped (too few rows or classes); using default settings")
         trials = [{"trial": 0, **{k: getattr(DEFAULT, k) for k in SETTING_NAMES}, "score": 0.0}]
     else:
-        trials = search(rows, folds, classes, n_trials, seed, draw=draw, target=target)
+        trials = search(keyed, n_folds, classes, n_trials, seed, draw=draw, target=target)
     best = max(trials, key=lambda r: (r["score"], -r["trial"]))
     for r in trials:
         r["best"] = r is best

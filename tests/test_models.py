@@ -127,6 +127,15 @@ def test_search_table_laws(spark, sf0001):
     _check_trials(models.search_trials(frame.where("split = 'train' AND state IS NOT NULL"), 2, draw=few_trees))
 
 
+def test_one_contig_gets_folds_of_single_rows(spark):
+    rows = spark.createDataFrame([(f"r{i}", "chr1") for i in range(60)], "region string, contig string")
+    folded, n_folds = models.with_folds(rows)
+    sizes = {r.fold: r["count"] for r in folded.groupBy("fold").count().collect()}
+    assert n_folds == 3 and set(sizes) == {0, 1, 2} and sum(sizes.values()) == 60
+    whole, n_folds = models.with_folds(rows.withColumn("contig", F.concat(F.lit("chr"), F.length("region"))))
+    assert n_folds == 2 and whole.select("contig", "fold").distinct().count() == 2
+
+
 def test_search_falls_back_with_too_few_rows(spark):
     rows = [(f"r{i}", "chr1", "a" if i else "b", float(i)) for i in range(5)]
     df = model.assemble(spark.createDataFrame(rows, "region string, contig string, state string, x double"), ["x"])

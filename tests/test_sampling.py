@@ -107,6 +107,12 @@ def test_grouped_folds_greedy(spark):
     assert got == {"c1": 0, "c2": 1, "c3": 2, "c4": 2, "c5": 1}
 
 
+def test_smote_fails_for_a_class_of_one_row(spark):
+    df = spark.createDataFrame([(i, "a" if i else "b", [float(i)]) for i in range(5)], "key int, label string, f array<double>")
+    with pytest.raises(sampling.TooFewRows, match="'b'"):
+        sampling.smote(df, "label", "f", ["key"])
+
+
 def test_unknown_mode_fails(spark):
     with pytest.raises(ValueError):
         sampling.balance(_labelled(spark, {"a": 2}), "sideways", "label", ["key"])
