@@ -15,12 +15,14 @@ from tessera.session import cut_lineage
 SKETCH_LOG2 = 10
 #: Estimates within this share of the threshold are replaced by exact counts.
 DOUBT = 0.15
+#: Every character that counts as white space around a line, such as the carriage return of "\r\n".
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def line_key(line: Column) -> Column:
-    """Hash of a line without the white space around it; null for a single word or an empty line."""
-    trimmed = F.trim(line)
-    return F.when(trimmed.contains(" "), F.xxhash64(trimmed))
+    """Hash of a line without the white space around it; null for an empty line."""
+    trimmed = F.trim(line, F.lit(WHITE_SPACE))
+    return F.when(trimmed != "", F.xxhash64(trimmed))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -43,8 +45,8 @@ def remove_widespread_lines(docs: DataFrame, min_sites: int = 10, id_col: str =
     """``docs`` without cross-site boilerplate, plus ``removed_lines`` (their number).
 
     A line on ``min_sites`` sites or more stays in one document (the one whose hash is smallest) and
-    goes from all others. Single words and empty lines stay, null texts stay null, a null site counts
-    as one site, and equal rows are treated alike.
+    goes from all others, be it a sentence or a single word. Empty lines stay, null texts stay null, a
+    null site counts as one site, and equal rows are treated alike.
     """
     owner = F.xxhash64(F.col(id_col), F.col(text_col))
     lines = docs.select(owner.alias("owner"), F.xxhash64(site_col).alias("site"),

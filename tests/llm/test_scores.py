@@ -98,12 +98,13 @@ def test_licence_variants(spark):
 
 
 def test_widespread_lines_stay_once(spark):
-    rows = [(i, f"own words {i}\ncommon menu line\nrare line\n\nword", f"s{i % 12}") for i in range(24)]
+    rows = [(i, f"own words {i}\ncommon menu line\nrare line\n\r\n\nword\n全站共用的一行。\r\nlast {i}", f"s{i % 12}") for i in range(24)]
     rows += [(100, None, "s1"), (101, "", None), (102, "common menu line", "s0")]
     rows = [(i, t if i >= 3 or i > 90 else t.replace("rare line", "other line"), s) for i, t, s in rows]
     found = remove_widespread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string"), min_sites=12)
     texts = {r.doc_id: r.text for r in found.collect()}
     assert len(texts) == len(rows) and texts[100] is None and texts[101] == ""
-    assert sum("common menu line" in (t or "") for t in texts.values()) == 1
-    assert all(f"own words {i}" in texts[i] and texts[i].endswith("\n\nword") for i in range(24))
+    for line in ("common menu line", "word", "全站共用的一行。"):
+        assert sum(line in map(str.strip, (t or "").split("\n")) for t in texts.values()) == 1, line
+    assert all(f"own words {i}\n" in texts[i] and "\n\r\n\n" in texts[i] and texts[i].endswith(f"\nlast {i}") for i in range(24))
     assert sum("other line" in (t or "") for t in texts.values()) == 3
