@@ -7,6 +7,9 @@ document, or one paragraph line of it that states a licence by itself.
 
 from __future__ import annotations
 
+import re
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +37,41 @@ KNOWN_LICENCES = [
              "FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, "
              "ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."),
 ]
-COPYRIGHT_LINE = r"^\s*(?:copyright\b|\(c\)|©|all rights reserved\.?\s*$)"
+#: Headings under which the short licences are found, or none.
+TITLES = {
+    "MIT": ["MIT", "MIT License", "The MIT License", "MIT License (MIT)", "The MIT License (MIT)"],
+    "ISC": ["ISC", "ISC License", "The ISC License", "ISC License (ISC)"],
+    "0BSD": ["0BSD", "BSD Zero Clause License", "Zero-Clause BSD"],
+    "BSD-2-Clause": ["BSD License", "The BSD License", "BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD License", "The BSD License", "BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License"],
+    "Zlib": ["zlib License", "The zlib License"],
+}
+#: What follows in longer licences is advice on their use, which many copies leave out.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+#: Lines that name the holder. Wrapped sentences of licences may begin with the same words, and go on as listed.
+COPYRIGHT_LINE = (
+    r"^\s*(?:copyright(?![-\w,.;\"”)]|\s*$|\W+(?:holders?|owners?|ownership|notices?|interests?|licen[cs]es?|laws?|treaty|"
+    r"doctrines|permission|disclaimer|statement|line|patent|resulting|and|on|also|are|if|those|the (?:software|library))\b)"
+    r"|\(c\)(?!\s+(?:you must|under patent|the licenses)\b)|©|all rights reserved\.?\s*$)")
+#: The holder's name within the terms of a BSD licence.
+HOLDER_NAME = r" neither the names? of .{1,200}? nor the names of "
+
+
+def known_licences() -> list[tuple[str, str]]:
+    """``licence, text`` of the short texts above and of the full ones in ``licence_texts``, in their usual forms.
+
+    A file is named by its licence, with a suffix after ``_`` where a licence has several wordings.
+    """
+    texts = [(re.split(r"_|\.txt$", file.name)[0], file.read_text(encoding="utf-8"))
+             for file in resources.files(__package__).joinpath("licence_texts").iterdir()]
+    forms = set(KNOWN_LICENCES)
+    for licence, text in KNOWN_LICENCES + texts:
+        terms, end, _ = text.partition(END_OF_TERMS)
+        forms |= {(licence, text), (licence, terms), (licence, terms + end)}
+        if licence in TITLES and "\n" in text:
+            bodies = [text, re.sub(r"(?m)^\s*\d\. ", "", text)]  # items may have bullets instead of numbers
+            forms |= {(licence, f"{title}\n{body}") for title in ["", *TITLES[licence]] for body in bodies}
+    return sorted(forms)
 
 
 def plain_lines(text: Column) -> Column:
@@ -44,10 +81,11 @@ def plain_lines(text: Column) -> Column:
 
 
 def digest(plain: Column) -> Column:
-    """SHA-256 of plain words once variant spellings are replaced by the usual ones."""
+    """SHA-256 of plain words once variant spellings and holders' names are replaced by the usual ones."""
     plain = F.concat(F.lit(" "), plain, F.lit(" "))
     for variant, usual in EQUIVALENT_SPELLINGS.items():
         plain = F.replace(plain, F.lit(f" {variant} "), F.lit(f" {usual} "))
+    plain = F.regexp_replace(plain, HOLDER_NAME, " neither the name of the copyright owner nor the names of ")
     return F.coalesce(F.sha2(plain, 256), F.lit(""))
 
 

@@ -77,7 +77,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stated_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that documents state, as a whole or in lines of their own."""
-    known = spark.createDataFrame(licences.KNOWN_LICENCES, "licence string, text string")
+    known = spark.createDataFrame(licences.known_licences(), "licence string, text string")
     return licences.scan_licences(read_table(spark, data_dir, "documents"), known)
 
 

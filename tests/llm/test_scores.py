@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import textwrap
+from importlib import resources
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.llm import queries
 from tessera.llm.fingerprints import fingerprint, likeness
-from tessera.llm.licences import KNOWN_LICENCES, scan_licences
+from tessera.llm.licences import KNOWN_LICENCES, known_licences, scan_licences
 from tessera.llm.line_dedup import remove_widespread_lines
 from tessera.llm.quality import FactorisationMachine
 from tessera.llm.toxicity import FuzzyLexicon, HitCounter
@@ -97,6 +100,23 @@ def test_licence_variants(spark):
     assert found == {(1, "Apache-2.0", True, 1), (2, "MIT", False, 1), (None, "CC-BY-4.0", True, 1), (6, "0BSD", True, 0)}
 
 
+def test_full_licence_texts(spark):  # the holder's name is made up for the test
+    folder, rows = resources.files("tessera.llm").joinpath("licence_texts"), []
+    for licence in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1"):
+        text = folder.joinpath(f"{licence}.txt").read_text().replace("name of the copyright holder", "name of Acme Tools")
+        holder = "Copyright (c) 2020 Acme Tools. All rights reserved.\n\n"
+        rows += [(licence, text), (licence, holder + text), (licence, text.split("END OF TERMS")[0])]
+        # wrapped anew, so that lines begin at other words; copyright lines stay as they are
+        parts = [p for p in re.split(r"\n\s*\n|(?m:^(\s*Copyright [\[(].*)\n)", text) if p]
+        rows += [(licence, "\n\n".join(p if p.lstrip().startswith("Copyright") else textwrap.fill(" ".join(p.split()), width)
+                                       for p in parts)) for width in (40, 57, 72, 100_000)]
+    rows += [("MIT", f"The MIT License (MIT)\n\n{holder}{folder.joinpath('MIT.txt').read_text()}")]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    known = spark.createDataFrame(known_licences(), "licence string, text string")
+    found = {(r.doc_id, r.licence) for r in scan_licences(docs, known).where("whole_text").collect()}
+    assert found == {(i, licence) for i, (licence, _) in enumerate(rows)}
+
+
 def test_widespread_lines_stay_once(spark):
     rows = [(i, f"own words {i}\ncommon menu line\nrare line\n\r\n\nword\n全站共用的一行。\r\nlast {i}", f"s{i % 12}") for i in range(24)]
     rows += [(100, None, "s1"), (101, "", None), (102, "common menu line", "s0")]
