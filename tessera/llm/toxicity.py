@@ -65,7 +65,7 @@ def mine_lexicon(toxic: list[set[str]], clean: dict[str, int], n_clean: int, min
 
 
 class FuzzyLexicon:
-    """Finds the lexicon's terms in a word: stems exactly, whole terms within an edit or two.
+    """Finds the lexicon's terms within an edit or two: whole terms as the word, stems as its beginning.
 
     A state of the automaton is the set of (trie node, edits so far) that the letters read can reach.
     """
@@ -75,7 +75,7 @@ class FuzzyLexicon:
         self._ends: dict[int, tuple[int, bool]] = {}
         self._allowed = [0]
         for term, stem in sorted(lexicon.items()):
-            edits = 0 if stem or len(term) < 5 else 1 if len(term) < 9 else 2
+            edits = 0 if len(term) < 5 else 1 if len(term) < 9 else 2
             node = 0
             self._allowed[0] = max(self._allowed[0], edits)
             for letter in term:
@@ -102,11 +102,11 @@ class FuzzyLexicon:
                     queue.append((child, edits + 1))
         return frozenset(reached)
 
-    def _verdict(self, state: frozenset) -> tuple[int | None, bool]:
-        """Fewest edits of a term that ends here, and whether it is a stem, which decides at once."""
+    def _verdict(self, state: frozenset) -> tuple[int | None, int | None]:
+        """Fewest edits of a term that ends here, and of a stem, which counts whatever letters follow."""
         ends = [(edits, self._ends[node][1]) for node, edits in state
                 if node in self._ends and edits <= self._ends[node][0]]
-        return min(ends)[0] if ends else None, any(stem for _, stem in ends)
+        return min((edits for edits, _ in ends), default=None), min((edits for edits, stem in ends if stem), default=None)
 
     def _move(self, number: int, letter: str) -> int:
         reached = set()
@@ -127,15 +127,19 @@ class FuzzyLexicon:
         return target
 
     def edits(self, word: str) -> int | None:
-        """Edits between ``word`` and the nearest term, 0 for an exact term or stem, None without a hit."""
-        state = 0
+        """Edits between ``word`` and the nearest term, or its beginning and the nearest stem; None without a hit."""
+        state, begun = 0, None
         for letter in word:
             state = self._moves[state].get(letter) or self._move(state, letter)
-            if self._verdicts[state][1]:
-                return 0
+            stem = self._verdicts[state][1]
+            if stem is not None and (begun is None or stem < begun):
+                begun = stem
+                if not stem:
+                    return 0
             if not self._states[state]:
-                return None
-        return self._verdicts[state][0]
+                return begun
+        whole = self._verdicts[state][0]
+        return begun if whole is None else whole if begun is None else min(whole, begun)
 
 
 @dataclass

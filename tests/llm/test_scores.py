@@ -16,7 +16,7 @@ from tessera.llm.fingerprints import fingerprint, likeness
 from tessera.llm.licences import KNOWN_LICENCES, known_licences, scan_licences
 from tessera.llm.line_dedup import remove_widespread_lines
 from tessera.llm.quality import FactorisationMachine
-from tessera.llm.toxicity import FuzzyLexicon, HitCounter
+from tessera.llm.toxicity import FuzzyLexicon, HitCounter, mine_lexicon
 from tests.conftest import data_root
 
 
@@ -67,6 +67,23 @@ def test_automaton_finds_what_edit_distance_finds():
     assert FuzzyLexicon({"lowei": True}).edits("loweisch") == 0
 
 
+def test_stems_tolerate_misspelling():  # words made up for the test
+    terms, draw = {"idiot": 1, "worthless": 2, "scum": 0}, random.Random(3)
+    lexicon = FuzzyLexicon({t: True for t in terms})
+    for _ in range(3000):
+        word = list(draw.choice([*terms, "town"]) + draw.choice(["", "s", "ness", "ically"]))
+        for _ in range(draw.randrange(4)):
+            at = draw.randrange(len(word) + 1)
+            word[at:at + draw.randrange(2)] = draw.choice(["", "x", "o", "l"])
+        word = "".join(word)
+        near = [d for t, most in terms.items() if (d := min(edit_distance(word[:n], t) for n in range(len(word) + 1))) <= most]
+        assert lexicon.edits(word) == (min(near) if near else None), word
+    toxic = [{"idiot", f"a{i}"} if i % 2 else {"idiots", f"b{i}"} for i in range(40)]
+    learned = mine_lexicon(toxic, {"house": 40}, 40)
+    assert learned == {"idiot": True}
+    assert HitCounter(learned).kinds("idiot idiots idjot idjots house") == [2, 0, 2, 0]
+
+
 def test_quoted_hits_count_apart():  # sentences made up for the test
     hits = HitCounter({"idiot": False})
     assert hits.kinds("you idiot, you idoit-like idiott") == [1, 0, 1, 0]
