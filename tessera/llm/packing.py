@@ -53,6 +53,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     return pieces.withColumn("sequence_id", F.monotonically_increasing_id())
 
 
-def write_length_buckets(pieces: DataFrame, path: str) -> None:
-    """Write sequences to one folder per length, from which batches of equal length are read."""
+def write_length_buckets(pieces: DataFrame, path: str) -> DataFrame:
+    """Write sequences to one folder per length below ``path``, and return them as read from there.
+
+    A batch of equal length is drawn from ``where(length = ...)``, which reads that length's folder only.
+    """
     pieces.write.partitionBy("length").parquet(path)
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(path).select(*pieces.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import bpe, embedding_dedup, fingerprints, licences, line_dedup, near_duplicates, packing, quality, token_counts, toxicity
 from tessera.llm.labelled import labelled_sample
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, output_dir
 from tessera.sources.tables import read_table
 
 #: Labelled rows that a classifier is fitted on.
@@ -29,9 +29,12 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as sequences of power-of-two length, with a checksum of each one's ids."""
+    """Every document as sequences of power-of-two length, with a checksum of each one's ids.
+
+    The sequences themselves are in the files that the result reads, one folder per length.
+    """
     pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
-    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
+    return packing.write_length_buckets(pieces, output_dir(spark, "packing")).select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", F.lit(0).cast("long").alias("offset"))
 
 

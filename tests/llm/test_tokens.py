@@ -7,8 +7,10 @@ from array import array
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from tessera.llm import pipeline, queries
 from tessera.llm.bpe import ByteBpe, encode_documents
 from tessera.llm.packing import pack_documents, piece_lengths
 from tessera.llm.token_counts import PieceCounter, load_vocabulary
@@ -54,6 +56,20 @@ def test_packed_pieces_give_back_every_id(spark):
     assert piece_lengths(2048 + 5, 1024) == [1024, 1024, 4, 1]
 
 
+def test_batches_come_from_buckets_of_one_length(spark, sf0001):
+    docs = spark.createDataFrame([(i, "a b c " * i) for i in range(40)], "doc_id long, text string")
+    expected = {(r.doc_id, r.start, r.length, bytes(r.tokens)) for r in pack_documents(docs, PATH).collect()}
+    packed = pipeline.pack(spark, docs, sf0001)
+    assert {(r.doc_id, r.start, r.length, bytes(r.tokens)) for r in packed.collect()} == expected
+    for job in (packed, queries.packed_sequences(spark, sf0001)):
+        buckets = {os.path.dirname(file) for file in job.inputFiles()}
+        lengths = {int(folder.rpartition("/length=")[2]): spark.read.parquet(folder) for folder in buckets}
+        assert set(lengths) == {r.length for r in job.select("length").distinct().collect()} and len(lengths) > 4
+        for length, bucket in lengths.items():
+            assert bucket.where(F.octet_length("tokens") != 4 * length).isEmpty()
+        assert sum(bucket.count() for bucket in lengths.values()) == job.count()
+
+
 def test_encoded_table(spark):
     docs = spark.createDataFrame([(1, None), (None, "a b"), (2, "a b"), (2, "a b")], "doc_id long, text string")
     found = sorted((r.doc_id or 0, r.n_tokens, r.decoded) for r in encode_documents(docs, PATH).collect())
