@@ -15,6 +15,7 @@ from array import array
 from functools import lru_cache
 
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -127,28 +128,33 @@ class ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def codec(definition: str, threads: int = 1) -> ByteBpe:
+def _codec(definition: str, threads: int) -> ByteBpe:
     return ByteBpe(definition, threads=threads)
 
 
+def codec(definition: str) -> ByteBpe:
+    """The encoder for the running task; leaves of a long text share the cores it has (``spark.task.cpus``)."""
+    task = TaskContext.get()
+    return _codec(definition, task.cpus() if task else 1)
+
+
 def share_definition(docs: DataFrame, tokenizer_path: str):
     """The tokenizer file's text as a broadcast variable, so that executors need no copy of the file."""
     with open(tokenizer_path, encoding="utf-8") as file:
         return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
-                     threads: int = 1) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
     """Encode every whole text and decode it again.
 
     Returns ``id, n_tokens, ids, decoded``: ids as little-endian unsigned 32-bit integers in one binary
-    value. ``threads`` encode the leaves of a long text at once. A null text counts as empty (no
-    tokens); repeated rows stay repeated; other columns are ignored.
+    value. A null text counts as empty (no tokens); repeated rows stay repeated; other columns are ignored.
     """
     definition = share_definition(docs, tokenizer_path)
 
     def prepare():
-        bpe = codec(definition.value, threads)
+        bpe = codec(definition.value)
 
         def work(keys, texts):
             for key, text in zip(keys, texts):

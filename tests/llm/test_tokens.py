@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import os
 from array import array
+from types import SimpleNamespace
 
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tessera.llm import pipeline, queries
-from tessera.llm.bpe import ByteBpe, encode_documents
+from tessera.llm.bpe import ByteBpe, codec, encode_documents
 from tessera.llm.packing import pack_documents, piece_lengths
 from tessera.llm.token_counts import PieceCounter, load_vocabulary
 
@@ -41,6 +44,18 @@ def test_joined_halves_encode_as_the_whole(parts):
     check("".join(parts))
 
 
+def test_leaves_share_the_cores_of_the_task(monkeypatch):
+    asked, batch = [], tiktoken.Encoding.encode_ordinary_batch
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(cpus=lambda: 3))
+    monkeypatch.setattr(tiktoken.Encoding, "encode_ordinary_batch",
+                        lambda self, texts, num_threads: asked.append(num_threads) or batch(self, texts, num_threads=num_threads))
+    with open(PATH, encoding="utf-8") as file:
+        coder = codec(file.read())
+    text = "some words, 12 numbers " * 2000
+    assert coder.encode(text) == LIBRARY.encode(text, add_special_tokens=False).ids
+    assert asked == [3]
+
+
 def test_packed_pieces_give_back_every_id(spark):
     rows = [(i, t, 1) for i, t in enumerate([*ODD_TEXTS, None])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, length int")
