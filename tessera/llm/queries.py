@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, embedding_dedup, fingerprints, licences, line_dedup, near_duplicates, packing, quality, token_counts, toxicity
+from tessera.llm import bpe, bpe_backtracking, embedding_dedup, fingerprints, licences, line_dedup, near_duplicates, packing, quality, token_counts, toxicity
 from tessera.llm.labelled import labelled_sample
 from tessera.session import cut_lineage, output_dir
 from tessera.sources.tables import read_table
@@ -114,3 +114,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(sample))
     return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= MIN_TOXICITY).cast("int").alias("predicted"))
+
+
+def multilingual_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document in the multilingual vocabulary, with digests of its ids and decoded bytes."""
+    encoded = bpe_backtracking.encode_documents(read_table(spark, data_dir, "documents"),
+                                                tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
