@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, bpe_backtracking, embedding_dedup, fingerprints, licences, line_dedup, near_duplicates, packing, quality, token_counts, toxicity
+from tessera.llm import bpe, bpe_backtracking, embedding_dedup, fingerprints, lexical_search, licences, line_dedup, near_duplicates, packing, quality, token_counts, toxicity
 from tessera.llm.labelled import labelled_sample
 from tessera.session import cut_lineage, output_dir
 from tessera.sources.tables import read_table
@@ -123,3 +123,8 @@ def multilingual_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item's words best."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=20)
