@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, bpe_backtracking, embedding_dedup, fingerprints, lexical_search, licences, line_dedup, near_duplicates, packing, quality, token_counts, toxicity
+from tessera.llm import bpe, bpe_backtracking, embedding_dedup, fingerprints, lexical_search, licences, line_dedup, near_duplicates, packing, quality, token_counts, toxicity, whitening
 from tessera.llm.labelled import labelled_sample
 from tessera.session import cut_lineage, output_dir
 from tessera.sources.tables import read_table
@@ -128,3 +128,9 @@ def multilingual_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty documents that match each benchmark item's words best."""
     return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=20)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading 32 whitened components of every embedding."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", whitening.fixed_point("embedding").alias("vector"))
+    return whitening.whiten(vectors, "vec_id", "vector", n_components=32)
