@@ -7,14 +7,11 @@ for early stopping) and the test split chr9. Features are the region table's
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
 import os
-import uuid
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from functools import reduce
 
 import numpy as np
 from pyspark.ml.feature import PCA, StandardScaler
@@ -27,21 +24,23 @@ from tessera.functions.draws import uniform
 from tessera.functions.guards import collect_bounded
 from tessera.operators import attribution as attr
 from tessera.operators import metrics, model, sampling, tables, treeshap
+from tessera.operators.boosting import Fit, TreeSettings
 from tessera.operators.sampling import ensure_eval
 from tessera.operators.split import grouped_fold_table
 from tessera.plans import evaluation
 from tessera.plans.attribution import TILE_SIZE, TOP_K
 from tessera.plans.evaluation import nest_metrics, write_json_document
 from tessera.plans.tables import TARGET, distinct_regions
-from tessera.session import cut_lineage, output_dir, work_dir
-from tessera.sources.tables import complete_attempt, read_table, write_table
+from tessera.session import cut_lineage, output_dir
+from tessera.sources.stages import reuse_or_build
+from tessera.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
 LABEL = "state"
 EVAL_CONTIG, TEST_CONTIG = "chr8", "chr9"
 SEED = 42
-DEFAULT = model.TreeSettings(max_depth=4, learning_rate=0.1, n_trees=60, min_leaf_rows=1)
+DEFAULT = TreeSettings(max_depth=4, learning_rate=0.1, n_trees=60, min_leaf_rows=1)
 
 
 def model_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -58,38 +57,29 @@ def class_list(frame: DataFrame) -> list[str]:
     return [r.label for r in metrics.encode_labels(labels, LABEL).orderBy("code").collect()]
 
 
-def fit_state_model(spark: SparkSession, data_dir: str, settings: model.TreeSettings = DEFAULT):
+def fit_state_model(spark: SparkSession, data_dir: str, settings: TreeSettings = DEFAULT):
     """(classifier, labelled rows with their splits, all rows, feature names).
 
-    The fitted model is kept in the work folder's model cache, so the jobs that
+    The fitted model is kept with the stage outputs, so the jobs and sessions that
     need the same classifier (fit, predict, attribution) fit it once.
 
     The eval split (early stopping, scoring) is chr8, or a seeded stratified 20 %
     of the train rows when chr8 has no labelled row.
     """
     frame, feats = model_frame(spark, data_dir)
-    # one copy for the concurrent per-class fits instead of one dedup shuffle per fit
-    labelled = cut_lineage(ensure_eval(frame.where(F.col(LABEL).isNotNull()), "split", LABEL, ["region"]))
-    # a model fitted earlier on the same input files with the same settings is reloaded, not refitted;
-    # each fit saves into a new attempt folder, so nothing written before is overwritten
-    files = sorted(read_table(spark, data_dir, "region_table").inputFiles())
-    key = hashlib.sha1(json.dumps([os.path.abspath(data_dir), files, asdict(settings)]).encode()).hexdigest()[:16]
-    cache = os.path.join(work_dir(spark), "model-cache", f"state-{key}")
-    attempt = complete_attempt(spark, cache, os.path.join("model", "classes"))
-    if attempt is not None:
-        return model.BoostedClassifier.load(os.path.join(attempt, "model")), labelled, frame, feats
-    classes = class_list(labelled)
-    fit_rows = (labelled.where(F.col("split").isin("train", "eval"))
-                .withColumn("_is_eval", F.col("split") == "eval"))
-    clf = model.fit_classifier(fit_rows, LABEL, classes, settings, "_is_eval")
-    clf.save(os.path.join(cache, f"attempt-{uuid.uuid4().hex[:12]}", "model"))
-    return clf, labelled, frame, feats
-
-
-def class_ensembles(spark: SparkSession, clf: model.BoostedClassifier, scratch: str, target: str = LABEL) -> dict:
-    """Tree tables of each per-class model, keyed by output name ('state_<class>')."""
-    return {f"{target}_{c}": treeshap.ensemble_leaves(spark, m, os.path.join(scratch, f"output_{i}"))
-            for i, (c, m) in enumerate(zip(clf.scored_classes, clf.models))}
+    labelled = ensure_eval(frame.where(F.col(LABEL).isNotNull()), "split", LABEL, ["region"])
+
+    def build(folder: str) -> None:
+        fit_rows = labelled.where(F.col("split").isin("train", "eval")).withColumn("_is_eval", F.col("split") == "eval")
+        model.fit_classifier(fit_rows, LABEL, class_list(labelled), settings, "_is_eval").save(os.path.join(folder, "model"))
+
+    folder = reuse_or_build(spark, "state_classifier", data_dir, ["region_table"], asdict(settings), build)
+    return model.BoostedTrees.load(os.path.join(folder, "model")), labelled, frame, feats
+
+
+def class_ensembles(clf: model.BoostedTrees, target: str = LABEL) -> dict[str, model.Ensemble]:
+    """The trees of each class, keyed by output name ('state_<class>')."""
+    return {f"{target}_{c}": e for c, e in zip(clf.classes, clf.ensembles)}
 
 
 def fit_state_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,10 +110,10 @@ def fit_signal_regressor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     frame, _ = model_frame(spark, data_dir)
     rows = ensure_eval(frame.where(F.col(TARGET).isNotNull()), "split", None, ["region"]) \
         .where(F.col("split").isin("train", "eval")).withColumn("_is_eval", F.col("split") == "eval")
-    reg = model.fit_regressor(rows, TARGET, DEFAULT, "_is_eval")
+    reg = model.fit_regressors(rows, [TARGET], DEFAULT, "_is_eval")[0]
     out = output_dir(spark, "fit_signal_regressor")
-    reg.write().overwrite().save(os.path.join(out, "model"))
-    scored = reg.transform(rows.where(F.col("_is_eval")))
+    reg.save(os.path.join(out, "model"))
+    scored = reg.predict(rows.where(F.col("_is_eval")))
     scores = metrics.regression_scores(scored.withColumn("scope", F.lit("eval")), TARGET, "prediction").first()
     write_json_document(spark, {"eval": {"r2": scores.r2, "mse": scores.mse}}, os.path.join(out, "eval_metrics.json"))
     return scored.select("region", "prediction")
@@ -139,10 +129,10 @@ def signal_regressor_evaluation_job(spark: SparkSession, data_dir: str) -> DataF
     frame, _ = model_frame(spark, data_dir)
     rows = ensure_eval(frame.where(F.col(TARGET).isNotNull()), "split", None, ["region"])
     fit_rows = rows.where(F.col("split").isin("train", "eval")).withColumn("_is_eval", F.col("split") == "eval")
-    reg = model.fit_regressor(fit_rows, TARGET, DEFAULT, "_is_eval")
+    reg = model.fit_regressors(fit_rows, [TARGET], DEFAULT, "_is_eval")[0]
     out = output_dir(spark, "signal_regressor_evaluation")
-    reg.write().overwrite().save(os.path.join(out, "model"))
-    scored = reg.transform(rows.where(F.col("split").isin("eval", "test")))
+    reg.save(os.path.join(out, "model"))
+    scored = reg.predict(rows.where(F.col("split").isin("eval", "test")))
     preds_path = os.path.join(out, "predictions")
     write_table(scored.select("region", "split", F.col(TARGET).alias(f"{TARGET}_true"),
                               F.col("prediction").alias(TARGET)), preds_path)
@@ -163,11 +153,11 @@ SPACE = {"max_depth": [3, 4, 5, 6, 8], "n_trees": [300, 600, 1000], "min_leaf_ro
          "row_share": [0.6, 0.8, 1.0], "column_share": [0.6, 0.8, 1.0], "learning_rate": (0.01, 0.2)}
 
 
-def draw_settings(trial: int, seed: int = SEED) -> model.TreeSettings:
+def draw_settings(trial: int, seed: int = SEED) -> TreeSettings:
     """A seeded point of the search space (learning rate log-uniform)."""
     rng = np.random.default_rng([seed, trial])
     lo, hi = SPACE["learning_rate"]
-    return model.TreeSettings(
+    return TreeSettings(
         max_depth=int(rng.choice(SPACE["max_depth"])),
         learning_rate=float(np.exp(rng.uniform(np.log(lo), np.log(hi)))),
         n_trees=int(rng.choice(SPACE["n_trees"])),
@@ -181,60 +171,68 @@ TRIAL_SCHEMA = ("trial int, max_depth int, learning_rate double, n_trees int, mi
                 "column_share double, score double, best boolean")
 
 
-def _fold_score(keyed: DataFrame, target: str, classes: list[str] | None, s: model.TreeSettings, t: int, f: int,
-                seed: int) -> float:
-    """Score on fold ``f`` of a model fitted on the other folds: macro F1 for a classifier
-    (``classes`` given), R2 for a regressor. A seeded 20 % share of the training folds is set
-    aside for early stopping, so the scored fold is never seen by the fit."""
-    train = keyed.where(F.col("fold") != f).withColumn("_stop", uniform(seed, "region", salt=f"stop{t}:{f}") < 0.2)
-    test = keyed.where(F.col("fold") == f)
-    if classes is None:
-        scored = model.fit_regressor(train, target, s, "_stop").transform(test).withColumn("scope", F.lit("fold"))
-        r2 = metrics.regression_scores(scored, target, "prediction").first()
-        return r2.r2 if r2 else 0.0
-    clf = model.fit_classifier(train, target, classes, s, "_stop")
-    conf = metrics.confusion_counts(clf.probabilities(test), target, "prediction")
-    macro = metrics.classification_scores(conf, classes).where(F.col("metric") == "macro_f1").first()
-    return macro.value if macro else 0.0
-
-
 def search(keyed: DataFrame, n_folds: int, classes: list[str] | None, n_trials: int, seed: int = SEED,
-           parallelism: int = 3, draw: Callable[[int, int], model.TreeSettings] = draw_settings,
-           target: str = LABEL) -> list[dict]:
-    """Mean held-out-fold score per trial; the (trial, fold) fits run as concurrent Spark jobs.
-
-    ``keyed`` has a ``fold`` from 0 to ``n_folds`` - 1. ``draw(trial, seed)`` gives a trial's settings (default: a seeded point of ``SPACE``);
-    ``classes`` None means a regression target scored by R2.
+           draw: Callable[[int, int], TreeSettings] = draw_settings, target: str | Sequence[str] = LABEL,
+           key_cols: Sequence[str] = ("region",)) -> list[dict]:
+    """Settings and mean held-out score of every trial.
+
+    ``keyed`` has a ``fold`` from 0 to ``n_folds`` - 1. ``draw(trial, seed)`` gives a trial's settings (default: a
+    seeded point of ``SPACE``). With ``classes`` the score is macro F1, else R2, averaged over folds and, where
+    ``target`` names several columns, over these. All trials, folds and targets are fitted together; a
+    seeded fifth of the training folds decides when to stop, so a scored fold is never seen by its model.
     """
+    targets = [target] if isinstance(target, str) else list(target)
     drawn = [draw(t, seed) for t in range(n_trials)]
-    jobs = [(t, f) for t in range(n_trials) for f in range(n_folds)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scores = list(pool.map(lambda tf: _fold_score(keyed, target, classes, drawn[tf[0]], tf[0], tf[1], seed),
-                               jobs))
-    results = []
-    for t, s in enumerate(drawn):
-        mine = [sc for (tt, _), sc in zip(jobs, scores) if tt == t]
-        results.append({"trial": t, **{k: getattr(s, k) for k in SETTING_NAMES},
-                        "score": float(np.mean(mine)) if mine else 0.0})
-    return results
-
-
-def with_folds(rows: DataFrame, max_folds: int = 3, seed: int = SEED) -> tuple[DataFrame, int]:
+    runs = [(t, f, i) for t in range(n_trials) for f in range(n_folds) for i in range(len(targets))]
+    truth = keyed
+    if classes is not None:
+        truth = keyed.withColumn("_truth_0", model.class_code(targets[0], classes))
+    else:
+        truth = keyed.withColumns({f"_truth_{i}": F.col(f"`{c}`") for i, c in enumerate(targets)})
+    fits = [Fit(drawn[t], target=i, n_classes=len(classes or []), fold=f) for t, f, i in runs]
+    fitted = dict(zip(runs, model.fit_models(truth, fits, [f"_truth_{i}" for i in range(len(targets))], key_cols, fold_col="fold",
+                                             classes=classes)))
+    n_outputs = len(classes or [0])
+    scored = []
+    for f in range(n_folds):  # each fold's rows go through the models that did not see them
+        mine = [(t, i) for t in range(n_trials) for i in range(len(targets))]
+        rows = model.with_margins(truth.where(F.col("fold") == f), [e for t, i in mine for e in fitted[t, f, i].ensembles],
+                                  "features", "_m")
+        cells = [F.struct(F.lit(t).alias("trial"), F.lit(i).alias("target"), F.col(f"_truth_{i}").cast("double").alias("truth"),
+                          F.slice("_m", j * n_outputs + 1, n_outputs).alias("margins")) for j, (t, i) in enumerate(mine)]
+        scored.append(rows.select("fold", F.explode(F.array(*cells)).alias("c")).select("fold", "c.*").where(F.col("truth").isNotNull()))
+    scored, groups = reduce(DataFrame.unionByName, scored), ["trial", "fold", "target"]
+    if classes is None:
+        found = metrics.regression_scores(scored.withColumn("predicted", F.col("margins")[0]), "truth", "predicted", groups) \
+            .select(*groups, F.col("r2").alias("score"))
+    else:
+        name = lambda code: F.element_at(F.array(*map(F.lit, classes)), code.cast("int"))
+        named = scored.select(*groups, name(F.col("truth") + 1).alias("label"),
+                              name(F.array_position("margins", F.array_max("margins"))).alias("predicted"))
+        confusion = metrics.confusion_counts(named, "label", "predicted", groups)
+        found = metrics.classification_scores(confusion, classes, groups).where("metric = 'macro_f1'") \
+            .select(*groups, F.col("value").alias("score"))
+    means = {r.trial: r.score for r in found.groupBy("trial").agg(F.avg("score").alias("score")).collect()}
+    return [{"trial": t, **{k: getattr(s, k) for k in SETTING_NAMES}, "score": float(means.get(t) or 0.0)}
+            for t, s in enumerate(drawn)]
+
+
+def with_folds(rows: DataFrame, max_folds: int = 3, seed: int = SEED, key_cols: Sequence[str] = ("region",)) -> tuple[DataFrame, int]:
     """``rows`` with a ``fold``, and the number of folds: whole contigs, or single rows by a seeded draw
     where there is one contig."""
     folds = grouped_fold_table(rows, "contig", max_folds)
     n_contigs = folds.count()  # one row per contig
     if n_contigs > 1:
         return rows.join(F.broadcast(folds.select("contig", "fold")), "contig"), min(max_folds, n_contigs)
-    return rows.withColumn("fold", F.floor(uniform(seed, "region", salt="fold") * max_folds).cast("int")), max_folds
+    return rows.withColumn("fold", F.floor(uniform(seed, *key_cols, salt="fold") * max_folds).cast("int")), max_folds
 
 
 def search_trials(rows: DataFrame, n_trials: int = 2, seed: int = SEED,
-                  draw: Callable[[int, int], model.TreeSettings] = draw_settings, target: str = LABEL,
-                  task: str = "classification") -> list[dict]:
+                  draw: Callable[[int, int], TreeSettings] = draw_settings, target: str | Sequence[str] = LABEL,
+                  task: str = "classification", key_cols: Sequence[str] = ("region",)) -> list[dict]:
     """Trial dicts with ``best`` set; falls back to the default settings when rows or classes are too
     few. Classification scores macro F1, regression R2."""
-    keyed, n_folds = with_folds(rows)
+    keyed, n_folds = with_folds(rows, key_cols=key_cols)
     if task == "classification":
         sizes = collect_bounded(rows.groupBy(target).count(), 10_000, "classes")
         n_rows = sum(r["count"] for r in sizes)
@@ -247,16 +245,16 @@ def search_trials(rows: DataFrame, n_trials: int = 2, seed: int = SEED,
         log.warning("search skipped (too few rows or classes); using default settings")
         trials = [{"trial": 0, **{k: getattr(DEFAULT, k) for k in SETTING_NAMES}, "score": 0.0}]
     else:
-        trials = search(keyed, n_folds, classes, n_trials, seed, draw=draw, target=target)
+        trials = search(keyed, n_folds, classes, n_trials, seed, draw, target, key_cols)
     best = max(trials, key=lambda r: (r["score"], -r["trial"]))
     for r in trials:
         r["best"] = r is best
     return trials
 
 
-def best_settings(trials: list[dict], seed: int = SEED) -> model.TreeSettings:
+def best_settings(trials: list[dict], seed: int = SEED) -> TreeSettings:
     best = next(r for r in trials if r["best"])
-    return model.TreeSettings(**{k: best[k] for k in SETTING_NAMES}, seed=seed)
+    return TreeSettings(**{k: best[k] for k in SETTING_NAMES}, seed=seed)
 
 
 def write_trials(spark: SparkSession, trials: list[dict], out: str) -> DataFrame:
@@ -272,7 +270,7 @@ def write_trials(spark: SparkSession, trials: list[dict], out: str) -> DataFrame
 def hyperparameter_search_job(spark: SparkSession, data_dir: str, n_trials: int = 2) -> DataFrame:
     """Seeded two-trial search with contig-grouped folds; writes the trial table and best settings."""
     frame, _ = model_frame(spark, data_dir)
-    # every (trial, fold) fit reads these rows: write them once
+    # folds, fits and scores read these rows: write them once
     rows = cut_lineage(frame.where((F.col("split") == "train") & F.col(LABEL).isNotNull()))
     return write_trials(spark, search_trials(rows, n_trials), output_dir(spark, "hyperparameter_search"))
 
@@ -319,10 +317,8 @@ def embed_held_out_2d_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_attributions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact Tree SHAP attributions of the state classifier's per-class margins, for every region row."""
     clf, _, frame, feats = fit_state_model(spark, data_dir)
-    scratch = os.path.join(work_dir(spark), "models", os.path.basename(output_dir(spark, "tree_attributions")))
-    ensembles = class_ensembles(spark, clf, scratch)
     rows = frame.select("region", vector_to_array("features").alias("features"))
-    return treeshap.tree_attributions(rows, "region", "features", feats, ensembles)
+    return treeshap.tree_attributions(rows, "region", "features", feats, class_ensembles(clf))
 
 
 # ------------------------------------------------------------------ labels
@@ -362,7 +358,7 @@ def balanced_train_rows(train: DataFrame, mode: str, label_col: str, seed: int =
 
 
 def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int = 2, target: str = LABEL,
-                              draw: Callable[[int, int], model.TreeSettings] = draw_settings,
+                              draw: Callable[[int, int], TreeSettings] = draw_settings,
                               class_balance: str = "none") -> DataFrame:
     """One experiment on the region table, every stage written under one output folder.
 
@@ -417,12 +413,11 @@ def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int
     fit_rows = train.unionByName(labelled.where(F.col("split") == "eval")) \
         .withColumn("_is_eval", F.col("split") == "eval")
     test_rows = labelled.where(F.col("split") == "test")
-    scratch = os.path.join(work_dir(spark), "models", os.path.basename(out))
     if classification:
         classes = [r.label for r in metrics.encode_labels(fit_rows, target).orderBy("code").collect()]
         clf = model.fit_classifier(fit_rows, target, classes, best_settings(trials), "_is_eval")
         clf.save(os.path.join(out, "fit", "model"))
-        artefacts.append(("fit", "model", os.path.join(out, "fit", "model"), len(clf.models)))
+        artefacts.append(("fit", "model", os.path.join(out, "fit", "model"), len(clf.ensembles)))
         prob_cols = {c: f"{target}_{c}_probability" for c in classes}
         preds = parquet("evaluate", "predictions", clf.probabilities(test_rows).select(
             "region", F.col(target).alias(f"{target}_true"), F.col("prediction").alias(target),
@@ -436,18 +431,18 @@ def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int
         csv("evaluate", "classification_report", metrics.classification_report(conf))
         csv("evaluate", "confusion_matrix", conf)
         csv("evaluate", "roc_auc", evaluation.auc_table(preds, f"{target}_true", prob_cols))
-        ensembles = class_ensembles(spark, clf, scratch, target)
+        ensembles = class_ensembles(clf, target)
     else:
-        reg = model.fit_regressor(fit_rows, target, best_settings(trials), "_is_eval")
-        reg.write().overwrite().save(os.path.join(out, "fit", "model"))
+        reg = model.fit_regressors(fit_rows, [target], best_settings(trials), "_is_eval")[0]
+        reg.save(os.path.join(out, "fit", "model"))
         artefacts.append(("fit", "model", os.path.join(out, "fit", "model"), 1))
-        preds = parquet("evaluate", "predictions", reg.transform(test_rows).select(
+        preds = parquet("evaluate", "predictions", reg.predict(test_rows).select(
             "region", "split", F.col(target).alias(f"{target}_true"), F.col("prediction").alias(target)))
         table = evaluation.regressor_evaluation_table(metrics.with_scopes(preds), f"{target}_true", target)
         table = parquet("evaluate", "metrics_table", table)
         write_json_document(spark, nest_metrics([(r.scope, r.metric, r.value) for r in table.collect()]),
                             os.path.join(out, "evaluate", "metrics.json"))
-        ensembles = {target: treeshap.ensemble_leaves(spark, reg, os.path.join(scratch, "output_0"))}
+        ensembles = {target: reg.ensembles[0]}
 
     rows = frame.select("region", vector_to_array("features").alias("features"))
     phi = parquet("attribution", "phi", treeshap.tree_attributions(rows, "region", "features", feats, ensembles))

@@ -11,11 +11,8 @@ returns its result as a DataFrame.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import logging
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,15 +22,18 @@ from tessera.functions.names import feature_column_name
 from tessera.operators import normalize, reshape, samples, tiling
 from tessera.operators.rangejoin import tile_means
 from tessera.operators.split import single_split
-from tessera.session import cut_lineage, output_dir, work_dir
+from tessera.session import cut_lineage, output_dir
 from tessera.sources.annotation import protein_coding_genes
 from tessera.sources.bed import write_tiles_bed
-from tessera.sources.tables import complete_attempt, read_table, write_table
+from tessera.sources.stages import reuse_or_build
+from tessera.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
 TILE_KEYS = ["contig", "anchor", "name", "offset"]
 REGION_KEYS = ["contig", "anchor", "name"]
+#: Read with its types: names made of digits would else come back as numbers.
+SPLIT_SCHEMA = "contig string, anchor long, name string, column string, value double, is_target boolean, split string"
 TARGET_MARK = "KX1"
 EXCLUDED_MARKS = ("XB7C", "YM2N")
 ASSAYS = ("CAT", "ChIP", "CM")
@@ -217,7 +217,7 @@ def tile_signal_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = normalised_signal(raw).select(*TILE_KEYS, "sample", "value")
     path = os.path.join(out, "signal")
     write_table(scaled, path, ["contig"])
-    return spark.read.parquet(path).select(*TILE_KEYS, "sample", "value")
+    return spark.read.schema(scaled.schema).parquet(path).select(*TILE_KEYS, "sample", "value")
 
 
 def regions_by_tile_offset_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,11 +252,6 @@ def split_and_repair(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return repaired, report
 
 
-def _cache_folder(spark: SparkSession, stage: str, data_dir: str, params: dict) -> str:
-    key = hashlib.sha1(json.dumps([os.path.abspath(data_dir), params], sort_keys=True).encode()).hexdigest()[:16]
-    return os.path.join(work_dir(spark), "stage-cache", f"{stage}-{key}")
-
-
 def _write_splits(rows: DataFrame, folder: str) -> None:
     write_table(rows, folder, ["split"])
 
@@ -266,22 +261,23 @@ def tss_model_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Written splits are reused on a rerun with the same inputs and parameters.
     """
-    params = {"window": 2000, "step": 250, "tile": 1000, "target": TARGET_MARK, "eval": EVAL_CONTIG,
-              "test": TEST_CONTIG}
-    cache = _cache_folder(spark, "tss_model_splits", data_dir, params)
-    # every attempt writes into its own new folder, so a crashed attempt is never overwritten
-    # and nothing is deleted; a rerun reuses the first attempt that finished
-    attempt = complete_attempt(spark, cache, "splits")
-    if attempt is None:
-        attempt = os.path.join(cache, f"attempt-{uuid.uuid4().hex[:12]}")
+    return model_splits(spark, data_dir).select("split", *REGION_KEYS, "column", "value")
+
+
+def model_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long rows of the interval data stage: split, region, column, value and ``is_target``."""
+    def build(folder: str) -> None:
         # selection first: fails early when no sample matches the assay list
-        _, targets = selected_sample_list(spark, data_dir)
-        raw, targets = _selected_rpkm(spark, data_dir, os.path.join(attempt, "stage"))
+        raw, targets = _selected_rpkm(spark, data_dir, os.path.join(folder, "stage"))
         rows, report = split_and_repair(model_rows(normalised_signal(raw), targets, REGION_KEYS))
         for r in report.collect():
             log.info("split %s: %d null features, %d outside [0, 1]", r.split, r.null_count, r.clipped)
-        _write_splits(rows, os.path.join(attempt, "splits"))
-    return spark.read.parquet(os.path.join(attempt, "splits")).select("split", *REGION_KEYS, "column", "value")
+        _write_splits(rows, os.path.join(folder, "splits"))
+
+    params = {"window": 2000, "step": 250, "tile": 1000, "target": TARGET_MARK, "excluded": EXCLUDED_MARKS, "assays": ASSAYS,
+              "eval": EVAL_CONTIG, "test": TEST_CONTIG}
+    folder = reuse_or_build(spark, "tss_model_splits", data_dir, ["gene_models", "coverage_runs", "sample_sheet"], params, build)
+    return spark.read.schema(SPLIT_SCHEMA).parquet(os.path.join(folder, "splits"))
 
 
 def peak_model_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,4 +299,4 @@ def peak_model_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, report = split_and_repair(rows)
     report.collect()
     _write_splits(rows, os.path.join(out, "splits"))
-    return spark.read.parquet(os.path.join(out, "splits")).select("split", *REGION_KEYS, "column", "value")
+    return spark.read.schema(SPLIT_SCHEMA).parquet(os.path.join(out, "splits")).select("split", *REGION_KEYS, "column", "value")

@@ -65,6 +65,15 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(root, f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def store_dir(spark: SparkSession) -> str:
+    """Folder for outputs that later sessions reuse: below ``tessera.output.dir`` or ``spark.checkpoint.dir``.
+
+    Without either, a local session has only its scratch folder, which no other session finds.
+    """
+    root = spark.conf.get("tessera.output.dir", None) or spark.conf.get("spark.checkpoint.dir", None) or work_dir(spark)
+    return os.path.join(root.removeprefix("file:"), "stages")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a reader over it."""
     work_dir(df.sparkSession)

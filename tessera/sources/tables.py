@@ -33,16 +33,3 @@ def written(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` completed (its success marker exists)."""
     return path_exists(spark, os.path.join(folder, "_SUCCESS"))
 
-
-def complete_attempt(spark: SparkSession, folder: str, marker: str) -> str | None:
-    """First sub-folder of ``folder`` (by name) whose ``marker`` sub-folder finished writing, if any."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(path) if st.isDirectory())
-    for name in names:
-        if written(spark, os.path.join(folder, name, marker)):
-            return os.path.join(folder, name)
-    return None

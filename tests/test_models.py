@@ -6,13 +6,15 @@ import itertools
 from dataclasses import replace
 import math
 import os
+import time
 
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from tessera.operators import model, treeshap
+from tessera.operators import boosting, model, treeshap
+from tessera.operators.boosting import TreeSettings
 from tessera.plans import models
 
 from .conftest import compare_with_sql
@@ -75,8 +77,7 @@ def test_predict_held_out_laws(spark, sf001):
 def test_binary_classifier_expands_probability(spark):
     rows = [(float(i), "hi" if i >= 10 else "lo", i % 4 == 0) for i in range(20)]
     df = model.assemble(spark.createDataFrame(rows, "x double, label string, is_eval boolean"), ["x"])
-    clf = model.fit_classifier(df, "label", ["hi", "lo"], model.TreeSettings(max_depth=2, n_trees=5), "is_eval")
-    assert len(clf.models) == 1
+    clf = model.fit_classifier(df, "label", ["hi", "lo"], TreeSettings(max_depth=2, n_trees=5), "is_eval", key_cols=["x"])
     out = clf.probabilities(df).collect()
     for r in out:
         assert abs(r.p_hi + r.p_lo - 1) < 1e-12
@@ -178,36 +179,19 @@ def test_embedding_with_fewer_than_three_rows(spark):
     assert got == [("r1", 0.0, 0.0, 0), ("r2", 1.0, 0.0, 1)]
 
 
-def _node_tables(spark, path):
-    data = spark.read.parquet(os.path.join(path, "data"))
-    trees: dict = {}
-    for r in data.select("treeID", "nodeData.*").collect():
-        trees.setdefault(r.treeID, {})[r.id] = r
-    return trees
+def _conditional(e, node, x, subset):
+    """E[f(x) | x_S] by the tree's cover: follow x on features in S, else average both children."""
+    child = e.child[node]
+    if child < 0:
+        return e.value[node]
+    if e.feature[node] in subset:
+        return _conditional(e, child if x[e.feature[node]] <= e.threshold[node] else child + 1, x, subset)
+    return sum(e.cover[c] * _conditional(e, c, x, subset) for c in (child, child + 1)) / (e.cover[child] + e.cover[child + 1])
 
 
-def _conditional(nodes, nid, x, subset):
-    """E[f(x) | x_S] by the tree's cover: follow x on features in S, else average both children."""
-    n = nodes[nid]
-    if n.leftChild < 0:
-        return n.prediction
-    f, thr = n.split.featureIndex, n.split.leftCategoriesOrThreshold[0]
-    if f in subset:
-        return _conditional(nodes, n.leftChild if x[f] <= thr else n.rightChild, x, subset)
-    left, right = nodes[n.leftChild], nodes[n.rightChild]
-    total = left.rawCount + right.rawCount
-    return (left.rawCount * _conditional(nodes, n.leftChild, x, subset)
-            + right.rawCount * _conditional(nodes, n.rightChild, x, subset)) / total
-
-
-def _brute_force_shapley(trees, weights, x, d):
+def _brute_force_shapley(e, x, d):
     def v(subset):
-        total = 0.0
-        for tid, nodes in trees.items():
-            children = {n.leftChild for n in nodes.values()} | {n.rightChild for n in nodes.values()}
-            root = min(i for i in nodes if i not in children)
-            total += weights[tid] * _conditional(nodes, root, x, subset)
-        return total
+        return e.base + sum(_conditional(e, root, x, subset) for root in e.root)
     phi = np.zeros(d)
     for i in range(d):
         others = [j for j in range(d) if j != i]
@@ -225,21 +209,19 @@ def test_tree_attributions_equal_brute_force_shapley(spark, tmp_path):
     rows = [(f"r{i}", "pos" if y[i] else "neg", *map(float, x[i])) for i in range(len(x))]
     df = model.assemble(spark.createDataFrame(rows, "region string, label string, a double, b double, c double, "
                                                     "d double"), ["a", "b", "c", "d"])
-    clf = model.fit_classifier(df, "label", ["neg", "pos"], model.TreeSettings(max_depth=3, n_trees=6))
-    gbt = clf.models[0]
-    scratch = str(tmp_path / "gbt")
-    ensemble = treeshap.ensemble_leaves(spark, gbt, scratch)
-    trees = _node_tables(spark, scratch)
+    clf = model.fit_classifier(df, "label", ["neg", "pos"], TreeSettings(max_depth=5, n_trees=6))
+    ensemble = clf.ensembles[1]
+    tables = treeshap.leaf_tables(ensemble)
+    assert len(tables) > 2  # paths with different numbers of features
     sample = x[:12]
-    phi, base = treeshap.explain_batch(sample, ensemble)
+    phi, base = treeshap.explain_batch(sample, tables), treeshap.expected_value(ensemble, tables)
     for i in range(len(sample)):
-        expect, expect_base = _brute_force_shapley(trees, gbt.treeWeights, sample[i], 4)
+        expect, expect_base = _brute_force_shapley(ensemble, sample[i], 4)
         assert np.allclose(phi[i], expect, atol=1e-9)
         assert math.isclose(base, expect_base, abs_tol=1e-9)
     # attributions plus the expected value add up to the model's margin
     first = df.where(F.col("region").isin([f"r{i}" for i in range(12)]))
-    margins = {r.region: r.m for r in gbt.transform(first).select(
-        "region", vector_to_array("rawPrediction")[1].alias("m")).collect()}
+    margins = {r.region: r.margins[1] for r in clf.margins(first).collect()}
     assert np.allclose(phi.sum(axis=1) + base, [margins[f"r{i}"] for i in range(12)], atol=1e-9)
     # the distributed path gives the same numbers, one row per (region, output, feature)
     arr = first.select("region", vector_to_array("features").alias("features"))
@@ -251,6 +233,29 @@ def test_tree_attributions_equal_brute_force_shapley(spark, tmp_path):
             assert math.isclose(got[(f"r{i}", f)], phi[i, j], abs_tol=1e-12)
 
 
+def test_many_large_trees_are_explained_quickly():
+    """300 made-up trees of depth 6 for 2,000 rows: patterns are looked up, not worked out per row."""
+    rng = np.random.default_rng(1)
+    inner = 63
+    child = np.array([2 * i + 1 if i < inner else -1 for i in range(2 * inner + 1)])
+    n_nodes = len(child)
+    cover = np.zeros(n_nodes)
+    cover[0] = 4096
+    for i in range(inner):
+        cover[child[i]] = cover[i] * rng.uniform(0.3, 0.7)
+        cover[child[i] + 1] = cover[i] - cover[child[i]]
+    root = np.arange(300) * n_nodes
+    ensemble = model.Ensemble(0.5, root, rng.integers(0, 24, 300 * n_nodes), rng.normal(size=300 * n_nodes),
+                              np.where(np.tile(child, 300) >= 0, np.tile(child, 300) + np.repeat(root, n_nodes), -1),
+                              rng.normal(size=300 * n_nodes), np.tile(cover, 300))
+    x = rng.normal(size=(2000, 24))
+    start = time.process_time()
+    tables = treeshap.leaf_tables(ensemble)
+    phi = treeshap.explain_batch(x, tables)
+    assert time.process_time() - start < 120
+    assert np.allclose(phi.sum(axis=1) + treeshap.expected_value(ensemble, tables), ensemble.margins(x), atol=1e-8)
+
+
 def test_signal_regressor_evaluation_matches_numpy(spark, sf001):
     table = {(r.scope, r.metric): r.value for r in models.signal_regressor_evaluation_job(spark, sf001).collect()}
     preds = spark.read.parquet(os.path.join(_latest_output(spark, "signal_regressor_evaluation"), "predictions"))
@@ -299,16 +304,67 @@ def test_classifier_save_load_round_trip(spark, tmp_path):
     rows = [(float(i), float(i % 3), ["a", "b", "c"][i % 3], i % 5 == 0) for i in range(30)]
     df = model.assemble(spark.createDataFrame(rows, "x double, z double, label string, is_eval boolean"),
                         ["x", "z"])
-    clf = model.fit_classifier(df, "label", ["a", "b", "c"], model.TreeSettings(max_depth=2, n_trees=3), "is_eval")
+    clf = model.fit_classifier(df, "label", ["a", "b", "c"], TreeSettings(max_depth=2, n_trees=3), "is_eval", key_cols=["x"])
     path = str(tmp_path / "clf")
     clf.save(path)
-    again = model.BoostedClassifier.load(path)
-    assert again.classes == ["a", "b", "c"] and len(again.models) == 3
+    again = model.BoostedTrees.load(path)
+    assert again.classes == ["a", "b", "c"] and [len(e.root) for e in again.ensembles] == [3, 3, 3]
     before = {r.x: (r.prediction, r.p_a, r.p_b, r.p_c) for r in clf.probabilities(df).collect()}
     after = {r.x: (r.prediction, r.p_a, r.p_b, r.p_c) for r in again.probabilities(df).collect()}
     assert before == after
 
 
+def _made_up_rows(spark, n=240):
+    rng = np.random.default_rng(11)
+    x = rng.integers(0, 40, size=(n, 3)).astype(float)
+    a, b = 3.0 * (x[:, 0] > 20) + x[:, 1] / 40, np.where(rng.random(n) < 0.1, np.nan, x[:, 2])
+    rows = [(f"r{i}", *map(float, x[i]), float(a[i]), None if np.isnan(b[i]) else float(b[i]), "hi" if a[i] > 2 else "lo", i % 5 == 0)
+            for i in range(n)]
+    df = spark.createDataFrame(rows, "region string, x double, y double, z double, a double, b double, label string, is_eval boolean")
+    return model.assemble(df, ["x", "y", "z"]), x, a, b
+
+
+def test_blocks_on_executors_grow_the_same_trees(spark):
+    df, *_ = _made_up_rows(spark)
+    coded = df.withColumn("code", model.class_code("label", ["hi", "lo"]))
+    fits = [boosting.Fit(TreeSettings(3, 0.3, 30, row_share=0.8, column_share=0.7), target=0, n_classes=2),
+            boosting.Fit(TreeSettings(2, 0.2, 12), target=1), boosting.Fit(TreeSettings(2, 0.2, 5), target=2, fold=1)]
+    coded = coded.withColumn("fold", F.length("region") % 2)
+    grow = lambda cells: model.fit_models(coded, fits, ["code", "a", "b"], ["region"], fold_col="fold", validation_col="is_eval",
+                                          classes=["hi", "lo"], block_cells=cells)
+    for one, many in zip(grow(None), grow(200)):
+        assert one.classes == many.classes
+        for p, q in zip(one.ensembles, many.ensembles):
+            assert len(p.root) == len(q.root) > 0
+            assert np.array_equal(p.child, q.child) and np.array_equal(p.threshold, q.threshold)
+            assert np.allclose(p.value, q.value, atol=1e-12)
+
+
+def test_first_split_is_the_best_of_all(spark):
+    df, x, _, b = _made_up_rows(spark)
+    tree = model.fit_regressors(df, ["b"], TreeSettings(1, 1.0, 1))[0].ensembles[0]
+    known = ~np.isnan(b)
+    x, gap = x[known], b[known] - b[known].mean()
+    gain = lambda part: gap[part].sum() ** 2 / (part.sum() + boosting.RIDGE)
+    best = max((gain(x[:, f] <= t) + gain(x[:, f] > t), f, t) for f in range(3)
+               for t in (np.unique(x[:, f])[:-1] + np.unique(x[:, f])[1:]) / 2)
+    assert (tree.feature[0], tree.threshold[0]) == best[1:]
+    assert tree.base == pytest.approx(b[known].mean())
+    left = x[:, best[1]] <= best[2]
+    assert tree.value[1] == pytest.approx(gap[left].sum() / (left.sum() + boosting.RIDGE))
+
+
+def test_growing_stops_after_rounds_without_gain(spark):
+    df, *_ = _made_up_rows(spark)
+    noise = df.withColumn("a", F.rand(3))
+    stopped = model.fit_regressors(noise, ["a"], TreeSettings(3, 0.3, 300), "is_eval")[0].ensembles[0]
+    assert len(stopped.root) < 100
+    eval_rows = noise.where("is_eval").select("a", vector_to_array("features").alias("x")).collect()
+    x, a = np.array([r.x for r in eval_rows]), np.array([r.a for r in eval_rows])
+    errors = [np.mean((a - replace(stopped, root=stopped.root[:n]).margins(x)) ** 2) for n in range(len(stopped.root) + 1)]
+    assert int(np.argmin(errors)) == len(stopped.root)  # the rounds kept end with the lowest error
+
+
 def test_end_to_end_regression_branch(spark, sf0001):
     def few_trees(trial, seed):
         return replace(models.draw_settings(trial, seed), n_trees=4)
@@ -322,14 +378,18 @@ def test_end_to_end_regression_branch(spark, sf0001):
     assert {r.output for r in phi.select("output").distinct().collect()} == {"kx1_signal"}
 
 
-def test_state_model_is_fitted_once(spark, sf0001):
-    from tessera.session import work_dir
+def test_search_over_the_whole_space(spark, sf001):
+    """As the job runs it: up to 1,000 trees per model, and nothing cut short."""
+    rows = models.hyperparameter_search_job(spark, sf001).collect()
+    _check_trials([r.asDict() for r in rows])
+    assert [tuple(r[k] for k in models.SETTING_NAMES) for r in rows] == \
+        [tuple(getattr(models.draw_settings(t), k) for k in models.SETTING_NAMES) for t in range(2)]
+
+
+def test_state_model_is_fitted_once(spark, sf0001, monkeypatch):
     first, labelled, _, _ = models.fit_state_model(spark, sf0001)
+    monkeypatch.setattr(model, "fit_classifier", None)
     second, _, _, _ = models.fit_state_model(spark, sf0001)
-    cache_root = os.path.join(work_dir(spark), "model-cache")
-    caches = [d for d in os.listdir(cache_root)]
-    attempts = [a for d in caches for a in os.listdir(os.path.join(cache_root, d))]
-    assert len(attempts) == len(caches)
     assert second.classes == first.classes
     a = {r.region: r.prediction for r in first.probabilities(labelled).collect()}
     b = {r.region: r.prediction for r in second.probabilities(labelled).collect()}
@@ -341,7 +401,7 @@ def test_end_to_end_classification_branch(spark, sf001):
         return replace(models.draw_settings(trial, seed), n_trees=4)
     rows = models.end_to_end_experiment_job(spark, sf001, n_trials=1, draw=few_trees).collect()
     got = {(r.stage, r.artefact): r for r in rows}
-    assert got[("fit", "model")].rows == 3
+    assert got[("fit", "model")].rows == 3  # one set of trees per class
     assert got[("attribution", "phi")].rows == got[("data", "splits")].rows * 24 * 3
     assert got[("attribution", "mean_abs")].rows == 24 * 3
     preds = spark.read.parquet(got[("evaluate", "predictions")].path).collect()
