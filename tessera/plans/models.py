@@ -33,7 +33,7 @@ from tessera.plans.evaluation import nest_metrics, write_json_document
 from tessera.plans.tables import TARGET, distinct_regions
 from tessera.session import cut_lineage, output_dir
 from tessera.sources.stages import reuse_or_build
-from tessera.sources.tables import read_table, write_table
+from tessera.sources.tables import read_table, table_paths, write_table
 
 log = logging.getLogger(__name__)
 
@@ -73,13 +73,13 @@ def fit_state_model(spark: SparkSession, data_dir: str, settings: TreeSettings =
         fit_rows = labelled.where(F.col("split").isin("train", "eval")).withColumn("_is_eval", F.col("split") == "eval")
         model.fit_classifier(fit_rows, LABEL, class_list(labelled), settings, "_is_eval").save(os.path.join(folder, "model"))
 
-    folder = reuse_or_build(spark, "state_classifier", data_dir, ["region_table"], asdict(settings), build)
+    folder = reuse_or_build(spark, "state_classifier", table_paths(data_dir, "region_table"), asdict(settings), build)
     return model.BoostedTrees.load(os.path.join(folder, "model")), labelled, frame, feats
 
 
 def class_ensembles(clf: model.BoostedTrees, target: str = LABEL) -> dict[str, model.Ensemble]:
     """The trees of each class, keyed by output name ('state_<class>')."""
-    return {f"{target}_{c}": e for c, e in zip(clf.classes, clf.ensembles)}
+    return {f"{target}_{c}": e for c, e in zip(clf.outputs, clf.ensembles)}
 
 
 def fit_state_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +89,9 @@ def fit_state_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     clf.save(os.path.join(out, "model"))
     scored = clf.probabilities(frame.where((F.col("split") == "eval") & F.col(LABEL).isNotNull()))
     conf = metrics.confusion_counts(scored, LABEL, "prediction")
-    rows = [("eval", r.metric, r.value) for r in metrics.classification_scores(conf, clf.classes).collect()]
+    rows = [("eval", r.metric, r.value) for r in metrics.classification_scores(conf, clf.outputs).collect()]
     write_json_document(spark, nest_metrics(rows), os.path.join(out, "eval_metrics.json"))
-    return scored.select("region", "prediction", *[F.col(f"`p_{c}`").alias(f"p_{c}") for c in clf.classes])
+    return scored.select("region", "prediction", *[F.col(f"`p_{c}`").alias(f"p_{c}") for c in clf.outputs])
 
 
 def predict_held_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def predict_held_out_job(spark: SparkSession, data_dir: str) -> DataFrame:
     clf, frame, _, _ = fit_state_model(spark, data_dir)
     scored = clf.probabilities(frame.where((F.col("split") == "test") & F.col(LABEL).isNotNull()))
     result = scored.select("region", F.col(LABEL).alias("state_true"), F.col("prediction").alias("state"),
-                           *[F.col(f"`p_{c}`").alias(f"state_{c}_probability") for c in clf.classes])
+                           *[F.col(f"`p_{c}`").alias(f"state_{c}_probability") for c in clf.outputs])
     out = output_dir(spark, "predict_held_out")
     write_table(result, out)
     return spark.read.parquet(out)
@@ -110,7 +110,7 @@ def fit_signal_regressor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     frame, _ = model_frame(spark, data_dir)
     rows = ensure_eval(frame.where(F.col(TARGET).isNotNull()), "split", None, ["region"]) \
         .where(F.col("split").isin("train", "eval")).withColumn("_is_eval", F.col("split") == "eval")
-    reg = model.fit_regressors(rows, [TARGET], DEFAULT, "_is_eval")[0]
+    reg = model.fit_regressors(rows, [TARGET], DEFAULT, "_is_eval")
     out = output_dir(spark, "fit_signal_regressor")
     reg.save(os.path.join(out, "model"))
     scored = reg.predict(rows.where(F.col("_is_eval")))
@@ -129,7 +129,7 @@ def signal_regressor_evaluation_job(spark: SparkSession, data_dir: str) -> DataF
     frame, _ = model_frame(spark, data_dir)
     rows = ensure_eval(frame.where(F.col(TARGET).isNotNull()), "split", None, ["region"])
     fit_rows = rows.where(F.col("split").isin("train", "eval")).withColumn("_is_eval", F.col("split") == "eval")
-    reg = model.fit_regressors(fit_rows, [TARGET], DEFAULT, "_is_eval")[0]
+    reg = model.fit_regressors(fit_rows, [TARGET], DEFAULT, "_is_eval")
     out = output_dir(spark, "signal_regressor_evaluation")
     reg.save(os.path.join(out, "model"))
     scored = reg.predict(rows.where(F.col("split").isin("eval", "test")))
@@ -277,30 +277,30 @@ def hyperparameter_search_job(spark: SparkSession, data_dir: str, n_trials: int
 
 # ------------------------------------------------------------------ projection
 
-def embed_2d(frame: DataFrame, label_col: str, key_col: str = "region") -> DataFrame:
-    """Scores on the first two principal components of the centred features.
+def with_principal_axes(frame: DataFrame, key_cols: Sequence[str] = ("region",)) -> DataFrame:
+    """``frame`` with ``x1, x2``: scores on the first two principal components of the centred ``features`` vector.
 
     Each component's sign makes its largest-magnitude loading positive. The
     covariance is a d x d aggregate; the projection is a per-row product.
     Fewer than 3 rows: row i (by key) gets (i, 0).
     """
-    n = frame.count()
-    labels = (frame.where(F.col(label_col).isNotNull()).select(F.col(label_col).cast("string").alias("_l"))
-              .distinct().withColumn("_code", (F.row_number().over(Window.orderBy("_l")) - 1).cast("int")))
-    coded = frame.join(F.broadcast(labels), frame[label_col] == labels["_l"], "left")
-    if n < 3:
-        w = Window.orderBy(key_col)
-        return coded.select(key_col, (F.row_number().over(w) - 1).cast("double").alias("x1"),
-                            F.lit(0.0).alias("x2"), F.col(label_col).alias("true_label"),
-                            F.col("_code").alias("true_label_code"))
-    centred = StandardScaler(withMean=True, withStd=False, inputCol="features", outputCol="_c").fit(frame)
-    pca = PCA(k=2, inputCol="_c", outputCol="_pc").fit(centred.transform(frame))
+    if frame.count() < 3:
+        return frame.withColumns({"x1": (F.row_number().over(Window.orderBy(*key_cols)) - 1).cast("double"), "x2": F.lit(0.0)})
+    centred = StandardScaler(withMean=True, withStd=False, inputCol="features", outputCol="_c").fit(frame).transform(frame)
+    pca = PCA(k=2, inputCol="_c", outputCol="_pc").fit(centred)
     loadings = pca.pc.toArray()
     signs = [1.0 if loadings[np.argmax(np.abs(loadings[:, j])), j] >= 0 else -1.0 for j in range(2)]
-    projected = pca.transform(centred.transform(coded))
     arr = vector_to_array("_pc")
-    return projected.select(key_col, (arr[0] * signs[0]).alias("x1"), (arr[1] * signs[1]).alias("x2"),
-                            F.col(label_col).alias("true_label"), F.col("_code").alias("true_label_code"))
+    return pca.transform(centred).withColumns({"x1": arr[0] * signs[0], "x2": arr[1] * signs[1]}).drop("_c", "_pc")
+
+
+def embed_2d(frame: DataFrame, label_col: str, key_col: str = "region") -> DataFrame:
+    """Projection of the rows on two axes, with their true label and its code in sorted order."""
+    labels = (frame.where(F.col(label_col).isNotNull()).select(F.col(label_col).cast("string").alias("_l"))
+              .distinct().withColumn("_code", (F.row_number().over(Window.orderBy("_l")) - 1).cast("int")))
+    projected = with_principal_axes(frame, [key_col])
+    return projected.join(F.broadcast(labels), F.col(label_col) == F.col("_l"), "left") \
+        .select(key_col, "x1", "x2", F.col(label_col).alias("true_label"), F.col("_code").alias("true_label_code"))
 
 
 def embed_held_out_2d_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -433,7 +433,7 @@ def end_to_end_experiment_job(spark: SparkSession, data_dir: str, n_trials: int
         csv("evaluate", "roc_auc", evaluation.auc_table(preds, f"{target}_true", prob_cols))
         ensembles = class_ensembles(clf, target)
     else:
-        reg = model.fit_regressors(fit_rows, [target], best_settings(trials), "_is_eval")[0]
+        reg = model.fit_regressors(fit_rows, [target], best_settings(trials), "_is_eval")
         reg.save(os.path.join(out, "fit", "model"))
         artefacts.append(("fit", "model", os.path.join(out, "fit", "model"), 1))
         preds = parquet("evaluate", "predictions", reg.predict(test_rows).select(

@@ -24,9 +24,9 @@ from tessera.operators.rangejoin import tile_means
 from tessera.operators.split import single_split
 from tessera.session import cut_lineage, output_dir
 from tessera.sources.annotation import protein_coding_genes
-from tessera.sources.bed import write_tiles_bed
+from tessera.sources.bed import read_bed, write_tiles_bed
 from tessera.sources.stages import reuse_or_build
-from tessera.sources.tables import read_table, write_table
+from tessera.sources.tables import read_table, table_path, table_paths, write_table
 
 log = logging.getLogger(__name__)
 
@@ -264,11 +264,15 @@ def tss_model_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_splits(spark, data_dir).select("split", *REGION_KEYS, "column", "value")
 
 
-def model_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long rows of the interval data stage: split, region, column, value and ``is_target``."""
+def model_splits(spark: SparkSession, data_dir: str, tiles_bed: str | None = None) -> DataFrame:
+    """Long rows of the interval data stage: split, region, column, value and ``is_target``.
+
+    ``tiles_bed`` names a BED file whose lines (offset in the score) serve as tiles instead of those around gene starts.
+    """
     def build(folder: str) -> None:
+        tiles = tiling.peak_tiles(read_bed(spark, tiles_bed)) if tiles_bed else None
         # selection first: fails early when no sample matches the assay list
-        raw, targets = _selected_rpkm(spark, data_dir, os.path.join(folder, "stage"))
+        raw, targets = _selected_rpkm(spark, data_dir, os.path.join(folder, "stage"), tiles)
         rows, report = split_and_repair(model_rows(normalised_signal(raw), targets, REGION_KEYS))
         for r in report.collect():
             log.info("split %s: %d null features, %d outside [0, 1]", r.split, r.null_count, r.clipped)
@@ -276,7 +280,8 @@ def model_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     params = {"window": 2000, "step": 250, "tile": 1000, "target": TARGET_MARK, "excluded": EXCLUDED_MARKS, "assays": ASSAYS,
               "eval": EVAL_CONTIG, "test": TEST_CONTIG}
-    folder = reuse_or_build(spark, "tss_model_splits", data_dir, ["gene_models", "coverage_runs", "sample_sheet"], params, build)
+    inputs = [tiles_bed or table_path(data_dir, "gene_models"), *table_paths(data_dir, "coverage_runs", "sample_sheet")]
+    folder = reuse_or_build(spark, "tss_model_splits", inputs, params, build)
     return spark.read.schema(SPLIT_SCHEMA).parquet(os.path.join(folder, "splits"))
 
 

@@ -16,7 +16,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tessera.session import store_dir
-from tessera.sources.tables import table_path
 
 MANIFEST = "manifest.json"
 
@@ -59,11 +58,9 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not write {path}")
 
 
-def reuse_or_build(spark: SparkSession, stage: str, data_dir: str, table_names: Sequence[str], params: dict,
-                   build: Callable[[str], None]) -> str:
-    """The folder with the output of ``stage`` for these tables and parameters; ``build(folder)`` makes it if there is none."""
-    manifest = json.dumps({"inputs": input_files(spark, [table_path(data_dir, t) for t in table_names]), "params": params},
-                          sort_keys=True)
+def reuse_or_build(spark: SparkSession, stage: str, inputs: Sequence[str], params: dict, build: Callable[[str], None]) -> str:
+    """The folder with the output of ``stage`` for these input paths and parameters; ``build(folder)`` makes it if there is none."""
+    manifest = json.dumps({"inputs": input_files(spark, inputs), "params": params}, sort_keys=True)
     root = os.path.join(store_dir(spark), stage)
     fs, at = _file_system(spark, root)
     attempts = sorted(s.getPath().getName() for s in fs.listStatus(at)) if fs.exists(at) else []

@@ -308,7 +308,7 @@ def test_classifier_save_load_round_trip(spark, tmp_path):
     path = str(tmp_path / "clf")
     clf.save(path)
     again = model.BoostedTrees.load(path)
-    assert again.classes == ["a", "b", "c"] and [len(e.root) for e in again.ensembles] == [3, 3, 3]
+    assert again.outputs == ["a", "b", "c"] and [len(e.root) for e in again.ensembles] == [3, 3, 3]
     before = {r.x: (r.prediction, r.p_a, r.p_b, r.p_c) for r in clf.probabilities(df).collect()}
     after = {r.x: (r.prediction, r.p_a, r.p_b, r.p_c) for r in again.probabilities(df).collect()}
     assert before == after
@@ -333,7 +333,7 @@ def test_blocks_on_executors_grow_the_same_trees(spark):
     grow = lambda cells: model.fit_models(coded, fits, ["code", "a", "b"], ["region"], fold_col="fold", validation_col="is_eval",
                                           classes=["hi", "lo"], block_cells=cells)
     for one, many in zip(grow(None), grow(200)):
-        assert one.classes == many.classes
+        assert one.outputs == many.outputs
         for p, q in zip(one.ensembles, many.ensembles):
             assert len(p.root) == len(q.root) > 0
             assert np.array_equal(p.child, q.child) and np.array_equal(p.threshold, q.threshold)
@@ -342,7 +342,7 @@ def test_blocks_on_executors_grow_the_same_trees(spark):
 
 def test_first_split_is_the_best_of_all(spark):
     df, x, _, b = _made_up_rows(spark)
-    tree = model.fit_regressors(df, ["b"], TreeSettings(1, 1.0, 1))[0].ensembles[0]
+    tree = model.fit_regressors(df, ["b"], TreeSettings(1, 1.0, 1)).ensembles[0]
     known = ~np.isnan(b)
     x, gap = x[known], b[known] - b[known].mean()
     gain = lambda part: gap[part].sum() ** 2 / (part.sum() + boosting.RIDGE)
@@ -357,7 +357,7 @@ def test_first_split_is_the_best_of_all(spark):
 def test_growing_stops_after_rounds_without_gain(spark):
     df, *_ = _made_up_rows(spark)
     noise = df.withColumn("a", F.rand(3))
-    stopped = model.fit_regressors(noise, ["a"], TreeSettings(3, 0.3, 300), "is_eval")[0].ensembles[0]
+    stopped = model.fit_regressors(noise, ["a"], TreeSettings(3, 0.3, 300), "is_eval").ensembles[0]
     assert len(stopped.root) < 100
     eval_rows = noise.where("is_eval").select("a", vector_to_array("features").alias("x")).collect()
     x, a = np.array([r.x for r in eval_rows]), np.array([r.a for r in eval_rows])
