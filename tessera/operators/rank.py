@@ -12,6 +12,8 @@ many.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 from tessera.functions.guards import broadcast_if_small
 from tessera.session import cut_lineage
 
+#: A quantile sketch is off by at most this share of the ranks (1 / accuracy).
+SKETCH_ACCURACY = 10_000
 RUNNING = {"sum": (F.sum, lambda a, b: a + F.coalesce(b, F.lit(0))), "max": (F.max, F.greatest), "min": (F.min, F.least)}
 
 
@@ -89,83 +93,59 @@ def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str) -> Dat
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> list[float | None]:
-    """Linearly interpolated quantiles (position (n-1)p over sorted non-null values) of a whole column.
-
-    Ties are collapsed first and only the at most 2 x len(probs) rows that hold
-    the needed positions reach the driver.
-    """
-    pos = value_counts_with_positions(df, [], value_col)
-    n_row = df.where(F.col(value_col).isNotNull()).agg(F.count(F.lit(1))).first()[0]
-    if not n_row:
-        return [None for _ in probs]
-    wanted = sorted({k for p in probs for k in (int((n_row - 1) * p // 1), -int(-((n_row - 1) * p) // 1))})
-    arr = F.array(*[F.lit(k) for k in wanted])
-    first, last = F.col("cum_n") - F.col("n"), F.col("cum_n") - 1
-    hit = F.exists(arr, lambda k: (k >= first) & (k <= last))
-    rows = pos.where(hit).select(value_col, "n", "cum_n").collect()
-    at = {}
-    for r in rows:
-        for k in wanted:
-            if r.cum_n - r.n <= k <= r.cum_n - 1:
-                at[k] = r[value_col]
-    out = []
-    for p in probs:
-        h = (n_row - 1) * p
-        lo, hi = int(h // 1), -int(-h // 1)
-        out.append(at[lo] + (h - lo) * (at[hi] - at[lo]))
-    return out
+    """Linearly interpolated quantiles (position (n-1)p over sorted non-null values) of a whole column."""
+    names = {f"q{i}": (p, False) for i, p in enumerate(probs)}
+    row = group_quantiles(df.select(value_col, F.lit(0).alias("_whole")), ["_whole"], value_col, names).first()
+    return [row[n] if row else None for n in names]
 
 
 def group_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
                     wanted: dict[str, tuple[float, bool]], max_groups: int = 1_000_000) -> DataFrame:
-    """Exact, linearly interpolated quantiles per group without holding a group in one task.
+    """Exact, linearly interpolated quantiles per group without sorting the values.
 
     ``wanted`` maps an output column to ``(prob, positive_only)``; a positive-only
-    quantile is taken over the group's values > 0. The result has one row per
-    group that has a non-null value: position ``h = (n - 1) * prob`` over the n
-    sorted values, ``v[floor h] + (h - floor h) * (v[ceil h] - v[floor h])``,
+    quantile is taken over the group's values > 0. Position ``h = (n - 1) * prob`` over the n
+    sorted values gives ``v[floor h] + (h - floor h) * (v[ceil h] - v[floor h])``;
     null when the group has no (positive) value. Every group of ``df`` gets a row.
 
-    Equal values are collapsed first and the (group, value, count) table is
-    written once. Cumulative counts come from ``prefix_sums``, so a group holding
-    a large share of all rows is spread over many tasks. Positive values are the top of each group's order,
-    so one cumulative count serves both kinds of quantile. Only the rows that
-    hold a needed position survive to the final per-group aggregation.
+    A mergeable sketch brackets each wanted position within a few ten-thousandths of the ranks. A second pass counts
+    the values between brackets and keeps apart only those inside, where the position must lie. So
+    ``df`` is read twice: cut its lineage first if it is costly. Of a group, one task sees about
+    ``4 * len(wanted) / SKETCH_ACCURACY`` of the distinct values.
     """
-    g = list(group_cols)
-    v = F.col(value_col)
-    # written once to the checkpoint folder: the slicing below runs several jobs over it,
-    # and the (often costly) input plan must not be recomputed for each
-    counted = cut_lineage(df.groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_n")))
-    counts = counted.where(v.isNotNull())
-    cum = prefix_sums(counts, g, value_col, True, ["_n"], prefix="_cum")
-    # every group, including one whose values are all null (its quantiles are null)
-    totals = counted.groupBy(*g).agg(F.sum(F.when(v.isNotNull(), F.col("_n")).otherwise(0)).alias("_all"),
-                                     F.sum(F.when(v > 0, F.col("_n")).otherwise(0)).alias("_pos"))
-    picks = []
+    g, v = list(group_cols), F.col(value_col)
+    margin = 2 / SKETCH_ACCURACY
+    aggs = [F.count(v).alias("_all"), F.count(F.when(v > 0, v)).alias("_pos")]
     for i, (prob, positive_only) in enumerate(wanted.values()):
+        values = F.when(v > 0, v) if positive_only else v
+        ends = F.percentile_approx(values, [max(0.0, prob - margin), min(1.0, prob + margin)], SKETCH_ACCURACY)
+        aggs.append(ends.alias(f"_ends{i}"))
+    brackets = cut_lineage(df.groupBy(*g).agg(*aggs))
+
+    ends = [(F.col(f"_ends{i}")[0], F.col(f"_ends{i}")[1]) for i in range(len(wanted))]
+    inside = reduce(or_, [(v >= low) & (v <= high) for low, high in ends])
+    gap = sum((F.when(v > high, 1).otherwise(0) for _, high in ends), F.lit(0))
+    runs = df.where(v.isNotNull()).join(broadcast_if_small(brackets, max_groups), g) \
+        .groupBy(*g, F.when(inside, v).alias("_value"), F.when(~F.coalesce(inside, F.lit(False)), gap).alias("_gap")) \
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(v).alias("_low"), F.max(v).alias("_high"))
+    before = Window.partitionBy(*g).orderBy("_low").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_first", F.coalesce(F.sum("_n").over(before), F.lit(0))) \
+        .join(broadcast_if_small(brackets.select(*g, "_all", "_pos"), max_groups), g)
+
+    def value_at(position: Column) -> Column:
+        """The value at a position of the sorted group. Next to a bracket it is an end of the run between two."""
+        last = F.col("_first") + F.col("_n") - 1
+        exact = F.when(position == F.col("_first"), F.col("_low")).when((position == last) | (F.col("_low") == F.col("_high")), F.col("_high"))
+        found = F.coalesce(exact, F.raise_error(F.lit("a quantile lies outside its bracket")).cast("double"))
+        return F.max(F.when((position >= F.col("_first")) & (position <= last), found))
+
+    picks = []
+    for i, (name, (prob, positive_only)) in enumerate(wanted.items()):
         n = F.col("_pos") if positive_only else F.col("_all")
-        base = (F.col("_all") - F.col("_pos")) if positive_only else F.lit(0)
-        h = (n - 1).cast("double") * F.lit(float(prob))
-        totals = totals.withColumns({f"_h{i}": h, f"_lo{i}": base + F.floor(h), f"_hi{i}": base + F.ceil(h),
-                                     f"_cnt{i}": n})
-        picks.append(i)
-    positioned = cum.join(broadcast_if_small(totals, max_groups), g)
-    first, last = F.col("_cum_n") - F.col("_n"), F.col("_cum_n") - 1
-    covers = lambda pos: (F.col(pos) >= first) & (F.col(pos) <= last)
-    hit = F.lit(False)
-    for i in picks:
-        hit = hit | covers(f"_lo{i}") | covers(f"_hi{i}")
-    aggs = []
-    for i in picks:
-        aggs += [F.max(F.when(covers(f"_lo{i}"), v)).alias(f"_vlo{i}"),
-                 F.max(F.when(covers(f"_hi{i}"), v)).alias(f"_vhi{i}"),
-                 F.first(f"_h{i}").alias(f"_h{i}"), F.first(f"_cnt{i}").alias(f"_cnt{i}")]
-    chosen = positioned.where(hit).groupBy(*g).agg(*aggs)
-    out = totals.select(*g).join(chosen, g, "left")
-    result = []
-    for i, name in zip(picks, wanted):
-        lo_v, hi_v, h = F.col(f"_vlo{i}"), F.col(f"_vhi{i}"), F.col(f"_h{i}")
-        q = lo_v + (h - F.floor(h)) * (hi_v - lo_v)
-        result.append(F.when(F.col(f"_cnt{i}") > 0, q).alias(name))
-    return out.select(*g, *result)
+        h = (n - 1) * F.lit(float(prob))
+        start = F.col("_all") - n
+        picks += [value_at(start + F.floor(h)).alias(f"_lo{i}"), value_at(start + F.ceil(h)).alias(f"_hi{i}"),
+                  F.first(F.when(n > 0, h - F.floor(h))).alias(f"_part{i}")]
+    found = brackets.select(*g).join(runs.groupBy(*g).agg(*picks), g, "left")
+    return found.select(*g, *[F.when(F.col(f"_part{i}").isNotNull(), F.col(f"_lo{i}") + F.col(f"_part{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
+                              .alias(name) for i, name in enumerate(wanted)])

@@ -168,7 +168,7 @@ def _rpkm_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upper_quartile_factors_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact per-sample upper-quartile factor of non-zero RPKM (1 when none)."""
-    return normalize.upper_quartile_factors(_rpkm_with_totals(spark, data_dir), "rpkm")
+    return normalize.upper_quartile_factors(cut_lineage(_rpkm_with_totals(spark, data_dir)), "rpkm")
 
 
 def approx_upper_quartile_factors_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -223,13 +223,13 @@ def tile_signal_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def regions_by_tile_offset_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One feature vector per region, ordered by sample then offset."""
     raw, _ = _selected_rpkm(spark, data_dir)
-    return reshape.regions_by_offset(normalised_signal(raw), REGION_KEYS)
+    return reshape.regions_by_offset(cut_lineage(normalised_signal(cut_lineage(raw))), REGION_KEYS)
 
 
 def target_tile_means_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region and target sample: mean of its tile values."""
     raw, targets = _selected_rpkm(spark, data_dir)
-    signal = normalised_signal(raw).where(F.col("sample").isin(targets))
+    signal = normalised_signal(cut_lineage(raw)).where(F.col("sample").isin(targets))
     return reshape.tile_means_per_region(signal, REGION_KEYS, "target")
 
 

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators.rank import group_quantiles
 
@@ -61,6 +62,21 @@ def test_group_quantiles_match_numpy(spark, partitions):
                 assert have == pytest.approx(want, rel=1e-12, abs=1e-12), (group, name)
 
 
+def test_large_groups_match_numpy(spark):
+    """More values than the sketch keeps, so brackets are narrow: a skewed group, one of ties, and a single value."""
+    rng = np.random.default_rng(3)
+    groups = {"skewed": np.exp(rng.normal(size=150_000) * 4) - 1, "ties": np.floor(rng.exponential(size=60_000) * 3), "flat": np.full(30_000, 2.5)}
+    frames = [spark.createDataFrame([(g, v.tolist())], "g string, vs array<double>") for g, v in groups.items()]
+    df = frames[0].union(frames[1]).union(frames[2]).select("g", F.explode("vs").alias("v")).repartition(6)
+    wanted = WANTED | {f"d{i}": (i / 10, False) for i in range(11)}
+    found = group_quantiles(df, ["g"], "v", wanted)
+    for r in found.collect():
+        values = groups[r.g]
+        for name, (prob, positive) in wanted.items():
+            assert r[name] == pytest.approx(np.quantile(values[values > 0] if positive else values, prob), rel=1e-12), (r.g, name)
+    assert "rangepartitioning" not in found._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("inclusive", [True, False])
 @pytest.mark.parametrize("ascending", [True, False])
 def test_prefix_extremes_match_brute_force(spark, inclusive, ascending):
