@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tessera.functions.guards import broadcast_if_small
-from tessera.llm.components import connected_components
+from tessera.llm.components import compact, connected_components
 from tessera.llm.texts import map_texts
 from tessera.operators.rank import prefix_sums
 from tessera.session import cut_lineage
@@ -148,7 +148,7 @@ def _shingles(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs that link: first by parity bits, then by the shingles of the documents left."""
-    likely = cut_lineage(_keep_pairs(pairs, sketches.select("id", "n", F.col("bits").alias("value")),
+    likely, _ = compact(_keep_pairs(pairs, sketches.select("id", "n", F.col("bits").alias("value")),
                                      lambda n, x, m, y: may_link(n, m, differing_bits(x, y))))
     shingles = _shingles(docs, likely.select(F.col("a").alias("id")).union(likely.select(F.col("b").alias("id"))).distinct())
 
@@ -156,7 +156,7 @@ def _verified(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFra
         common = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
         return 100 * common >= SIMILARITY * (n + m - common)
 
-    return cut_lineage(_keep_pairs(likely, shingles, link))
+    return compact(_keep_pairs(likely, shingles, link))[0]
 
 
 def _rare_codes(sketches: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def _rare_codes(sketches: DataFrame) -> DataFrame:
     by_size = F.sort_array(F.collect_list(F.struct("size", "code")), asc=False)
     rare = shared(every).groupBy("id", "band", "spare").agg(by_size.alias("codes")) \
         .select("id", F.explode(F.slice("codes", F.col("spare") + 1, F.size("codes") + 1)).alias("c")).select("id", "c.code")
-    return cut_lineage(shared(cut_lineage(rare)))
+    return compact(shared(compact(rare)[0]))[0]
 
 
 def _with_centres(members: DataFrame, turn: int) -> DataFrame:
@@ -308,7 +308,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "bands", "bits"))))
 
     buckets = _rare_codes(sketches)
-    members = cut_lineage(buckets.where(F.col("size") > SMALL_BUCKET).groupBy("id").agg(
+    members, _ = compact(buckets.where(F.col("size") > SMALL_BUCKET).groupBy("id").agg(
         F.sum("size").alias("meets"), F.collect_list("code").alias("codes")))
     small = buckets.where(F.col("size") <= SMALL_BUCKET).select("code", "id")
     pairs = small.withColumnRenamed("id", "a").join(small.withColumnRenamed("id", "b"), "code").where("a < b").select("a", "b")
