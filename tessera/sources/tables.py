@@ -37,3 +37,8 @@ def written(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` completed (its success marker exists)."""
     return path_exists(spark, os.path.join(folder, "_SUCCESS"))
 
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has written itself."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
