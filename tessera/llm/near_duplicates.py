@@ -24,7 +24,8 @@ from tessera.functions.guards import broadcast_if_small
 from tessera.llm.components import compact, connected_components
 from tessera.llm.texts import map_texts
 from tessera.operators.rank import prefix_sums
-from tessera.session import cut_lineage
+from tessera.session import cut_lineage, output_dir
+from tessera.sources.tables import delete_folder
 
 SHINGLE_WORDS = 5
 #: Two sets link when 100 * intersection >= SIMILARITY * union.
@@ -300,12 +301,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     yield *key, 0, None, [], b""
         return work
 
-    sketched = cut_lineage(map_texts(docs, "id", "text", [
+    spark, folder = docs.sparkSession, output_dir(docs.sparkSession, "sketches")
+    map_texts(docs, "id", "text", [
         T.StructField("n", T.LongType()), T.StructField("content", T.BinaryType()),
-        T.StructField("bands", BANDS), T.StructField("bits", T.BinaryType())], prepare))
+        T.StructField("bands", BANDS), T.StructField("bits", T.BinaryType())], prepare).write.parquet(folder)
+    sketched = spark.read.parquet(folder)
     # copies of a set hang below its first document, which alone takes part in the join
     sketches = cut_lineage(sketched.where("n > 0 AND id IS NOT NULL").groupBy("content").agg(
         F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "bands", "bits"))))
+    sketched = cut_lineage(sketched.select("id", "n", "content"))
+    delete_folder(spark, folder)  # made above; the sketches of distinct texts go on
 
     buckets = _rare_codes(sketches)
     members, _ = compact(buckets.where(F.col("size") > SMALL_BUCKET).groupBy("id").agg(
