@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import look_up
 from tessera.operators.rank import value_ranks
 from tessera.session import cut_lineage
 
@@ -48,10 +49,11 @@ def spearman(pairs: DataFrame, y: str, p: str, group_cols: Sequence[str] = ("sco
     ordered window.
     """
     ok = cut_lineage(pairs.where(F.col(y).isNotNull() & F.col(p).isNotNull()).select(*group_cols, y, p))
-    # ranks are joined back by (group, value), so no row identifier is needed
-    ranks = value_ranks(ok, group_cols, p).withColumnRenamed("rank", "_rp")
-    both = ok.join(value_ranks(ok, group_cols, y).withColumnRenamed("rank", "_ry"), [*group_cols, y]) \
-        .join(ranks, [*group_cols, p])
+    # ranks are looked up by (group, value), so no row identifier is needed; tied values make frequent keys
+    both = ok
+    for column, rank in ((y, "_ry"), (p, "_rp")):
+        ranks = cut_lineage(value_ranks(ok, group_cols, column).withColumnRenamed("rank", rank))
+        both = look_up(both, ranks, [*group_cols, column], rank, "n")
     agg = both.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.corr("_ry", "_rp").alias("_rho"),
                                         F.stddev_pop("_ry").alias("_sy"), F.stddev_pop("_rp").alias("_sp"))
     rho = F.when((F.col("_n") >= 2) & (F.col("_sy") > 0) & (F.col("_sp") > 0), F.col("_rho"))

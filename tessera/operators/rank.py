@@ -87,9 +87,9 @@ def value_counts_with_positions(df: DataFrame, group_cols: Sequence[str], value_
 
 
 def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
-    """``rank`` of every distinct value within its group: the mean of its rows' 1-based positions."""
+    """``rank`` of every distinct value within its group (the mean of its rows' 1-based positions), and its rows ``n``."""
     return value_counts_with_positions(df, group_cols, value_col) \
-        .select(*group_cols, value_col, (F.col("cum_n") - (F.col("n") - 1) / 2.0).alias("rank"))
+        .select(*group_cols, value_col, (F.col("cum_n") - (F.col("n") - 1) / 2.0).alias("rank"), "n")
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float]) -> list[float | None]:

@@ -9,6 +9,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import look_up
 from tessera.operators.rank import prefix_extremes, prefix_sums
 from tessera.plans.signal import TILE_KEYS, coverage_tile_means_job
 from tessera.plans.signal_sql import COVERAGE_TILE_MEANS_SQL
@@ -67,14 +68,14 @@ def coverage_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_tie_ranks(signal: DataFrame, group_col: str, value_col: str) -> DataFrame:
-    """``rank`` of every distinct value within its group; values equal but for rounding share their mean position."""
+    """``rank`` of every distinct value within its group, and its rows ``n``; values equal but for rounding share their mean position."""
     counts = signal.groupBy(group_col, value_col).agg(F.count("*").alias("n"))
     stepped = prefix_extremes(counts, [group_col], value_col, True, {"lower": (value_col, "max")}, inclusive=False)
     gap = F.col(value_col) - F.col("lower") > ROUNDING * F.greatest(F.abs(value_col), F.abs("lower"))
     placed = cut_lineage(prefix_sums(stepped.withColumn("step", F.coalesce(gap, F.lit(True)).cast("long")), [group_col],
                                      value_col, True, ["n", "step"]))
     ties = placed.groupBy(group_col, "cum_step").agg((F.max("cum_n") - (F.sum("n") - 1) / 2).alias("rank"))
-    return placed.join(ties, [group_col, "cum_step"]).select(group_col, value_col, "rank")
+    return placed.join(ties, [group_col, "cum_step"]).select(group_col, value_col, "rank", "n")
 
 
 def sample_signal_correlation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def sample_signal_correlation_job(spark: SparkSession, data_dir: str) -> DataFra
     spread = {r["sample"]: r["low"] < r["high"] for r in
               ranks.groupBy("sample").agg(F.min("rank").alias("low"), F.max("rank").alias("high")).collect()}
     samples = sorted(spread)
-    tiles = cut_lineage(means.join(ranks, ["sample", "mean"]).groupBy(*TILE_KEYS).agg(
+    tiles = cut_lineage(look_up(means, ranks, ["sample", "mean"], "rank", "n").groupBy(*TILE_KEYS).agg(
         F.sort_array(F.collect_list(F.struct("sample", "rank"))).alias("ranks"))
         .select(array_to_vector(F.transform("ranks", lambda r: r["rank"])).alias("ranks")))
     n = tiles.count()
