@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from tessera.functions.draws import index_below, uniform
 from tessera.functions.guards import collect_bounded
 from tessera.operators.rank import ordinals
-from tessera.session import ship_package
+from tessera.session import cut_lineage, ship_package
 
 MAX_CLASSES = 10_000
+#: Cells of a class in the search for neighbours; larger classes have larger cells.
+MAX_PIVOTS = 1024
 
 
 class TooFewRows(ValueError):
@@ -211,28 +213,74 @@ def smote(df: DataFrame, label_col: str, feature_col: str, key_cols: Sequence[st
     return originals.unionByName(synthetic.select(*originals.columns))
 
 
+def cells_to_compare(pivots: np.ndarray, size: np.ndarray, radius: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (i, j) of cells such that a row of cell j may be one of the k nearest of a row of cell i.
+
+    A cell holds ``size`` rows, none farther than ``radius`` from its pivot. By the triangle inequality the cells
+    nearest to a row's own pivot bound the distance of its k-th neighbour, and cells that begin beyond it are left out.
+    """
+    apart = np.sqrt(np.maximum(((pivots[:, None] - pivots[None]) ** 2).sum(axis=2), 0))
+    reach = apart + radius
+    order = np.argsort(reach, axis=1)
+    enough = np.argmax(np.cumsum(size[order], axis=1) > min(k, size.sum() - 1), axis=1)  # the row itself does not count
+    farthest = radius + np.take_along_axis(reach, order, 1)[np.arange(len(pivots)), enough]
+    return np.nonzero(apart - radius - radius[:, None] <= farthest[:, None] * (1 + 1e-9) + 1e-12)
+
+
 def _neighbour_table(numbered: DataFrame, seeds: DataFrame, label_col: str, k: int, block_rows: int) -> DataFrame:
     """Exact k nearest same-class rows (Euclidean, self excluded) of every seed row.
 
-    Candidates are cut into blocks of ``block_rows`` by draw-order number; each
-    (seed block, candidate block) pair of a class is one cogrouped task that
-    computes its distances with numpy and keeps a local top k. A final per-seed
-    ranking over at most k rows per block gives the global top k. Memory per task
-    is bounded by the block sizes, never by a class size.
+    Each row belongs to the cell of its nearest pivot; the first rows of the seeded order, one for each
+    ``block_rows`` of a class, are the pivots. Only cells that can hold neighbours are compared (``cells_to_compare``).
+    A pair of cells is cut into blocks of about ``block_rows``, and each pair of blocks is one cogrouped task that
+    keeps a local top k, so memory is bounded by the block sizes, never by a class or a cell. A final ranking per
+    seed over at most k rows per block gives the global top k.
     Output: (label, seed number, rank 1..k, neighbour number).
     """
-    blocks = (numbered.groupBy(label_col).agg(F.max("_ord").alias("_max"))
-              .withColumn("_nbk", (F.floor((F.col("_max") - 1) / block_rows) + 1).cast("int")))
-    s = (seeds.join(F.broadcast(blocks), label_col)
-         .withColumn("_sb", F.floor((F.col("_ord") - 1) / block_rows).cast("int"))
-         .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.col("_nbk") - 1))))
-    c = (numbered.join(F.broadcast(blocks), label_col)
-         .withColumn("_cb", F.floor((F.col("_ord") - 1) / block_rows).cast("int"))
-         .withColumn("_sb", F.explode(F.sequence(F.lit(0), F.col("_nbk") - 1))))
-    keys = [label_col, "_sb", "_cb"]
-    ship_package(numbered.sparkSession)
+    spark = numbered.sparkSession
+    ship_package(spark)
+    wanted = numbered.groupBy(label_col).agg(F.least(F.lit(MAX_PIVOTS), F.ceil(F.max("_ord") / block_rows)).alias("_pivots"))
+    found = collect_bounded(numbered.join(F.broadcast(wanted), label_col).where("_ord <= _pivots").select(label_col, "_f"),
+                            MAX_PIVOTS * 1000, "pivots")
+    pivots: dict[str, list] = {}
+    for r in found:
+        pivots.setdefault(r[label_col], []).append(r._f)
+    shared = spark.sparkContext.broadcast({label: np.array(rows) for label, rows in pivots.items()})
+
+    def place(batches):
+        for rows in batches:
+            cell, away = np.zeros(len(rows), np.int32), np.zeros(len(rows))
+            for label, at in rows.groupby(label_col).indices.items():
+                x, p = np.stack(rows["_f"].to_numpy()[at]), shared.value[label]
+                square = (x ** 2).sum(axis=1)[:, None] + (p ** 2).sum(axis=1) - 2 * x @ p.T
+                cell[at] = square.argmin(axis=1)
+                away[at] = np.sqrt(((x - p[cell[at]]) ** 2).sum(axis=1))
+            yield rows.assign(_cell=cell, _away=away)
+
+    schema = f"`{label_col}` string, _ord long, _f array<double>, _cell int, _away double"
+    placed = cut_lineage(numbered.select(label_col, "_ord", "_f").mapInPandas(place, schema))
+    cells = placed.groupBy(label_col, "_cell").agg(F.count("*").alias("n"), F.max("_away").alias("radius"))
+    by_label: dict[str, list] = {}
+    for r in collect_bounded(cells, MAX_PIVOTS * 1000, "cells"):
+        by_label.setdefault(r[label_col], []).append((r._cell, r.n, r.radius))
+    pairs = []
+    for label, held in by_label.items():
+        cell, size, radius = map(np.array, zip(*held))
+        blocks = -(-size // block_rows)
+        pairs += [(label, int(cell[i]), int(cell[j]), int(blocks[i]), int(blocks[j]))
+                  for i, j in zip(*cells_to_compare(shared.value[label][cell], size, radius, k))]
+    pairs = F.broadcast(spark.createDataFrame(pairs, f"`{label_col}` string, _i int, _j int, _ni int, _nj int"))
+
+    def dealt(rows: DataFrame, own: str, n_own: str, block: str, n_other: str, other: str) -> DataFrame:
+        """Rows of a cell for every block of each cell that they meet."""
+        return rows.withColumnRenamed("_cell", own).join(pairs, [label_col, own]) \
+            .withColumn(block, F.pmod("_ord", F.col(n_own)).cast("int")).withColumn(other, F.explode(F.sequence(F.lit(0), F.col(n_other) - 1)))
+
+    keys = [label_col, "_i", "_j", "_sb", "_cb"]
+    s = dealt(placed.join(seeds.select(label_col, "_ord"), [label_col, "_ord"], "left_semi"), "_i", "_ni", "_sb", "_nj", "_cb")
+    c = dealt(placed, "_j", "_nj", "_cb", "_ni", "_sb")
     local = (s.select(*keys, F.col("_ord").alias("_so"), F.col("_f").alias("_sf")).groupBy(*keys)
-             .cogroup(c.select(*keys, F.col("_ord").alias("_co"), F.col("_f").alias("_cf")).groupBy(*keys))
+             .cogroup(c.select(*[F.col(x).alias(x) for x in keys], F.col("_ord").alias("_co"), F.col("_f").alias("_cf")).groupBy(*keys))
              .applyInPandas(_knn_block_keyed(k, label_col), f"{label_col} string, _ord long, _nb long, _d double"))
     w = Window.partitionBy(label_col, "_ord").orderBy("_d", "_nb")
     return (local.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)

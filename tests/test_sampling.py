@@ -88,6 +88,30 @@ def test_smote_rows_lie_on_neighbour_segments(spark):
     assert ok == len(synth)
 
 
+def test_neighbours_of_clustered_rows(spark, monkeypatch):
+    """Made-up clusters, copies and a far row: neighbours equal a full comparison, which most pairs of cells are spared."""
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(20, 5)) * 100
+    x = np.concatenate([centres[rng.integers(0, 20, 900)] + rng.normal(size=(900, 5)), np.tile(centres[0], (6, 1)), np.full((1, 5), 1e4)])
+    rows = [("a", i + 1, v.tolist()) for i, v in enumerate(x)] + [("b", i, [float(i)] * 5) for i in (1, 2, 3)]
+    numbered = spark.createDataFrame(rows, "label string, _ord long, _f array<double>").repartition(4)
+    compared, choose = [], sampling.cells_to_compare
+    monkeypatch.setattr(sampling, "cells_to_compare", lambda p, size, *more: compared.append((size, choose(p, size, *more))) or compared[-1][1])
+    found = sampling._neighbour_table(numbered, numbered.where("_ord % 3 = 0"), "label", 4, 16).collect()
+    distance = ((x[:, None] - x[None]) ** 2).sum(axis=2)
+    np.fill_diagonal(distance, np.inf)
+    near = {}
+    for r in found:
+        near.setdefault((r.label, r._ord), []).append((r._rank, r._nb))
+    assert {o for label, o in near if label == "a"} == set(range(3, len(x) + 1, 3))
+    for (label, o), neighbours in near.items():
+        if label == "a":
+            assert np.allclose([distance[o - 1, n - 1] for _, n in sorted(neighbours)], np.sort(distance[o - 1])[:4], atol=1e-6)
+    assert sorted(n for _, n in near["b", 3]) == [1, 2]
+    size, (i, j) = max(compared, key=lambda c: c[0].sum())
+    assert (size[i] * size[j]).sum() < 0.2 * len(x) ** 2
+
+
 def test_holdout_needs_four_rows(spark):
     with pytest.raises(sampling.TooFewRows):
         sampling.stratified_holdout(_labelled(spark, {"a": 2, "b": 1}), "label", ["key"])
