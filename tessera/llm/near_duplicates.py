@@ -39,6 +39,8 @@ BLOCKS = 80
 SMALL_SET = 256
 #: Buckets up to this size compare all their pairs, larger ones compare with changing centres.
 SMALL_BUCKET = 24
+#: Turns end when one links less than one in so many documents of large buckets.
+FEW_LINKS = 20
 #: Rough bounds of a tile, the unit in which sets travel to be compared, and the sets of it compared at once.
 TILE_SETS, TILE_SHINGLES = 4096, 1_000_000
 BLOCK_SETS = 512
@@ -174,10 +176,11 @@ def _rare_codes(sketches: DataFrame) -> DataFrame:
 def _with_centres(members: DataFrame, turn: int) -> DataFrame:
     """Pairs of a large bucket's documents with its centre, where their components differ.
 
-    The centre is first the document that meets most others, then one drawn anew each turn.
+    The centre is first the document that meets most others, then the first in an order drawn anew each turn. Buckets
+    of one group mostly share it, so a document meets few centres.
     """
     large = members.select("id", "component", "meets", F.explode("codes").alias("code"))
-    rank = -F.col("meets") if turn == 0 else F.xxhash64("id", "code", F.lit(turn))
+    rank = -F.col("meets") if turn == 0 else F.xxhash64("id", F.lit(turn))
     centres = large.groupBy("code").agg(F.min(F.struct(rank.alias("rank"), "id", "component")).alias("c")) \
         .select("code", F.col("c.id").alias("centre"), F.col("c.component").alias("of"))
     return large.join(centres, "code").where("component <> of") \
@@ -286,7 +289,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` is the smallest id reachable by links. Equal sets are joined once. A null, empty
     or blank text has no shingles and links with nothing; rows that share an id count as one document.
     Buckets of very many documents are compared with their centres, turn after turn, until a turn links
-    nothing new; documents still outside a bucket's main component then meet all others there.
+    few; documents still outside a bucket's main component then meet all others there.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
@@ -313,26 +316,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     delete_folder(spark, folder)  # made above; the sketches of distinct texts go on
 
     buckets = _rare_codes(sketches)
-    members, _ = compact(buckets.where(F.col("size") > SMALL_BUCKET).groupBy("id").agg(
+    members, n_members = compact(buckets.where(F.col("size") > SMALL_BUCKET).groupBy("id").agg(
         F.sum("size").alias("meets"), F.collect_list("code").alias("codes")))
     small = buckets.where(F.col("size") <= SMALL_BUCKET).select("code", "id")
     pairs = small.withColumnRenamed("id", "a").join(small.withColumnRenamed("id", "b"), "code").where("a < b").select("a", "b")
 
     near = _verified(pairs.union(_with_centres(members.withColumn("component", F.col("id")), 0)).distinct(), sketches, docs)
-    components, turn = connected_components(near, "a", "b").withColumnRenamed("node", "id"), 0
-    found = members
-    while not found.isEmpty():
+    named = lambda links: connected_components(links, "a", "b").withColumnRenamed("node", "id")
+    place = lambda: members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    components, turn, linked = named(near), 0, n_members
+    while linked > n_members / FEW_LINKS:
         turn += 1
-        placed = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        found = _verified(_with_centres(placed, turn).distinct(), sketches, docs)
-        if found.isEmpty():
-            found = _stray_links(placed, docs)
-            near, last = near.union(found), True
-        else:
-            near, last = near.union(found), False
-        components = connected_components(near, "a", "b").withColumnRenamed("node", "id")
-        if last:
-            break
+        found = _verified(_with_centres(place(), turn).distinct(), sketches, docs)
+        linked, near = found.count(), near.union(found)
+        components = named(near)
+    if n_members:
+        components = named(near.union(_stray_links(place(), docs)))
     return sketched.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "content") \
         .join(sketches.select("content", "id"), "content", "left").join(components, "id", "left") \
         .select(id_col, "n_shingles", F.coalesce("component", "id", id_col).alias("component_id"))
