@@ -1,17 +1,20 @@
 """Stage outputs that later runs and sessions reuse.
 
-Beside each output lies a manifest: the input files with their lengths and modification times, and all
-parameters. An output is reused only if its manifest is what a run would write now, so a table that was
-rewritten in place, or another parameter, leads to a new one. The manifest is written last; an attempt that
+Beside each output lies a manifest: the input files with their lengths and modification times, all
+parameters, and a digest of this package's code. An output is reused only if its manifest is what a run would write now, so
+a table that was rewritten in place, another parameter or another version of the code leads to a new one. The manifest is written last; an attempt that
 stopped early has none and is never used. Each attempt has a folder of its own, so nothing is overwritten.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import uuid
 from collections.abc import Callable, Sequence
+from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +23,13 @@ from tessera.session import store_dir
 MANIFEST = "manifest.json"
 
 
+@lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of the package's modules, as outputs of other code may differ in form or content."""
+    package = Path(__file__).parent.parent
+    return hashlib.sha256(b"".join(path.read_bytes() for path in sorted(package.rglob("*.py")))).hexdigest()
+
+
 def _file_system(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -60,7 +70,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def reuse_or_build(spark: SparkSession, stage: str, inputs: Sequence[str], params: dict, build: Callable[[str], None]) -> str:
     """The folder with the output of ``stage`` for these input paths and parameters; ``build(folder)`` makes it if there is none."""
-    manifest = json.dumps({"inputs": input_files(spark, inputs), "params": params}, sort_keys=True)
+    manifest = json.dumps({"inputs": input_files(spark, inputs), "params": params, "code": code_digest()}, sort_keys=True)
     root = os.path.join(store_dir(spark), stage)
     fs, at = _file_system(spark, root)
     attempts = sorted(s.getPath().getName() for s in fs.listStatus(at)) if fs.exists(at) else []

@@ -390,7 +390,7 @@ def test_state_model_is_fitted_once(spark, sf0001, monkeypatch):
     first, labelled, _, _ = models.fit_state_model(spark, sf0001)
     monkeypatch.setattr(model, "fit_classifier", None)
     second, _, _, _ = models.fit_state_model(spark, sf0001)
-    assert second.classes == first.classes
+    assert second.outputs == first.outputs
     a = {r.region: r.prediction for r in first.probabilities(labelled).collect()}
     b = {r.region: r.prediction for r in second.probabilities(labelled).collect()}
     assert a == b

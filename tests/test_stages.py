@@ -49,5 +49,9 @@ def test_changes_lead_to_a_new_output(spark, table, monkeypatch, tmp_path):
     spark.range(5).write.mode("overwrite").parquet(table)  # rewritten in place
     again = reuse(a=1)
     assert again != first and spark.read.parquet(os.path.join(again, "rows")).count() == 5
+    monkeypatch.setattr("tessera.sources.stages.code_digest", lambda: "another version")
+    assert reuse(a=1) not in (first, again)
+    monkeypatch.undo()
+    monkeypatch.setattr("tessera.sources.stages.store_dir", lambda spark: str(tmp_path / "store"))
     os.remove(os.path.join(again, MANIFEST))  # as if the attempt had stopped early
     assert reuse(a=1) not in (first, again)
