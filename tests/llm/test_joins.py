@@ -129,3 +129,26 @@ def test_hot_passage_and_large_buckets_lose_no_link(spark, monkeypatch):
     expected = components(sets, links)
     found = join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id: r.component_id for r in found} == expected
+
+
+def test_vectors_in_many_tiles(spark, monkeypatch):
+    """Clustered vectors, one label with most of them: tiles meet only near each other, and no link is lost."""
+    from tessera.llm import embedding_dedup as dedup
+    monkeypatch.setattr(dedup, "TILE_ROWS", 16)
+    draw = np.random.default_rng(9)
+    centres = draw.normal(size=(9, 12))
+    vectors = np.array([centres[i % 9] + draw.normal(size=12) * 0.3 for i in range(400)])
+    labels = (draw.random(400) < 0.2).astype(int)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.93) & (labels[:, None] == labels[None, :])
+    with monkeypatch.context() as small:
+        small.setattr(dedup, "BLOCK_ROWS", 7)
+        assert (dedup.links_by_blocks(vectors[:150], vectors[150:], dedup.principal_axes(unit), 0.93)
+                == (unit[:150] @ unit[150:].T >= 0.93)).all()
+    np.fill_diagonal(linked, False)
+    root = components(range(400), list(zip(*np.nonzero(linked))))
+    rows = [(i, v.tolist(), int(y)) for i, (v, y) in enumerate(zip(vectors, labels))]
+    for partitions in (1, 30):
+        found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+                                       .repartition(partitions)).collect()
+        assert {(r.vec_id, r.n_links, r.component_id) for r in found} == {(i, linked[i].sum(), root[i]) for i in range(400)}
