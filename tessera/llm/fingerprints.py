@@ -1,6 +1,6 @@
 """One-permutation MinHash fingerprints, with DataFrame functions only.
 
-Every shingle is hashed once. The hash's low bits choose a bin and the rest compete to be the
+Every shingle is hashed once. The hash's top seven bits choose a bin and the rest compete to be the
 bin's minimum. An empty bin borrows from the first filled bin of a sequence of its own, the same in
 every document; should that sequence meet none, a hash of both bins ranks the filled ones. Of each minimum the low-order bits are stored as hex;
 the share of equal bins, corrected for chance matches, estimates the Jaccard similarity.

@@ -47,22 +47,25 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they and the next document are.
 
-    The edited copy's second half is the beginning of the next document in descending order of id.
+    The edited copy's second half is the beginning of the next document in descending order of id; the last is
+    followed by the first, and a single one by itself. Null texts are empty. Repeated rows each give a row. If an id has
+    several texts, the one with the smallest hash stands for it as next document. Rows without id have no place in the order and are left out.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = fingerprints.following(docs, "doc_id")
     n_chars = F.char_length("text")
-    wanted = order.join(docs.select(F.col("doc_id").alias("id"), F.floor(n_chars / 2).cast("int").alias("half")), "id")
-    heads = docs.join(wanted, F.col("doc_id") == F.col("next_id")) \
-        .select("id", "next_id", F.left("text", "half").alias("head"))
-    edited = F.concat(F.left("text", n_chars - F.floor(n_chars / 2).cast("int")), "head")
+    half = F.floor(n_chars / 2).cast("int")
+    wanted = fingerprints.following(docs, "doc_id").join(
+        docs.groupBy(F.col("doc_id").alias("id")).agg(F.max(half).alias("half")), "id")
+    heads = docs.join(wanted, F.col("doc_id") == F.col("next_id")).groupBy("id", "next_id") \
+        .agg(F.min_by(F.left("text", "half"), F.xxhash64("text")).alias("head"))
+    edited = F.concat(F.left("text", n_chars - half), F.left("head", half))
     texts = docs.join(heads, F.col("doc_id") == F.col("id")).select("doc_id", "next_id", "text", edited.alias("edited"))
     prints = cut_lineage(texts.select(
-        "doc_id", "next_id", n_chars.cast("long").alias("n_chars"),
+        "doc_id", "next_id", n_chars.cast("long").alias("n_chars"), F.xxhash64("text").alias("hash"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         fingerprints.fingerprint(F.col("text")).alias("fingerprint"),
         fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint")))
-    following = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    following = prints.groupBy(F.col("doc_id").alias("next_id")).agg(F.min_by("fingerprint", "hash").alias("next_fingerprint"))
     return prints.join(following, "next_id").select(
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
