@@ -30,7 +30,7 @@ def code_digest() -> str:
     return hashlib.sha256(b"".join(path.read_bytes() for path in sorted(package.rglob("*.py")))).hexdigest()
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
@@ -39,7 +39,7 @@ def input_files(spark: SparkSession, paths: Sequence[str]) -> list[list]:
     """``[path, bytes, modification time]`` of every file below the paths, in order of their names."""
     found = []
     for path in paths:
-        fs, root = _file_system(spark, path)
+        fs, root = file_system(spark, path)
         files = fs.listFiles(root, True)
         while files.hasNext():
             status = files.next()
@@ -47,8 +47,9 @@ def input_files(spark: SparkSession, paths: Sequence[str]) -> list[list]:
     return sorted(found)
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, at = _file_system(spark, path)
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    fs, at = file_system(spark, path)
     if not fs.exists(at):
         return None
     stream = fs.open(at)
@@ -58,13 +59,13 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write under another name first, so that a reader never finds half a file."""
-    fs, part = _file_system(spark, f"{path}.part")
+    fs, part = file_system(spark, f"{path}.part")
     stream = fs.create(part, False)
     stream.write(bytearray(text.encode()))
     stream.close()
-    if not fs.rename(part, _file_system(spark, path)[1]):
+    if not fs.rename(part, file_system(spark, path)[1]):
         raise OSError(f"could not write {path}")
 
 
@@ -72,12 +73,12 @@ def reuse_or_build(spark: SparkSession, stage: str, inputs: Sequence[str], param
     """The folder with the output of ``stage`` for these input paths and parameters; ``build(folder)`` makes it if there is none."""
     manifest = json.dumps({"inputs": input_files(spark, inputs), "params": params, "code": code_digest()}, sort_keys=True)
     root = os.path.join(store_dir(spark), stage)
-    fs, at = _file_system(spark, root)
+    fs, at = file_system(spark, root)
     attempts = sorted(s.getPath().getName() for s in fs.listStatus(at)) if fs.exists(at) else []
     for attempt in attempts:
-        if _read_text(spark, os.path.join(root, attempt, MANIFEST)) == manifest:
+        if read_text(spark, os.path.join(root, attempt, MANIFEST)) == manifest:
             return os.path.join(root, attempt)
     folder = os.path.join(root, uuid.uuid4().hex[:12])
     build(folder)
-    _write_text(spark, os.path.join(folder, MANIFEST), manifest)
+    write_text(spark, os.path.join(folder, MANIFEST), manifest)
     return folder
