@@ -17,7 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.guards import collect_bounded
+from tessera.functions.guards import broadcast_if_small, collect_bounded
 from tessera.functions.names import feature_column_name
 from tessera.operators import normalize, reshape, samples, tiling
 from tessera.operators.rangejoin import tile_means
@@ -39,6 +39,10 @@ EXCLUDED_MARKS = ("XB7C", "YM2N")
 ASSAYS = ("CAT", "ChIP", "CM")
 EVAL_CONTIG, TEST_CONTIG = "chr8", "chr9"
 MAX_SAMPLES = 100_000
+#: Feature columns that a region is filled up with at once.
+BLOCK_COLUMNS = 1000
+#: More blocks than these are many enough to be shuffled on.
+MAX_BROADCAST_BLOCKS = 1000
 
 
 # ------------------------------------------------------------------ building blocks
@@ -293,12 +297,16 @@ def peak_model_splits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_dir(spark, "peak_model_splits")
     raw, targets = _selected_rpkm(spark, data_dir, os.path.join(out, "stage"), tiles)
     signal = normalised_signal(raw)
-    rows = model_rows(signal, targets, REGION_KEYS)
+    rows = cut_lineage(model_rows(signal, targets, REGION_KEYS))
     # a region lacking an offset that another region has gets 0 for that feature column
     feature_cols = rows.where(~F.col("is_target")).select("column").distinct()
     regions = rows.select(*REGION_KEYS).distinct()
-    full = (regions.withColumn("column", F.explode(F.array(*[F.lit(c.column) for c in collect_bounded(
-        feature_cols, MAX_SAMPLES, "feature columns")]))).withColumn("is_target", F.lit(False)))
+    # every region meets the columns in blocks, so that no task or driver holds all of them
+    n_blocks = feature_cols.count() // BLOCK_COLUMNS + 1
+    blocks = feature_cols.groupBy(F.pmod(F.xxhash64("column"), F.lit(n_blocks)).alias("block")).agg(F.collect_list("column").alias("columns"))
+    full = (regions.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+            .join(broadcast_if_small(blocks, MAX_BROADCAST_BLOCKS), "block")
+            .select(*REGION_KEYS, F.explode("columns").alias("column"), F.lit(False).alias("is_target")))
     features = full.join(rows.where(~F.col("is_target")).drop("is_target"), REGION_KEYS + ["column"], "left")
     rows = features.unionByName(rows.where(F.col("is_target")))
     rows, report = split_and_repair(rows)

@@ -119,6 +119,10 @@ def test_peak_model_splits(spark, with_totals, selected):
     features = [r for r in rows if r.column not in targets]
     assert features and all(0.0 <= r.value <= 1.0 for r in features)
     assert all(re.match(r"^.+_-?\d+$", r.column) for r in features)
+    # every region has every feature column once
+    regions = {(r.contig, r.anchor, r.name) for r in rows}
+    cells = {(r.contig, r.anchor, r.name, r.column) for r in features}
+    assert len(cells) == len(features) == len(regions) * len({r.column for r in features})
 
 
 def test_outlier_clip_matches_numpy(spark, with_totals):
