@@ -9,7 +9,7 @@ import numpy as np
 
 from tessera.llm.components import connected_components
 from tessera.llm.embedding_dedup import near_duplicate_vectors
-from tessera.llm.near_duplicates import common_shingles, links_of_tiles, near_duplicates
+from tessera.llm.near_duplicates import common_shingles, join_codes, links_of_tiles, near_duplicates
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -55,6 +55,17 @@ def test_tiles_compare_every_pair():
         assert linked == {(i, j) for x, y in links_of_tiles(a, b) for i, j in zip(x.tolist(), y.tolist())}
 
 
+def test_similar_sets_share_more_codes_than_may_be_left_out():
+    draw = np.random.default_rng(8)
+    for n in (1, 2, 4, 7, 30, 300, 3000):
+        a = np.unique(draw.integers(0, 1 << 62, n).astype(np.uint64))
+        b = np.union1d(a[draw.permutation(n)[n // 8:]], draw.integers(0, 1 << 62, n // 16).astype(np.uint64))
+        assert 100 * len(np.intersect1d(a, b)) >= 75 * len(np.union1d(a, b))
+        (codes, spare), (others, other_spare) = join_codes(a), join_codes(b)
+        assert len(codes) <= n / 4 + 17
+        assert len(set(codes) & set(others)) > max(spare, other_spare)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     draw = random.Random(5)
     vocabulary = [f"w{i}" for i in range(400)]
