@@ -17,6 +17,8 @@ from tessera.functions.guards import broadcast_if_small
 
 # Tile tables above this many rows are shuffle-joined instead of broadcast.
 BROADCAST_TILE_ROWS = 2_000_000
+#: Runs for each task that removes copies and joins: their number follows the data, so a task's memory does not.
+TASK_RUNS = 500_000
 
 
 def _bin(col: Column, width: int) -> Column:
@@ -81,10 +83,15 @@ def tile_means(tiles: DataFrame, runs: DataFrame, samples: list[str], tile_keys:
     clean = clean.where(F.col("sample").isin(samples) & (F.col("value") != 0) & (F.col("end") > F.col("start")))
     # runs far from every tile go first; runs of one sample and contig that share a start are exact
     # copies, of which one is kept before the join, so (tile, run) pairs need no dedup
-    clean = near_tiles(clean, tiles, bin_width, broadcast_rows).dropDuplicates(["sample", "contig", "start"])
+    place = ["sample", "contig", "start"]
+    clean = near_tiles(clean, tiles, bin_width, broadcast_rows).repartition(runs.count() // TASK_RUNS + 1, *place).dropDuplicates(place)
     keyed = tiles.select(*tile_keys, "start", "end", (F.col("end") - F.col("start")).alias("_len"))
     pairs = overlap_pairs(keyed, clean, bin_width, broadcast_rows)
     contribution = F.col("value") * F.col("overlap") / F.col("_len")
     sums = pairs.groupBy(*tile_keys, "sample").agg(F.sum(contribution).alias("mean"))
-    grid = tile_sample_grid(keyed.select(*tile_keys), samples).withColumn("mean", F.lit(0.0))
-    return grid.unionByName(sums).groupBy(*tile_keys, "sample").agg(F.sum("mean").alias("mean"))
+    # a tile gathers its sums in one row and meets the samples last, so no task holds or moves the whole grid
+    found = sums.select(*tile_keys, F.struct("sample", "mean").alias("found"))
+    tile_rows = keyed.select(*tile_keys, F.lit(None).cast(found.schema["found"].dataType).alias("found")).unionByName(found) \
+        .groupBy(*tile_keys).agg(F.map_from_entries(F.collect_list("found")).alias("found"))
+    return tile_sample_grid(tile_rows, samples).select(
+        *tile_keys, "sample", F.coalesce(F.element_at("found", F.col("sample")), F.lit(0.0)).alias("mean"))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import normalize
+from tessera.operators.rangejoin import tile_means
 from tessera.plans import signal, signal_sql
 from tests.conftest import compare_with_sql, duck
 
@@ -101,3 +102,12 @@ def test_range_join_without_broadcast_matches_sql(spark, sf001):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_tiles_meet_the_samples_after_the_last_aggregation(spark):
+    tiles = spark.createDataFrame([("c", 0, 10, "a"), ("c", 20, 30, "b")], "contig string, start long, end long, name string")
+    runs = spark.createDataFrame([("c", 5, 25, "s1", 2.0)], "contig string, start long, end long, sample string, value double")
+    means = tile_means(tiles, runs, ["s1", "s2"], ["contig", "name"]).drop("contig")
+    assert {tuple(r) for r in means.collect()} == {("a", "s1", 1.0), ("b", "s1", 1.0), ("a", "s2", 0.0), ("b", "s2", 0.0)}
+    plan = means._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Aggregate")
