@@ -54,10 +54,9 @@ def spearman(pairs: DataFrame, y: str, p: str, group_cols: Sequence[str] = ("sco
     for column, rank in ((y, "_ry"), (p, "_rp")):
         ranks = cut_lineage(value_ranks(ok, group_cols, column).withColumnRenamed("rank", rank))
         both = look_up(both, ranks, [*group_cols, column], rank, "n")
-    agg = both.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.corr("_ry", "_rp").alias("_rho"),
-                                        F.stddev_pop("_ry").alias("_sy"), F.stddev_pop("_rp").alias("_sp"))
-    rho = F.when((F.col("_n") >= 2) & (F.col("_sy") > 0) & (F.col("_sp") > 0), F.col("_rho"))
-    return agg.select(*group_cols, rho.alias("rho"))
+    # F.corr would divide by 0 where a side is constant
+    rho = F.try_divide(F.covar_pop("_ry", "_rp"), F.stddev_pop("_ry") * F.stddev_pop("_rp"))
+    return both.groupBy(*group_cols).agg(rho.alias("rho"))
 
 
 # ------------------------------------------------------------------ classification

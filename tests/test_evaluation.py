@@ -77,3 +77,9 @@ def test_encode_labels(spark):
     assert out == [("a", 0, True), ("b", 1, True)]
     with pytest.raises(metrics.TooFewClasses):
         metrics.encode_labels(spark.createDataFrame([("a",)], "l string"), "l")
+
+
+def test_constant_predictions_have_no_rank_correlation(spark):
+    df = spark.createDataFrame([("a", 1.0, 2.0), ("a", 2.0, 2.0), ("b", 1.0, 3.0), ("b", 2.0, 5.0), ("c", 1.0, 1.0)],
+                               "scope string, y double, p double")
+    assert {r.scope: r.rho for r in metrics.spearman(df, "y", "p").collect()} == {"a": None, "b": pytest.approx(1), "c": None}
