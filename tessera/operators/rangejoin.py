@@ -17,8 +17,12 @@ from tessera.functions.guards import broadcast_if_small
 
 # Tile tables above this many rows are shuffle-joined instead of broadcast.
 BROADCAST_TILE_ROWS = 2_000_000
-#: Runs for each task that removes copies and joins: their number follows the data, so a task's memory does not.
-TASK_RUNS = 500_000
+#: Rows for each task that removes copies, joins or adds up: the number of tasks follows the data, so a task's memory does not.
+TASK_ROWS = 500_000
+#: Sums for each task that gathers them by tile.
+TASK_SUMS = 100_000
+#: Genome bins in a zone. Runs of a zone meet in one task, so few tasks see the same tile.
+ZONE_BINS = 16
 
 
 def _bin(col: Column, width: int) -> Column:
@@ -34,18 +38,18 @@ def _with_bins(df: DataFrame, width: int, prefix: str) -> DataFrame:
 
 
 def overlap_pairs(tiles: DataFrame, runs: DataFrame, bin_width: int = 1000,
-                  broadcast_rows: int = BROADCAST_TILE_ROWS) -> DataFrame:
+                  broadcast_rows: int = BROADCAST_TILE_ROWS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Overlapping (tile, run) pairs with the overlapping base count.
 
     ``tiles`` needs contig, start, end (0-based half-open); ``runs`` needs contig,
     start, end, sample, value. Output: every tile column, plus sample, run_start,
-    value and ``overlap`` (> 0).
+    value, ``overlap`` (> 0) and the columns of ``runs`` named in ``keep``.
     """
     t = tiles.select(*[F.col(c) for c in tiles.columns],
                      F.col("start").alias("t_start"), F.col("end").alias("t_end"))
     t = _with_bins(t.where(F.col("t_end") > F.col("t_start")), bin_width, "t_")
     r = runs.select(F.col("contig").alias("r_contig"), F.col("sample"), F.col("start").alias("r_start"),
-                    F.col("end").alias("r_end"), F.col("value"))
+                    F.col("end").alias("r_end"), F.col("value"), *keep)
     r = _with_bins(r.where(F.col("r_end") > F.col("r_start")), bin_width, "r_").withColumnRenamed("bin", "r_bin")
     t = broadcast_if_small(t, broadcast_rows)
     joined = r.join(t, (F.col("r_contig") == F.col("contig")) & (F.col("r_bin") == F.col("bin")))
@@ -53,7 +57,7 @@ def overlap_pairs(tiles: DataFrame, runs: DataFrame, bin_width: int = 1000,
     first_shared = F.greatest(F.col("t_bin0"), F.col("r_bin0"))
     return (joined.where((overlap > 0) & (F.col("r_bin") == first_shared))
             .select(*tiles.columns, "sample", F.col("r_start").alias("run_start"),
-                    "value", overlap.alias("overlap")))
+                    "value", overlap.alias("overlap"), *keep))
 
 
 def near_tiles(runs: DataFrame, tiles: DataFrame, bin_width: int, broadcast_rows: int) -> DataFrame:
@@ -83,15 +87,18 @@ def tile_means(tiles: DataFrame, runs: DataFrame, samples: list[str], tile_keys:
     clean = clean.where(F.col("sample").isin(samples) & (F.col("value") != 0) & (F.col("end") > F.col("start")))
     # runs far from every tile go first; runs of one sample and contig that share a start are exact
     # copies, of which one is kept before the join, so (tile, run) pairs need no dedup
-    place = ["sample", "contig", "start"]
-    clean = near_tiles(clean, tiles, bin_width, broadcast_rows).repartition(runs.count() // TASK_RUNS + 1, *place).dropDuplicates(place)
+    zone = F.xxhash64("contig", _bin(F.col("start"), bin_width * ZONE_BINS)).alias("_zone")
+    clean = near_tiles(clean, tiles, bin_width, broadcast_rows).select("*", zone) \
+        .repartition(runs.count() // TASK_ROWS + 1, "_zone").dropDuplicates(["_zone", "sample", "contig", "start"])
     keyed = tiles.select(*tile_keys, "start", "end", (F.col("end") - F.col("start")).alias("_len"))
-    pairs = overlap_pairs(keyed, clean, bin_width, broadcast_rows)
+    pairs = overlap_pairs(keyed, clean, bin_width, broadcast_rows, ("_zone",))
     contribution = F.col("value") * F.col("overlap") / F.col("_len")
-    sums = pairs.groupBy(*tile_keys, "sample").agg(F.sum(contribution).alias("mean"))
+    parts = pairs.groupBy("_zone", *tile_keys, "sample").agg(F.sum(contribution).alias("mean")).drop("_zone")
     # a tile gathers its sums in one row and meets the samples last, so no task holds or moves the whole grid
-    found = sums.select(*tile_keys, F.struct("sample", "mean").alias("found"))
-    tile_rows = keyed.select(*tile_keys, F.lit(None).cast(found.schema["found"].dataType).alias("found")).unionByName(found) \
-        .groupBy(*tile_keys).agg(F.map_from_entries(F.collect_list("found")).alias("found"))
+    n_tasks = tiles.count() * len(samples) // TASK_SUMS + 1
+    sums = keyed.select(*tile_keys, F.lit(None).cast("string").alias("sample"), F.lit(None).cast("double").alias("mean")) \
+        .unionByName(parts).repartition(n_tasks, *tile_keys).groupBy(*tile_keys, "sample").agg(F.sum("mean").alias("mean"))
+    found = F.when(F.col("sample").isNotNull(), F.struct("sample", "mean"))
+    tile_rows = sums.groupBy(*tile_keys).agg(F.map_from_entries(F.collect_list(found)).alias("found"))
     return tile_sample_grid(tile_rows, samples).select(
         *tile_keys, "sample", F.coalesce(F.element_at("found", F.col("sample")), F.lit(0.0)).alias("mean"))

@@ -111,3 +111,9 @@ def test_tiles_meet_the_samples_after_the_last_aggregation(spark):
     assert {tuple(r) for r in means.collect()} == {("a", "s1", 1.0), ("b", "s1", 1.0), ("a", "s2", 0.0), ("b", "s2", 0.0)}
     plan = means._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate explode") < plan.index("Aggregate")
+
+
+def test_sums_of_a_tile_meet_in_few_tasks(spark, sf001):
+    # the runs of a zone meet in one task, which adds them up there without another shuffle
+    plan = signal.coverage_tile_means_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(_zone") == 1
