@@ -6,10 +6,12 @@ import os
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Correlation
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.guards import broadcast_if_small
 from tessera.operators.joins import look_up
+from tessera.operators.rangejoin import TASK_ROWS
 from tessera.operators.rank import prefix_extremes, prefix_sums
 from tessera.plans.signal import TILE_KEYS, coverage_tile_means_job
 from tessera.plans.signal_sql import COVERAGE_TILE_MEANS_SQL
@@ -17,6 +19,10 @@ from tessera.session import cut_lineage, output_dir
 from tessera.sources.tables import read_table
 
 RUN_COLUMNS = ["sample", "contig", "start", "end", "value"]
+#: A zone of the genome has 2 to this power bases.
+ZONE_BITS = 17
+#: More zones of samples than these are shuffled to their runs.
+MAX_BROADCAST_ZONES = 500_000
 #: Signal values that differ by less than this share are equal but for rounding.
 ROUNDING = 1e-9
 
@@ -33,20 +39,26 @@ def judged_runs(runs: DataFrame, sheet: DataFrame) -> DataFrame:
     fault = F.when(F.col("known").isNull(), "unknown_sample") \
         .when(F.coalesce(F.col("end") <= F.col("start"), F.lit(True)), "empty_interval") \
         .when(value.isNull() | F.isnan(value) | (F.abs(value) == float("inf")) | (value < 0), "bad_value")
-    rows = cut_lineage(runs.groupBy(*RUN_COLUMNS).agg(F.count("*").alias("copies")).join(known, "sample", "left")
-                       .select(*RUN_COLUMNS, "copies", fault.alias("status")))
-    sound = rows.where("status IS NULL").drop("status")
-    # a run overlaps when it shares its start, begins before an earlier run's end, or ends after a later start
-    place = ["sample", "contig"]
-    starts = sound.groupBy(*place, "start").agg(F.max("end").alias("end"), F.count("*").alias("sharing"))
-    before = prefix_extremes(starts, place, "start", True, {"reached": ("end", "max")}, inclusive=False)
-    around = prefix_extremes(before, place, "start", False, {"next": ("start", "min")}, inclusive=False).drop("end")
-    overlaps = (F.col("sharing") > 1) | F.coalesce(F.col("reached") > F.col("start"), F.lit(False)) \
-        | F.coalesce(F.col("next") < F.col("end"), F.lit(False))
-    judged = sound.join(around, [*place, "start"]).select(
-        *RUN_COLUMNS, F.lit(1).cast("long").alias("copies"), F.when(overlaps, "overlap").otherwise("usable").alias("status"))
-    repeats = sound.where("copies > 1").select(*RUN_COLUMNS, (F.col("copies") - 1).alias("copies"), F.lit("repeat").alias("status"))
-    return rows.where("status IS NOT NULL").unionByName(judged).unionByName(repeats)
+    rows = runs.join(F.broadcast(known), "sample", "left") \
+        .select(*RUN_COLUMNS, fault.alias("fault"), F.shiftright("start", ZONE_BITS).alias("zone"))
+    # runs are shuffled once, by zones of the genome; a small table adds how far earlier zones reach and where later ones start
+    place = ["sample", "contig", "zone"]
+    zones = rows.where("fault IS NULL").groupBy(*place).agg(F.max("end").alias("reached"), F.min("start").alias("next"))
+    along = Window.partitionBy("sample", "contig").orderBy("zone")
+    around = zones.select(*place, F.max("reached").over(along.rowsBetween(Window.unboundedPreceding, -1)).alias("reached"),
+                          F.lead("next").over(along).alias("next"))
+    inside = Window.partitionBy(*place, "fault").orderBy("start", "end", "value")
+    reached = F.greatest("reached", F.max("end").over(inside.rowsBetween(Window.unboundedPreceding, -1)))
+    overlaps = F.coalesce(reached > F.col("start"), F.lit(False)) \
+        | F.coalesce(F.coalesce(F.lead("start").over(inside), F.col("next")) < F.col("end"), F.lit(False))
+    judged = rows.repartition(runs.count() // TASK_ROWS + 1, *place).groupBy(*place, "start", "end", "value", "fault") \
+        .agg(F.count("*").alias("copies")).join(broadcast_if_small(around, MAX_BROADCAST_ZONES), place, "left") \
+        .select(*RUN_COLUMNS, "fault", "copies", F.when(overlaps, "overlap").otherwise("usable").alias("status"))
+    entry = lambda copies, status: F.struct(copies.cast("long").alias("copies"), status.alias("status"))
+    first, others = entry(F.lit(1), F.col("status")), entry(F.col("copies") - 1, F.lit("repeat"))
+    entries = F.when(F.col("fault").isNotNull(), F.array(entry(F.col("copies"), F.col("fault")))) \
+        .when(F.col("copies") > 1, F.array(first, others)).otherwise(F.array(first))
+    return judged.select(*RUN_COLUMNS, F.explode(entries).alias("entry")).select(*RUN_COLUMNS, "entry.*")
 
 
 def coverage_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:

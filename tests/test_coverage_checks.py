@@ -35,3 +35,15 @@ def test_values_equal_but_for_rounding_share_a_rank(spark):
     df = spark.createDataFrame([("s", 0.0), ("s", 0.1 + 0.2), ("s", 0.3), ("s", 0.4)], "g string, v double")
     ranks = {r.v: r["rank"] for r in coverage_checks.near_tie_ranks(df, "g", "v").collect()}
     assert ranks == pytest.approx({0.0: 1, 0.3: 2.5, 0.1 + 0.2: 2.5, 0.4: 4})
+
+
+def test_intake_shuffles_runs_once_and_sees_overlaps_across_zones(spark):
+    zone = 1 << coverage_checks.ZONE_BITS
+    # rows made up for the test: one run reaches over two zones into a third
+    rows = [("a", "c", 5, 2 * zone + 9, 1.0), ("a", "c", zone + 1, zone + 2, 1.0), ("a", "c", 2 * zone + 8, 2 * zone + 20, 1.0),
+            ("a", "c", 2 * zone + 20, 3 * zone, 1.0), ("a", "c", 3 * zone, 3 * zone + 1, 1.0)]
+    runs = spark.createDataFrame(rows, "sample string, contig string, start long, end long, value double")
+    judged = coverage_checks.judged_runs(runs, spark.createDataFrame([("a",)], "sample_id string"))
+    assert [r.status for r in judged.orderBy("start").collect()] == ["overlap"] * 3 + ["usable"] * 2
+    plan = judged._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and "LogicalRDD" in plan and "_slice" not in plan
