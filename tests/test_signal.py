@@ -113,6 +113,17 @@ def test_tiles_meet_the_samples_after_the_last_aggregation(spark):
     assert plan.index("Generate explode") < plan.index("Aggregate")
 
 
+def test_missing_offsets_are_filled_in_without_shuffling_them(spark):
+    rows = spark.createDataFrame([("c", 1, "a", "s_0", 0.5, False, "train"), ("c", 2, None, "s_7", 0.25, False, "test"),
+                                  ("c", 2, None, "t", 0.75, True, "test")],
+                                 "contig string, anchor long, name string, column string, value double, is_target boolean, split string")
+    full = signal.filled_features(rows)
+    assert {(r.anchor, r.column, r.value, r.split) for r in full.collect()} == {
+        (1, "s_0", 0.5, "train"), (1, "s_7", 0.0, "train"), (2, "s_0", 0.0, "test"), (2, "s_7", 0.25, "test")}
+    plan = full._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(columns") < plan.index("RepartitionByExpression")
+
+
 def test_sums_of_a_tile_meet_in_few_tasks(spark, sf001):
     # the runs of a zone meet in one task, which adds them up there without another shuffle
     plan = signal.coverage_tile_means_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
