@@ -429,3 +429,11 @@ def test_end_to_end_with_class_balance(spark, sf001, mode):
     assert balanced.where("contig IS NULL OR split <> 'train' OR features IS NULL").count() == 0
     # attribution stays on the original rows
     assert got[("attribution", "phi")].rows == got[("data", "splits")].rows * 24 * 3
+
+
+def test_last_level_adds_up_one_feature_only():
+    block = boosting.Block(np.array([[0, 1], [1, 0]], np.uint8), np.array([[1.0], [3.0]]), np.arange(2, dtype=np.uint64), np.zeros(2), np.zeros(2, bool),
+                           {0: np.zeros((2, 1))})
+    seen = [boosting._look(block, (0, depth, 2, {0: [boosting.Tree()]}, {0: boosting.Fit(TreeSettings(1))}))[0][0][0] for depth in (0, 1)]
+    assert [s.shape for s in seen] == [(1, 2, 2, 2), (1, 2, 1, 2)]
+    assert seen[1][0, :, 0].sum(axis=1).tolist() == [-4.0, 2.0]
