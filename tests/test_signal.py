@@ -124,7 +124,8 @@ def test_missing_offsets_are_filled_in_without_shuffling_them(spark):
     assert plan.index("Generate explode(columns") < plan.index("RepartitionByExpression")
 
 
-def test_sums_of_a_tile_meet_in_few_tasks(spark, sf001):
+def test_sums_of_a_tile_meet_in_few_tasks(spark, sf001, monkeypatch):
+    monkeypatch.setattr("tessera.operators.rangejoin.TASK_ROWS", 10_000)
     # the runs of a zone meet in one task, which adds them up there without another shuffle
     plan = signal.coverage_tile_means_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(_zone") == 1
