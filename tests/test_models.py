@@ -437,3 +437,25 @@ def test_last_level_adds_up_one_feature_only():
     seen = [boosting._look(block, (0, depth, 2, {0: [boosting.Tree()]}, {0: boosting.Fit(TreeSettings(1))}))[0][0][0] for depth in (0, 1)]
     assert [s.shape for s in seen] == [(1, 2, 2, 2), (1, 2, 1, 2)]
     assert seen[1][0, :, 0].sum(axis=1).tolist() == [-4.0, 2.0]
+
+
+def test_siblings_share_their_parents_sums():
+    rng = np.random.default_rng(5)
+    bins, truth = np.asfortranarray(rng.integers(0, 16, (400, 3)).astype(np.uint8)), rng.random(400)
+    block = boosting.Block(bins, truth[:, None], np.arange(400, dtype=np.uint64), np.zeros(400), np.zeros(400, bool))
+    sought = []
+
+    class Recorded(boosting.OneBlock):
+        def total(self, function, argument):
+            out = super().total(function, argument)
+            if function is boosting._look:
+                sought.append(len(out[0][0][0]))
+            return out
+
+    base, rounds = boosting.boost([boosting.Fit(TreeSettings(3, 1.0, 1))], Recorded(block), 3, 16)[0]
+    tree = rounds[0][0]
+    assert sought[:3] == [1, 1, 2] and len(tree.child) == 15
+    at = tree.place(bins)
+    for leaf in np.unique(at):
+        gap = truth[at == leaf] - base[0]
+        assert tree.cover[leaf] == len(gap) and tree.value[leaf] == pytest.approx(gap.sum() / (len(gap) + boosting.RIDGE))
