@@ -18,10 +18,10 @@ from tessera.functions.guards import broadcast_if_small
 # Tile tables above this many rows are shuffle-joined instead of broadcast.
 BROADCAST_TILE_ROWS = 2_000_000
 #: Rows for each task that removes copies, joins or adds up: the number of tasks follows the data, so a task's memory does not.
-TASK_ROWS = 500_000
+TASK_ROWS = 150_000
 #: Sums for each task that gathers them by tile.
 TASK_SUMS = 100_000
-#: Genome bins in a zone. Runs of a zone meet in one task, so few tasks see the same tile.
+#: Genome bins in a zone. A sample's runs in a zone meet in one task, so few tasks see the same tile and sample.
 ZONE_BINS = 16
 
 
@@ -87,7 +87,7 @@ def tile_means(tiles: DataFrame, runs: DataFrame, samples: list[str], tile_keys:
     clean = clean.where(F.col("sample").isin(samples) & (F.col("value") != 0) & (F.col("end") > F.col("start")))
     # runs far from every tile go first; runs of one sample and contig that share a start are exact
     # copies, of which one is kept before the join, so (tile, run) pairs need no dedup
-    zone = F.xxhash64("contig", _bin(F.col("start"), bin_width * ZONE_BINS)).alias("_zone")
+    zone = F.xxhash64("contig", _bin(F.col("start"), bin_width * ZONE_BINS), "sample").alias("_zone")
     clean = near_tiles(clean, tiles, bin_width, broadcast_rows).select("*", zone) \
         .repartition(runs.count() // TASK_ROWS + 1, "_zone").dropDuplicates(["_zone", "sample", "contig", "start"])
     keyed = tiles.select(*tile_keys, "start", "end", (F.col("end") - F.col("start")).alias("_len"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import normalize
+from tessera.operators import normalize, rangejoin
 from tessera.operators.rangejoin import tile_means
 from tessera.plans import signal, signal_sql
 from tests.conftest import compare_with_sql, duck
@@ -129,3 +129,16 @@ def test_sums_of_a_tile_meet_in_few_tasks(spark, sf001, monkeypatch):
     # the runs of a zone meet in one task, which adds them up there without another shuffle
     plan = signal.coverage_tile_means_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(_zone") == 1
+
+
+def test_samples_of_one_stretch_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(rangejoin, "TASK_ROWS", 100)
+    dealt, join = [], rangejoin.overlap_pairs
+    monkeypatch.setattr(rangejoin, "overlap_pairs", lambda tiles, runs, *rest: dealt.append(runs) or join(tiles, runs, *rest))
+    tiles = spark.createDataFrame([("c", 0, 100, "a")], "contig string, start long, end long, name string")
+    samples = [f"s{i}" for i in range(40)]
+    runs = spark.createDataFrame([("c", at, at + 2, s, 1.0) for s in samples for at in range(0, 100, 4)],
+                                 "contig string, start long, end long, sample string, value double")
+    means = tile_means(tiles, runs, samples, ["contig", "name"]).collect()
+    assert {(r["sample"], round(r["mean"], 9)) for r in means} == {(s, 0.5) for s in samples}
+    assert dealt[0].select(F.spark_partition_id()).distinct().count() > 5
