@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.guards import collect_bounded
-from tessera.operators.rangejoin import tile_means
+from tessera.operators.rangejoin import TASK_ROWS, tile_means
 from tessera.plans.signal import MAX_SAMPLES, TILE_KEYS
 from tessera.session import cut_lineage
 from tessera.sources.stages import file_system, read_text, write_text
@@ -38,7 +38,9 @@ def _of_set() -> Column:
 
 def run_digests(runs: DataFrame) -> dict[str, str]:
     """Per sample, a digest of its distinct runs; neither their order nor repeats count, and all NaN are equal."""
-    rows = runs.select("sample", *_digest("contig", "start", "end", "value")).distinct().groupBy("sample").agg(_of_set().alias("digest"))
+    hashed = runs.select("sample", *_digest("contig", "start", "end", "value"))
+    # the number of tasks that drop repeats follows the data, so a task's memory does not
+    rows = hashed.repartition(runs.count() // TASK_ROWS + 1, "h1").distinct().groupBy("sample").agg(_of_set().alias("digest"))
     return {r.sample: r.digest for r in collect_bounded(rows.where("sample IS NOT NULL"), MAX_SAMPLES, "coverage samples")}
 
 

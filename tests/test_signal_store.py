@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tessera.operators.rangejoin import tile_means
+from tessera.plans import signal_store
 from tessera.plans.signal import TILE_KEYS
 from tessera.plans.signal_store import latest_version, stored_means, update_store
 
@@ -39,3 +40,12 @@ def test_only_changed_samples_are_computed(spark, tmp_path):
     report, (_, rebuilt) = deliver(second, spark.createDataFrame(tile_rows[:1], TILES))
     assert {r[0] for r in report.values()} == {"unchanged"} and report["fresh"][1:] == (1, pytest.approx(1.0))
     assert not {s["part"] for s in rebuilt["samples"].values()} & {s["part"] for s in updated["samples"].values()}
+
+
+def test_tasks_that_drop_repeated_runs_follow_the_data(spark, monkeypatch):
+    monkeypatch.setattr(signal_store, "TASK_ROWS", 3)
+    plans, collect = [], signal_store.collect_bounded
+    monkeypatch.setattr(signal_store, "collect_bounded", lambda df, *rest: plans.append(df._jdf.queryExecution().executedPlan().toString()) or collect(df, *rest))
+    rows = [("a", "c", i, i + 1, 1.0) for i in range(20)]
+    digests = [signal_store.run_digests(spark.createDataFrame(r, RUNS)) for r in (rows, rows + rows)]
+    assert digests[0] == digests[1] and "hashpartitioning(h1" in plans[0] and ", 7)" in plans[0]
