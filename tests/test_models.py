@@ -439,7 +439,8 @@ def test_last_level_adds_up_one_feature_only():
     assert seen[1][0, :, 0].sum(axis=1).tolist() == [-4.0, 2.0]
 
 
-def test_siblings_share_their_parents_sums():
+def test_siblings_share_their_parents_sums(monkeypatch):
+    monkeypatch.setattr(boosting, "FEW_ROWS", 0)
     rng = np.random.default_rng(5)
     bins, truth = np.asfortranarray(rng.integers(0, 16, (400, 3)).astype(np.uint8)), rng.random(400)
     block = boosting.Block(bins, truth[:, None], np.arange(400, dtype=np.uint64), np.zeros(400), np.zeros(400, bool))
@@ -454,7 +455,7 @@ def test_siblings_share_their_parents_sums():
 
     base, rounds = boosting.boost([boosting.Fit(TreeSettings(3, 1.0, 1))], Recorded(block), 3, 16)[0]
     tree = rounds[0][0]
-    assert sought[:3] == [1, 1, 2] and len(tree.child) == 15
+    assert sought[:4] == [1, 1, 2, 4] and len(tree.child) == 15
     at = tree.place(bins)
     for leaf in np.unique(at):
         gap = truth[at == leaf] - base[0]
