@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +106,19 @@ def test_range_join_without_broadcast_matches_sql(spark, sf001):
                 spark.conf.set(k, v)
 
 
+def test_tasks_that_join_many_tiles_follow_the_runs(spark, monkeypatch):
+    monkeypatch.setattr(rangejoin, "TASK_ROWS", 10)
+    tiles = spark.createDataFrame([("c", 0, 1500, "a"), ("c", 2000, 2100, "b")], "contig string, start long, end long, name string")
+    runs = spark.createDataFrame([("c", at, at + 30, s, 1.0) for s in ("s1", "s2") for at in range(0, 3000, 60)],
+                                 "contig string, start long, end long, sample string, value double")
+    means = tile_means(tiles, runs, ["s1", "s2"], ["contig", "name"], broadcast_rows=1)
+    plan = means._jdf.queryExecution().executedPlan().toString()
+    # 100 runs, 10 to a task and one task more: both sides of both joins
+    assert len(re.findall(r"hashpartitioning\(\w*contig#\d+, \w*bin#\d+L, 11\)", plan)) == 4
+    assert {(r["name"], r["sample"], round(r["mean"], 9)) for r in means.collect()} == \
+        {(name, s, mean) for s in ("s1", "s2") for name, mean in (("a", 0.5), ("b", 0.4))}
+
+
 def test_tiles_meet_the_samples_after_the_last_aggregation(spark):
     tiles = spark.createDataFrame([("c", 0, 10, "a"), ("c", 20, 30, "b")], "contig string, start long, end long, name string")
     runs = spark.createDataFrame([("c", 5, 25, "s1", 2.0)], "contig string, start long, end long, sample string, value double")
