@@ -460,3 +460,23 @@ def test_siblings_share_their_parents_sums(monkeypatch):
     for leaf in np.unique(at):
         gap = truth[at == leaf] - base[0]
         assert tree.cover[leaf] == len(gap) and tree.value[leaf] == pytest.approx(gap.sum() / (len(gap) + boosting.RIDGE))
+
+
+def test_rows_that_a_model_does_not_use_are_left_out():
+    rng = np.random.default_rng(8)
+    block = boosting.Block(np.asfortranarray(rng.integers(0, 16, (600, 3)).astype(np.uint8)), rng.random((600, 1)),
+                           np.arange(600, dtype=np.uint64), np.arange(600) % 3, np.zeros(600, bool))
+    fit = boosting.Fit(TreeSettings(3, 0.3, 6, row_share=0.8), fold=1)
+    assert len(block.of(fit).bins) == 400
+    whole, part = (boosting.boost([fit], boosting.OneBlock(b), 3, 16)[0] for b in (block, block.of(fit)))
+    assert whole[0] == part[0] and whole[1] == part[1]
+
+
+def test_rows_go_through_searched_models_once(spark, sf0001, monkeypatch):
+    plans, scores = [], models.metrics.classification_scores
+    monkeypatch.setattr(models.metrics, "classification_scores", lambda confusion, *rest: plans.append(
+        confusion._jdf.queryExecution().executedPlan().toString()) or scores(confusion, *rest))
+    frame, _ = models.model_frame(spark, sf0001)
+    rows = frame.where("split = 'train' AND state IS NOT NULL")
+    models.search_trials(rows, 1, draw=lambda trial, seed: replace(models.draw_settings(trial, seed), n_trees=3))
+    assert len(plans) == 1 and "EvalPython" not in plans[0]
